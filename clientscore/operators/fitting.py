@@ -86,3 +86,50 @@ def fit_boxcox_lambdas(
     return spark.createDataFrame(
         [(c, counts[c], float(best[c])) for c in columns], "feature STRING, n BIGINT, lambda DOUBLE"
     )
+
+
+def fit_least_squares(scaled: DataFrame, inputs: list[str], label: str, ridge: float = 1e-9):
+    """Least-squares weights and bias of `label` on `inputs`, from one distributed pass.
+
+    The normal equations need only the sums of pairwise products (a (k+1)^2 matrix for k
+    inputs), which one aggregation computes; the small system is solved on the driver.
+    """
+    import numpy as np
+
+    cols = [F.col(c).cast("double") for c in inputs] + [F.lit(1.0)]
+    y = F.col(label).cast("double")
+    k = len(cols)
+    aggs = []
+    for i in range(k):
+        for j in range(i, k):
+            aggs.append(F.sum(cols[i] * cols[j]).alias(f"xx_{i}_{j}"))
+        aggs.append(F.sum(cols[i] * y).alias(f"xy_{i}"))
+    row = scaled.where(y.isNotNull() & ~F.isnan(y)).agg(*aggs).first()
+    xtx = np.zeros((k, k))
+    xty = np.zeros(k)
+    for i in range(k):
+        for j in range(i, k):
+            xtx[i, j] = xtx[j, i] = row[f"xx_{i}_{j}"] or 0.0
+        xty[i] = row[f"xy_{i}"] or 0.0
+    coef = np.linalg.solve(xtx + ridge * np.eye(k), xty)
+    return [float(c) for c in coef[:-1]], float(coef[-1])
+
+
+def clipped_linear_network(weights: list[float], bias: float):
+    """A dense network computing min(max(w.x + b, 0), 1): two ReLU units, then their difference."""
+    from clientscore.functions.network import DenseNetwork, Layer
+
+    hidden = Layer("relu", (tuple(weights), tuple(weights)), (bias, bias - 1.0))
+    out = Layer("linear", ((1.0, -1.0),), (0.0,))
+    return DenseNetwork(len(weights), (hidden, out))
+
+
+def network_rows(net) -> list[tuple[int, int, int, float, str]]:
+    """The network as (layer, unit, source, weight, activation) rows; source -1 is the bias."""
+    rows = []
+    for li, layer in enumerate(net.layers, start=1):
+        for u in range(layer.units):
+            rows.append((li, u, -1, float(layer.biases[u]), layer.activation))
+            for s, w in enumerate(layer.weights[u]):
+                rows.append((li, u, s, float(w), layer.activation))
+    return rows

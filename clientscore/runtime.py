@@ -17,7 +17,10 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder; an error when the session names none."""
-    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+    root = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None) or spark.conf.get(CHECKPOINT_CONF, None)
+    if not root:
+        current = spark.sparkContext._jsc.sc().getCheckpointDir()
+        root = current.get() if current.isDefined() else None
     if not root:
         raise RuntimeError(
             f"set {CHECKPOINT_CONF} to a shared folder (e.g. an HDFS or object-store path) for durable job state"
@@ -25,6 +28,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
+    """The session's checkpoint folder; `fallback` is set only when the session names none."""
+    try:
+        return checkpoint_root(spark)
+    except RuntimeError:
+        spark.sparkContext.setCheckpointDir(fallback)
+        return checkpoint_root(spark)
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of `job` under the checkpoint root."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())

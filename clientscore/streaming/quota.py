@@ -1,0 +1,74 @@
+"""The lifetime quota as a stateful streaming operator.
+
+Row-number windows are not allowed on streams, so admission keeps one state row per client with
+`applyInPandasWithState`: how many requests it has admitted and the greatest seq it has seen.
+Within a micro-batch a client's rows can arrive in several chunks; only the lowest
+`cap - admitted` seqs are kept across chunks, so memory per client is bounded by the cap, also
+for a client that sends a third of all messages.
+
+With micro-batches that follow seq order, a copy of a message seen in an earlier micro-batch has
+a seq no greater than the client's greatest seen seq, so copies are dropped without keeping every
+seq in state.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from clientscore.config import DEFAULT_CAP
+
+# Ship this module's functions to Python workers by value, so the workers need not have the
+# package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+ADMITTED_SCHEMA = "seq BIGINT, id BIGINT, client_id BIGINT"
+STATE_SCHEMA = "admitted BIGINT, max_seq BIGINT"
+
+
+def admit_group(
+    key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState, cap: int, prior: int = 0
+) -> Iterator[pd.DataFrame]:
+    """Admit the next requests of one client in seq order, up to the lifetime cap."""
+    if state.exists:
+        admitted, max_seq = state.get
+    else:
+        admitted, max_seq = prior, None
+    remaining = max(0, cap - int(admitted))
+    kept = None
+    seen_max = max_seq
+    for chunk in chunks:
+        if chunk.empty:
+            continue
+        top = int(chunk["seq"].max())
+        seen_max = top if seen_max is None else max(seen_max, top)
+        if remaining == 0:
+            continue
+        fresh = chunk if max_seq is None else chunk[chunk["seq"] > max_seq]
+        merged = fresh if kept is None else pd.concat([kept, fresh], ignore_index=True)
+        kept = merged.drop_duplicates("seq").nsmallest(remaining, "seq")
+    taken = 0 if kept is None else len(kept)
+    state.update((int(admitted) + taken, None if seen_max is None else int(seen_max)))
+    if taken:
+        out = kept.sort_values("seq")
+        yield pd.DataFrame(
+            {"seq": out["seq"].astype("int64"), "id": out["id"].astype("int64"), "client_id": key[0]}
+        ).astype({"client_id": "Int64"})
+
+
+def quota_admit_stream(requests: DataFrame, cap: int = DEFAULT_CAP) -> DataFrame:
+    """Admitted requests of a stream of (seq, id, client_id) rows, copies allowed."""
+
+    def fn(key, chunks, state):
+        return admit_group(key, chunks, state, cap)
+
+    return (
+        requests.select("seq", "id", "client_id")
+        .groupBy("client_id")
+        .applyInPandasWithState(fn, ADMITTED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    )
