@@ -1,0 +1,39 @@
+"""Each query against its DuckDB restatement over the same tables."""
+
+import pytest
+
+from clientscore.jobs import batch as B
+from clientscore.jobs import streams as ST
+from clientscore.jobs.oracle_sql import ORACLE_SQL
+from compare import compare_frames, duckdb_connection
+from conftest import data_dir
+
+STREAM_QUERIES = {"quota_admit_stream", "score_requests_stream", "requests_per_minute_stream", "write_back_stream"}
+BATCH_QUERIES = sorted(set(ORACLE_SQL) - STREAM_QUERIES)
+
+
+def _check(spark, name, base):
+    fn = getattr(B, name, None) or getattr(ST, name)
+    got = fn(spark, base).toPandas()
+    expected = duckdb_connection(base).execute(ORACLE_SQL[name]).fetchdf()
+    problems = compare_frames(got, expected)
+    assert not problems, f"{name}: {problems}"
+
+
+@pytest.mark.parametrize("name", BATCH_QUERIES)
+def test_query_matches_sql_small(spark, name):
+    _check(spark, name, data_dir("sf0.001"))
+
+
+@pytest.mark.parametrize("name", sorted(STREAM_QUERIES))
+def test_stream_matches_sql_small(spark, name):
+    _check(spark, name, data_dir("sf0.001"))
+
+
+@pytest.mark.parametrize(
+    "name", ["parse_notifications", "quarantine_bad_messages", "quota_admit", "score_requests_batch", "write_back_scores"]
+)
+def test_query_matches_sql_odd_rows(spark, name):
+    import os
+
+    _check(spark, name, os.path.join(os.environ["TEST_DATA_DIR"], "odd"))
