@@ -8,7 +8,7 @@ parse failed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PAYLOAD_SCHEMA = "id BIGINT, client_id BIGINT, _corrupt STRING"
@@ -64,6 +64,39 @@ def is_json_object(text: Column, parsed: Column) -> Column:
     return parsed.isNotNull() & syntax_ok & text.rlike(r"\}[ \t\r\n]*$")
 
 
+def with_classification(df: DataFrame, value: str = "value") -> DataFrame:
+    """`df` plus `_id`, `_client_id` and `_reason` (NULL when accepted) for its payload column.
+
+    The payload is parsed in its own projection, so the optimizer keeps one `from_json` per row
+    instead of inlining the parse into every expression that reads a field of it.
+    """
+    text = raw_text(F.col(value))
+    parsed = df.select(
+        "*",
+        parsed_payload(text).alias("_parsed"),
+        F.is_valid_utf8(text).alias("_utf8"),
+        is_blank(F.col(value)).alias("_blank"),
+    )
+    p = F.col("_parsed")
+    syntax_ok = F.when(p["_corrupt"].isNull(), F.lit(True)).otherwise(
+        F.from_json(text, SYNTAX_SCHEMA, STRICT_JSON)["_corrupt"].isNull()
+    )
+    is_object = F.col("_utf8") & p.isNotNull() & syntax_ok & text.rlike(r"\}[ \t\r\n]*$")
+    reason = (
+        F.when(F.col("_blank"), F.lit(REASON_EMPTY))
+        .when(~is_object, F.lit(REASON_NOT_JSON))
+        .when(p["id"].isNull(), F.lit(REASON_BAD_ID))
+    )
+    staged = parsed.withColumn("_reason", reason)
+    accepted = F.col("_reason").isNull()
+    return staged.select(
+        *[c for c in df.columns],
+        F.when(accepted, p["id"]).alias("_id"),
+        F.when(accepted, p["client_id"]).alias("_client_id"),
+        "_reason",
+    )
+
+
 def classify(value: Column) -> tuple[Column, Column, Column]:
     """(id, client_id, reason) for a binary payload; reason is NULL for an accepted message."""
     text = raw_text(value)

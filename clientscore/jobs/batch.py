@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clientscore.config import DEFAULT_CAP
+from clientscore.functions import payload as P
 from clientscore.operators import capture as CAP
 from clientscore.operators import messages as M
 from clientscore.operators import quota as Q
@@ -24,7 +25,7 @@ from clientscore.operators import scoring as S
 from clientscore.operators import writeback as WB
 from clientscore.operators import fitting as FIT
 from clientscore.plans import scoring as PLAN
-from clientscore.runtime import new_run_dir, write_table
+from clientscore.runtime import checkpoint_root, new_run_dir, spread_for_cpu, write_table
 from clientscore.sources.tables import Tables
 
 
@@ -36,6 +37,11 @@ def _requests(t: Tables) -> DataFrame:
     return M.parse_notifications(t.notifications)
 
 
+def _records(t: Tables) -> DataFrame:
+    """The record table for jobs that score every record, spread over all cores."""
+    return spread_for_cpu(t.needs)
+
+
 # --- the topic dump -------------------------------------------------------------------------
 
 
@@ -187,7 +193,7 @@ def scale_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def score_risk(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    return PLAN.score_records(t.needs, _model(t))
+    return PLAN.score_records(_records(t), _model(t))
 
 
 def feature_drift(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -226,7 +232,7 @@ def product_catalogue_issues(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def recommendation_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    return REC.product_counts(PLAN.score_records(t.needs, _model(t)), t.products)
+    return REC.product_counts(PLAN.score_records(_records(t), _model(t)), t.products)
 
 
 def _recommend_pairs(t: Tables, cap: int = DEFAULT_CAP) -> DataFrame:
@@ -319,31 +325,71 @@ def announce_missed_records(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- the scoring job ------------------------------------------------------------------------
 
 
-def _scoring_outputs(spark: SparkSession, t: Tables, scored: DataFrame, job: str, batch_id: int = 0) -> DataFrame:
-    """Write the job's outputs and return the scored rows read back.
-
-    Writes: scored rows, quarantined messages, rejected records, the score log entries (the
-    update-only write-back), the updated records, recommendation pairs and rows per second.
+def run_scoring_job(
+    spark: SparkSession,
+    t: Tables,
+    job: str,
+    cap: int = DEFAULT_CAP,
+    quota_state: DataFrame | None = None,
+    seq_range: tuple[int, int] | None = None,
+    batch_id: int = 0,
+    run_dir: str | None = None,
+) -> DataFrame:
+    """The whole scoring job with its outputs; returns the scored rows read back.
+
+    Every payload is parsed once: the narrow classification (the raw value kept only for
+    rejected messages) is written first, and both the quarantine and the quota read it. The
+    admitted records with their features and reject reason are written once too, and scoring,
+    record rejects and recommendation pairs read them. Each written table also cuts the lineage,
+    so a lost executor never sends the job back to the raw dump. Writes, all proportional to the
+    requests: classified messages, quarantine, records, record rejects, scored rows, the score
+    log and the updated records (the update-only write-back), recommendation pairs and rows per
+    second.
     """
     import time
 
-    run = new_run_dir(spark, job)
+    model = _model(t)
+    run = run_dir or new_run_dir(spark, job)
     started = time.time()
-    result = write_table(scored, os.path.join(run, "scored"))
-    rows = result.count()
-    elapsed = max(time.time() - started, 1e-9)
-    write_table(M.quarantine_bad_messages(t.notifications), os.path.join(run, "quarantine"))
-    write_table(R.reject_invalid_records(t.needs), os.path.join(run, "record_rejects"))
+    rows = spread_for_cpu(t.notifications.select("seq", "value"))
+    classified = write_table(
+        P.with_classification(rows).select(
+            "seq", F.col("_id").alias("id"), F.col("_client_id").alias("client_id"), F.col("_reason").alias("reason"),
+            F.when(F.col("_reason").isNotNull(), F.col("value")).alias("value"),
+        ),
+        os.path.join(run, "classified"),
+    )
+    write_table(
+        classified.where(F.col("reason").isNotNull()).select("seq", "reason", "value").dropDuplicates(["seq"]),
+        os.path.join(run, "quarantine"),
+    )
+    requests = classified.where(F.col("reason").isNull()).select("seq", "id", "client_id")
+    admitted = Q.quota_admit(requests, cap, quota_state)
+    if seq_range is not None:
+        admitted = admitted.where(F.col("seq").between(*seq_range))
+    records = write_table(
+        R.features_with_reason(R.lookup_needs(admitted, t.needs), model.income_lambda, model.wealth_lambda, extra=("client_id",)),
+        os.path.join(run, "records"),
+    )
+    write_table(records.where(F.col("reason").isNotNull()).select("id", "reason"), os.path.join(run, "record_rejects"))
+    valid = records.where(F.col("reason").isNull())
+    scored = S.score_risk(valid, model.means, model.scales, model.network, keep=("client_id",))
+    result = write_table(
+        REC.with_product_counts(scored, t.products).select(*PLAN.RESULT_COLUMNS), os.path.join(run, "scored")
+    )
     log = result.select(
         "id", "risk_propensity", "financial_status", F.lit(batch_id).cast("bigint").alias("batch_id"),
         F.current_timestamp().alias("scored_at"),
     )
     write_table(log, os.path.join(run, "score_log"))
-    write_table(WB.write_back(t.needs, result), os.path.join(run, "needs"))
-    records = result.select("id", "risk_propensity").join(
-        t.needs.select("id", "income_investment", "accumulation_investment"), "id"
+    updated = WB.write_back(t.needs.join(result.select("id"), "id", "left_semi"), result)
+    write_table(updated, os.path.join(run, "needs_updates"))
+    categories = result.select("id", "risk_propensity").join(
+        records.select("id", "income_investment", "accumulation_investment"), "id"
     )
-    write_table(REC.recommend_products(records, t.products), os.path.join(run, "pairs"))
+    write_table(REC.recommend_products(categories, t.products), os.path.join(run, "pairs"))
+    rows = result.count()
+    elapsed = max(time.time() - started, 1e-9)
     metrics = spark.createDataFrame(
         [(batch_id, rows, float(elapsed), rows / elapsed)], "batch_id BIGINT, rows BIGINT, seconds DOUBLE, rows_per_s DOUBLE"
     )
@@ -352,16 +398,13 @@ def _scoring_outputs(spark: SparkSession, t: Tables, scored: DataFrame, job: str
 
 
 def score_requests_batch(spark: SparkSession, base_dir: str, cap: int = DEFAULT_CAP) -> DataFrame:
-    t = Tables(spark, base_dir)
-    scored = PLAN.score_requests(t.notifications, t.needs, t.products, _model(t), cap)
-    return _scoring_outputs(spark, t, scored, "score_requests")
+    return run_scoring_job(spark, Tables(spark, base_dir), "score_requests", cap)
 
 
 def score_requests_resume(spark: SparkSession, base_dir: str, cap: int = DEFAULT_CAP) -> DataFrame:
     """Continue from the saved per-client counts; also writes the new counts."""
     t = Tables(spark, base_dir)
-    scored = PLAN.score_requests(t.notifications, t.needs, t.products, _model(t), cap, quota_state=t.quota_state)
-    result = _scoring_outputs(spark, t, scored, "score_requests_resume")
+    result = run_scoring_job(spark, t, "score_requests_resume", cap, quota_state=t.quota_state)
     state = Q.quota_state_update(_requests(t), t.quota_state, cap)
     write_table(state, os.path.join(new_run_dir(spark, "quota_state"), "quota_state"))
     return result
@@ -380,15 +423,15 @@ def replay_range_scoring(
         span = (hi - lo) if lo is not None else 0
         seq_from = lo + span // 4 if seq_from is None else seq_from
         seq_to = lo + (3 * span) // 4 if seq_to is None else seq_to
-    scored = PLAN.score_requests(t.notifications, t.needs, t.products, _model(t), cap, seq_range=(seq_from, seq_to))
-    out = os.path.join(new_run_dir(spark, "replay"), f"range={seq_from}-{seq_to}")
-    return write_table(scored, out, mode="overwrite")
+    # A fixed folder per range, overwritten: replaying a range replaces its earlier outputs.
+    run = os.path.join(checkpoint_root(spark), "clientscore", "replay", f"range={seq_from}-{seq_to}")
+    return run_scoring_job(spark, t, "replay", cap, seq_range=(seq_from, seq_to), run_dir=run)
 
 
 def rescore_all_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score every valid record without the quota; write scores back and rejected records."""
     t = Tables(spark, base_dir)
-    scored = PLAN.score_and_count(t.needs, _model(t), t.products)
+    scored = PLAN.score_and_count(_records(t), _model(t), t.products)
     run = new_run_dir(spark, "rescore")
     result = write_table(scored, os.path.join(run, "scored"))
     write_table(WB.write_back(t.needs, result), os.path.join(run, "needs"))
@@ -397,7 +440,7 @@ def rescore_all_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _rescored(t: Tables) -> DataFrame:
-    return PLAN.score_and_count(t.needs, _model(t), t.products)
+    return PLAN.score_and_count(_records(t), _model(t), t.products)
 
 
 def daily_score_summary(spark: SparkSession, base_dir: str) -> DataFrame:

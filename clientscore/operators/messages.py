@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clientscore.functions import payload as P
+from clientscore.runtime import spread_for_cpu
 
 # Offsets are grouped into blocks of this many positions for gap and lateness scans, so that no
 # task has to sort a whole topic partition.
@@ -32,40 +33,54 @@ def classify_messages(notifications: DataFrame) -> DataFrame:
     """Per row (copies not removed): seq, id, client_id and reason (NULL when accepted).
 
     A narrow projection: rows can be classified before any shuffle, and each message's
-    outcome depends on that message alone.
+    outcome depends on that message alone. Small inputs are first spread over all cores, since
+    parsing is the costly step.
     """
-    msg_id, client_id, reason = P.classify(F.col("value"))
-    return notifications.select(
-        "seq", msg_id.alias("id"), client_id.alias("client_id"), reason.alias("reason")
+    rows = spread_for_cpu(notifications.select("seq", "value"))
+    return P.with_classification(rows).select(
+        "seq", F.col("_id").alias("id"), F.col("_client_id").alias("client_id"), F.col("_reason").alias("reason")
     )
 
 
-def accepted_requests(notifications: DataFrame) -> DataFrame:
-    """Accepted messages, copies NOT yet removed: seq, id, client_id.
+def classified_messages(notifications: DataFrame) -> DataFrame:
+    """One row per distinct seq: seq, id, client_id, reason, and the raw value of rejected rows.
 
-    Consumers that shuffle by client anyway (the quota) remove copies after their own
-    shuffle, since copies of a seq share the client.
+    Copies are removed on these narrow rows (the payload travels only for rejected messages).
+    Filtering on `reason` only after this step also keeps the optimizer from pushing the
+    filter below the parse, which would parse every message twice.
     """
+    rows = spread_for_cpu(notifications.select("seq", "value"))
     return (
-        classify_messages(notifications)
-        .where(F.col("reason").isNull())
-        .select("seq", "id", "client_id")
+        P.with_classification(rows)
+        .select(
+            "seq",
+            F.col("_id").alias("id"),
+            F.col("_client_id").alias("client_id"),
+            F.col("_reason").alias("reason"),
+            F.when(F.col("_reason").isNotNull(), F.col("value")).alias("value"),
+        )
+        .dropDuplicates(["seq"])
     )
 
 
+def accepted_requests(notifications: DataFrame) -> DataFrame:
+    """Scoring requests: one row per accepted seq with id and client_id."""
+    return classified_messages(notifications).where(F.col("reason").isNull()).select("seq", "id", "client_id")
+
+
+def stream_requests(notifications: DataFrame) -> DataFrame:
+    """Accepted messages of a stream, copies not removed (the stateful quota drops them)."""
+    return classify_messages(notifications).where(F.col("reason").isNull()).select("seq", "id", "client_id")
+
+
 def parse_notifications(notifications: DataFrame) -> DataFrame:
     """Scoring requests: one row per accepted seq with id and client_id."""
-    return accepted_requests(notifications).dropDuplicates(["seq"])
+    return accepted_requests(notifications)
 
 
 def quarantine_bad_messages(notifications: DataFrame) -> DataFrame:
     """One row per rejected seq: seq, reason and the raw value."""
-    msg_id, client_id, reason = P.classify(F.col("value"))
-    return (
-        notifications.select("seq", reason.alias("reason"), "value")
-        .where(F.col("reason").isNotNull())
-        .dropDuplicates(["seq"])
-    )
+    return classified_messages(notifications).where(F.col("reason").isNotNull()).select("seq", "reason", "value")
 
 
 def rekey_notifications(requests: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from clientscore.config import ACTIVATIONS, FEATURES, MAX_MODEL_WEIGHTS, MAX_SCALER_ROWS
 from clientscore.functions import features as FX
 from clientscore.functions.network import DenseNetwork, ModelError, apply_network
+from clientscore.runtime import use_jit_sized_methods
 
 
 class ScalerError(ValueError):
@@ -176,6 +177,7 @@ def score_risk(
 
     `keep` adds further columns of `features` to the output.
     """
+    use_jit_sized_methods(features.sparkSession)
     carry = list(dict.fromkeys([*SCORE_KEEP, *keep]))
     scaled = scale_columns(features, means, scales, keep=carry)
     scored = apply_network(scaled, net, SCALED_COLS, "_score", keep=carry)

@@ -150,7 +150,7 @@ def scoring_funnel(
     to the number of recommendation pairs), so no pair row is ever built.
     """
     spark = notifications.sparkSession
-    classified = M.classify_messages(notifications).dropDuplicates(["seq"])
+    classified = M.classified_messages(notifications)
     msg = classified.agg(
         F.count(F.lit(1)).alias("messages"), F.count_if(F.col("reason").isNull()).alias("accepted")
     ).first()

@@ -50,3 +50,29 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread a batch input over all cores before CPU-heavy per-row work.
+
+    Large inputs are read as many splits and are returned unchanged; an input read as fewer
+    partitions than the session's parallelism (a few small files) is dealt out round-robin.
+    Streams are returned unchanged.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
+def use_jit_sized_methods(spark: SparkSession) -> None:
+    """Keep generated methods small enough for the JVM's JIT compiler.
+
+    HotSpot does not compile methods above 8000 bytes of bytecode; a whole-stage method that
+    large (such as one holding a network's layers) would run interpreted, many times slower.
+    With this limit Spark falls back to per-operator generated code split into small methods.
+    """
+    if int(spark.conf.get("spark.sql.codegen.hugeMethodLimit", "65535")) > 8000:
+        spark.conf.set("spark.sql.codegen.hugeMethodLimit", "8000")

@@ -83,8 +83,9 @@ class StreamPaths:
 
 def start_quarantine(raw: DataFrame, paths: StreamPaths, available_now: bool = True):
     """Rejected messages with their reason, appended exactly once to a Parquet table."""
-    msg_id, client_id, reason = P.classify(F.col("value"))
-    rejected = raw.select("seq", reason.alias("reason"), "value").where(F.col("reason").isNotNull())
+    rejected = P.with_classification(raw.select("seq", "value")).where(F.col("_reason").isNotNull()).select(
+        "seq", F.col("_reason").alias("reason"), "value"
+    )
     writer = (
         rejected.writeStream.format("parquet")
         .option("checkpointLocation", os.path.join(paths.checkpoint, "quarantine"))
@@ -99,7 +100,7 @@ def run_quota_stream(
     spark: SparkSession, source: DataFrame, paths: StreamPaths, cap: int = DEFAULT_CAP, available_now: bool = True
 ) -> DataFrame:
     """Admit requests from a notification stream with checkpointed per-client counts."""
-    admitted = quota_admit_stream(M.accepted_requests(source), cap)
+    admitted = quota_admit_stream(M.stream_requests(source), cap)
     q = (
         admitted.writeStream.format("parquet")
         .option("checkpointLocation", os.path.join(paths.checkpoint, "quota"))
@@ -179,7 +180,7 @@ def run_scoring_stream(
 ) -> DataFrame:
     """Run the scoring stream until its source is drained; returns all scored rows so far."""
     model = PLAN.RiskModel.load(read_table(spark, base_dir, "scaler_stats"), read_table(spark, base_dir, "model_weights"))
-    admitted = quota_admit_stream(M.accepted_requests(source), cap)
+    admitted = quota_admit_stream(M.stream_requests(source), cap)
     writer = (
         admitted.writeStream.foreachBatch(ScoringSink(base_dir, paths.output, model))
         .option("checkpointLocation", os.path.join(paths.checkpoint, "scoring"))
@@ -230,10 +231,9 @@ def run_requests_per_minute_stream(
     the set of clients; in update mode each micro-batch writes the minutes it changed, and the
     final value of a minute is its row from the latest batch.
     """
-    msg_id, client_id, reason = P.classify(F.col("value"))
-    accepted = source.select("seq", client_id.alias("client_id"), "published_at", reason.alias("reason")).where(
-        F.col("reason").isNull()
-    )
+    accepted = P.with_classification(source.select("seq", "value", "published_at")).where(
+        F.col("_reason").isNull()
+    ).select("seq", F.col("_client_id").alias("client_id"), "published_at")
     per_minute = accepted.groupBy(M.minute_of(F.col("published_at")).alias("minute")).agg(
         F.size(F.collect_set("seq")).cast("bigint").alias("n_messages"),
         F.size(F.collect_set("client_id")).cast("bigint").alias("n_clients"),
