@@ -8,6 +8,7 @@ below `spark.checkpoint.dir` and return the result read back from what they wrot
 from __future__ import annotations
 
 import os
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -325,6 +326,20 @@ def announce_missed_records(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- the scoring job ------------------------------------------------------------------------
 
 
+@dataclass
+class ScoringOutputs:
+    """Tables written by one run of the scoring job (each read back from its folder)."""
+
+    run_dir: str
+    classified: DataFrame
+    quarantine: DataFrame
+    admitted: DataFrame
+    records: DataFrame
+    scored: DataFrame
+    pairs: DataFrame
+    metrics: DataFrame
+
+
 def run_scoring_job(
     spark: SparkSession,
     t: Tables,
@@ -334,21 +349,22 @@ def run_scoring_job(
     seq_range: tuple[int, int] | None = None,
     batch_id: int = 0,
     run_dir: str | None = None,
-) -> DataFrame:
-    """The whole scoring job with its outputs; returns the scored rows read back.
+) -> ScoringOutputs:
+    """The whole scoring job with its outputs.
 
     Every payload is parsed once: the narrow classification (the raw value kept only for
     rejected messages) is written first, and both the quarantine and the quota read it. The
-    admitted records with their features and reject reason are written once too, and scoring,
-    record rejects and recommendation pairs read them. Each written table also cuts the lineage,
-    so a lost executor never sends the job back to the raw dump. Writes, all proportional to the
-    requests: classified messages, quarantine, records, record rejects, scored rows, the score
-    log and the updated records (the update-only write-back), recommendation pairs and rows per
-    second.
+    admitted requests and the looked-up records with their features and reject reason are
+    written once too, and scoring, record rejects and recommendation pairs read them. Each
+    written table also cuts the lineage, so a lost executor never sends the job back to the raw
+    dump. Writes, all proportional to the requests: classified messages, quarantine, admitted
+    requests, records, record rejects, scored rows, the score log and the updated records (the
+    update-only write-back), recommendation pairs and rows per second.
     """
     import time
 
     model = _model(t)
+    catalogue = REC.KeyedCatalogue(t.products)
     run = run_dir or new_run_dir(spark, job)
     started = time.time()
     rows = spread_for_cpu(t.notifications.select("seq", "value"))
@@ -359,7 +375,7 @@ def run_scoring_job(
         ),
         os.path.join(run, "classified"),
     )
-    write_table(
+    quarantine = write_table(
         classified.where(F.col("reason").isNotNull()).select("seq", "reason", "value").dropDuplicates(["seq"]),
         os.path.join(run, "quarantine"),
     )
@@ -367,6 +383,7 @@ def run_scoring_job(
     admitted = Q.quota_admit(requests, cap, quota_state)
     if seq_range is not None:
         admitted = admitted.where(F.col("seq").between(*seq_range))
+    admitted = write_table(admitted, os.path.join(run, "admitted"))
     records = write_table(
         R.features_with_reason(R.lookup_needs(admitted, t.needs), model.income_lambda, model.wealth_lambda, extra=("client_id",)),
         os.path.join(run, "records"),
@@ -375,7 +392,7 @@ def run_scoring_job(
     valid = records.where(F.col("reason").isNull())
     scored = S.score_risk(valid, model.means, model.scales, model.network, keep=("client_id",))
     result = write_table(
-        REC.with_product_counts(scored, t.products).select(*PLAN.RESULT_COLUMNS), os.path.join(run, "scored")
+        REC.with_product_counts(scored, catalogue).select(*PLAN.RESULT_COLUMNS), os.path.join(run, "scored")
     )
     log = result.select(
         "id", "risk_propensity", "financial_status", F.lit(batch_id).cast("bigint").alias("batch_id"),
@@ -387,24 +404,27 @@ def run_scoring_job(
     categories = result.select("id", "risk_propensity").join(
         records.select("id", "income_investment", "accumulation_investment"), "id"
     )
-    write_table(REC.recommend_products(categories, t.products), os.path.join(run, "pairs"))
-    rows = result.count()
+    pairs = write_table(REC.recommend_products(categories, catalogue), os.path.join(run, "pairs"))
+    n_rows = result.count()
     elapsed = max(time.time() - started, 1e-9)
-    metrics = spark.createDataFrame(
-        [(batch_id, rows, float(elapsed), rows / elapsed)], "batch_id BIGINT, rows BIGINT, seconds DOUBLE, rows_per_s DOUBLE"
+    metrics = write_table(
+        spark.createDataFrame(
+            [(batch_id, n_rows, float(elapsed), n_rows / elapsed)],
+            "batch_id BIGINT, rows BIGINT, seconds DOUBLE, rows_per_s DOUBLE",
+        ),
+        os.path.join(run, "metrics"),
     )
-    write_table(metrics, os.path.join(run, "metrics"))
-    return result
+    return ScoringOutputs(run, classified, quarantine, admitted, records, result, pairs, metrics)
 
 
 def score_requests_batch(spark: SparkSession, base_dir: str, cap: int = DEFAULT_CAP) -> DataFrame:
-    return run_scoring_job(spark, Tables(spark, base_dir), "score_requests", cap)
+    return run_scoring_job(spark, Tables(spark, base_dir), "score_requests", cap).scored
 
 
 def score_requests_resume(spark: SparkSession, base_dir: str, cap: int = DEFAULT_CAP) -> DataFrame:
     """Continue from the saved per-client counts; also writes the new counts."""
     t = Tables(spark, base_dir)
-    result = run_scoring_job(spark, t, "score_requests_resume", cap, quota_state=t.quota_state)
+    result = run_scoring_job(spark, t, "score_requests_resume", cap, quota_state=t.quota_state).scored
     state = Q.quota_state_update(_requests(t), t.quota_state, cap)
     write_table(state, os.path.join(new_run_dir(spark, "quota_state"), "quota_state"))
     return result
@@ -425,7 +445,7 @@ def replay_range_scoring(
         seq_to = lo + (3 * span) // 4 if seq_to is None else seq_to
     # A fixed folder per range, overwritten: replaying a range replaces its earlier outputs.
     run = os.path.join(checkpoint_root(spark), "clientscore", "replay", f"range={seq_from}-{seq_to}")
-    return run_scoring_job(spark, t, "replay", cap, seq_range=(seq_from, seq_to), run_dir=run)
+    return run_scoring_job(spark, t, "replay", cap, seq_range=(seq_from, seq_to), run_dir=run).scored
 
 
 def rescore_all_records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -474,5 +494,9 @@ def reject_counts_by_reason(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def scoring_funnel(spark: SparkSession, base_dir: str, cap: int = DEFAULT_CAP) -> DataFrame:
-    t = Tables(spark, base_dir)
-    return PLAN.scoring_funnel(t.notifications, t.needs, t.products, _model(t), cap)
+    """Reconcile one run of the scoring job: how many messages survive each stage.
+
+    The job runs with all its outputs, and every figure is counted from what it wrote.
+    """
+    out = run_scoring_job(spark, Tables(spark, base_dir), "scoring_funnel", cap)
+    return PLAN.funnel_from_outputs(out.classified, out.admitted, out.records, out.scored, out.pairs)

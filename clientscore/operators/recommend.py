@@ -51,8 +51,11 @@ class KeyedCatalogue:
 
     def __init__(self, products: DataFrame, limit: int = MAX_CATALOGUE_ROWS):
         cat = checked_catalogue(products, limit)
-        self.incomes = _values(cat, "income", limit)
-        self.accumulations = _values(cat, "accumulation", limit)
+        values = cat.agg(
+            F.sort_array(F.collect_set("income")).alias("i"), F.sort_array(F.collect_set("accumulation")).alias("a")
+        ).first()
+        self.incomes = [int(v) for v in values["i"]]
+        self.accumulations = [int(v) for v in values["a"]]
         n_keys = (len(self.incomes) + 1) * (len(self.accumulations) + 1)
         if n_keys > limit:
             raise CatalogueError(f"catalogue has {n_keys} category pairs, more than {limit}")
@@ -81,34 +84,36 @@ class KeyedCatalogue:
         return self.rows.groupBy("k_inc", "k_acc").agg(F.collect_list("risk").alias("_risks"))
 
 
-def _values(cat: DataFrame, column: str, limit: int) -> list[int]:
-    rows = cat.where(F.col(column).isNotNull()).select(column).distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise CatalogueError(f"more than {limit} distinct {column} values")
-    return sorted(int(r[0]) for r in rows)
-
-
 def _key_match(req: DataFrame, keyed: DataFrame):
     return req["_k_inc"].eqNullSafe(keyed["k_inc"]) & req["_k_acc"].eqNullSafe(keyed["k_acc"])
 
 
-def recommend_products(requests: DataFrame, products: DataFrame) -> DataFrame:
+def as_keyed(products: "DataFrame | KeyedCatalogue") -> KeyedCatalogue:
+    """A keyed catalogue, built from the products table unless one is given."""
+    return products if isinstance(products, KeyedCatalogue) else KeyedCatalogue(products)
+
+
+def recommend_products(requests: DataFrame, products: "DataFrame | KeyedCatalogue") -> DataFrame:
     """One row per matching (id, product_id) for requests with id, both categories and a score."""
-    kc = KeyedCatalogue(products)
+    kc = as_keyed(products)
     req = kc.request_keys(
         requests.select(
             "id", "income_investment", "accumulation_investment", F.col("risk_propensity").cast("float").alias("_score")
         )
     )
+    # Each request fans out to many pairs, so spread the (narrow) requests over the configured
+    # shuffle parallelism first; a small input must not leave the fan-out to one or two tasks.
+    spark = requests.sparkSession
+    req = req.repartition(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), "id")
     keyed = F.broadcast(kc.rows)
     cond = _key_match(req, keyed) & (keyed["risk"] <= req["_score"])
     return req.join(keyed, cond, "inner").select("id", "product_id")
 
 
-def with_product_counts(requests: DataFrame, products: DataFrame, out: str = "n_products") -> DataFrame:
+def with_product_counts(requests: DataFrame, products: "DataFrame | KeyedCatalogue", out: str = "n_products") -> DataFrame:
     """`requests` (id, income_investment, accumulation_investment, risk_propensity, ...) plus a
     count of matching products, 0 when none; every request is kept."""
-    kc = KeyedCatalogue(products)
+    kc = as_keyed(products)
     lists = F.broadcast(kc.risk_lists())
     req = kc.request_keys(requests)
     score = F.col("risk_propensity").cast("float")

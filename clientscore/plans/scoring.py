@@ -175,3 +175,30 @@ def scoring_funnel(
         ("pairs", int(n_pairs)),
     ]
     return spark.createDataFrame(rows, "stage STRING, n BIGINT")
+
+
+def funnel_from_outputs(
+    classified: DataFrame, admitted: DataFrame, records: DataFrame, scored: DataFrame, pairs: DataFrame
+) -> DataFrame:
+    """Stage counts from the scoring job's written tables (classified rows may hold copies)."""
+    spark = classified.sparkSession
+    msg = classified.groupBy("seq").agg(F.max(F.col("reason").isNull().cast("int")).alias("ok")).agg(
+        F.count(F.lit(1)).alias("messages"), F.sum("ok").alias("accepted")
+    ).first()
+    n_messages, n_accepted = msg["messages"], int(msg["accepted"] or 0)
+    n_admitted = admitted.count()
+    found = records.count()
+    n_scored = scored.count()
+    n_pairs = pairs.count()
+    rows = [
+        ("messages", n_messages),
+        ("accepted", n_accepted),
+        ("rejected", n_messages - n_accepted),
+        ("admitted", n_admitted),
+        ("refused", n_accepted - n_admitted),
+        ("found", found),
+        ("scored", n_scored),
+        ("invalid", found - n_scored),
+        ("pairs", n_pairs),
+    ]
+    return spark.createDataFrame(rows, "stage STRING, n BIGINT")

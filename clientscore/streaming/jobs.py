@@ -143,7 +143,7 @@ class ScoringSink:
         batch = admitted.persist()
         try:
             needs = read_table(spark, self.base_dir, "needs")
-            products = read_table(spark, self.base_dir, "products")
+            products = REC.KeyedCatalogue(read_table(spark, self.base_dir, "products"))
             records = R.lookup_needs(batch, needs)
             scored = PLAN.score_records(records, self.model, keep=("client_id",))
             counted = REC.with_product_counts(scored, products)
