@@ -34,23 +34,33 @@ def _topic(spark: SparkSession, base_dir: str) -> DataFrame:
     return SJ.file_stream(spark, stream_path(base_dir, "notifications"), "notifications")
 
 
+def _parse_partitions(spark: SparkSession) -> int:
+    """The dump is one file here, read as one split: parse it on every core."""
+    return spark.sparkContext.defaultParallelism
+
+
 def quota_admit_stream(spark: SparkSession, base_dir: str, cap: int = DEFAULT_CAP) -> DataFrame:
-    return SJ.run_quota_stream(spark, _topic(spark, base_dir), _paths(spark, "quota_stream"), cap)
+    return SJ.run_quota_stream(
+        spark, _topic(spark, base_dir), _paths(spark, "quota_stream"), cap, parse_partitions=_parse_partitions(spark)
+    )
 
 
 def score_requests_stream(spark: SparkSession, base_dir: str, cap: int = DEFAULT_CAP) -> DataFrame:
-    return SJ.run_scoring_stream(spark, base_dir, _topic(spark, base_dir), _paths(spark, "scoring_stream"), cap)
+    return SJ.run_scoring_stream(
+        spark, base_dir, _topic(spark, base_dir), _paths(spark, "scoring_stream"), cap,
+        parse_partitions=_parse_partitions(spark),
+    )
 
 
 def recommend_products_stream(spark: SparkSession, base_dir: str, cap: int = DEFAULT_CAP) -> DataFrame:
     paths = _paths(spark, "recommend_stream")
-    SJ.run_scoring_stream(spark, base_dir, _topic(spark, base_dir), paths, cap)
+    SJ.run_scoring_stream(spark, base_dir, _topic(spark, base_dir), paths, cap, parse_partitions=_parse_partitions(spark))
     return SJ.read_pairs(spark, paths)
 
 
 def micro_batch_outputs(spark: SparkSession, base_dir: str, cap: int = DEFAULT_CAP) -> DataFrame:
     paths = _paths(spark, "scoring_stream")
-    SJ.run_scoring_stream(spark, base_dir, _topic(spark, base_dir), paths, cap)
+    SJ.run_scoring_stream(spark, base_dir, _topic(spark, base_dir), paths, cap, parse_partitions=_parse_partitions(spark))
     return SJ.read_metrics(spark, paths)
 
 

@@ -68,9 +68,18 @@ def accepted_requests(notifications: DataFrame) -> DataFrame:
     return classified_messages(notifications).where(F.col("reason").isNull()).select("seq", "id", "client_id")
 
 
-def stream_requests(notifications: DataFrame) -> DataFrame:
-    """Accepted messages of a stream, copies not removed (the stateful quota drops them)."""
-    return classify_messages(notifications).where(F.col("reason").isNull()).select("seq", "id", "client_id")
+def stream_requests(notifications: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Classified messages of a stream (seq, id, client_id, reason), copies not removed.
+
+    The stateful quota drops copies and rejected rows itself. `partitions` deals the raw rows
+    out over that many tasks before parsing, for sources delivered as few large splits.
+    """
+    rows = notifications.select("seq", "value")
+    if partitions:
+        rows = rows.repartition(int(partitions))
+    return P.with_classification(rows).select(
+        "seq", F.col("_id").alias("id"), F.col("_client_id").alias("client_id"), F.col("_reason").alias("reason")
+    )
 
 
 def parse_notifications(notifications: DataFrame) -> DataFrame:

@@ -81,9 +81,12 @@ class StreamPaths:
 # --- quota and quarantine -------------------------------------------------------------------
 
 
-def start_quarantine(raw: DataFrame, paths: StreamPaths, available_now: bool = True):
+def start_quarantine(raw: DataFrame, paths: StreamPaths, available_now: bool = True, parse_partitions: int | None = None):
     """Rejected messages with their reason, appended exactly once to a Parquet table."""
-    rejected = P.with_classification(raw.select("seq", "value")).where(F.col("_reason").isNotNull()).select(
+    rows = raw.select("seq", "value")
+    if parse_partitions:
+        rows = rows.repartition(int(parse_partitions))
+    rejected = P.with_classification(rows).where(F.col("_reason").isNotNull()).select(
         "seq", F.col("_reason").alias("reason"), "value"
     )
     writer = (
@@ -97,10 +100,15 @@ def start_quarantine(raw: DataFrame, paths: StreamPaths, available_now: bool = T
 
 
 def run_quota_stream(
-    spark: SparkSession, source: DataFrame, paths: StreamPaths, cap: int = DEFAULT_CAP, available_now: bool = True
+    spark: SparkSession,
+    source: DataFrame,
+    paths: StreamPaths,
+    cap: int = DEFAULT_CAP,
+    available_now: bool = True,
+    parse_partitions: int | None = None,
 ) -> DataFrame:
     """Admit requests from a notification stream with checkpointed per-client counts."""
-    admitted = quota_admit_stream(M.stream_requests(source), cap)
+    admitted = quota_admit_stream(M.stream_requests(source, parse_partitions), cap)
     q = (
         admitted.writeStream.format("parquet")
         .option("checkpointLocation", os.path.join(paths.checkpoint, "quota"))
@@ -108,7 +116,7 @@ def run_quota_stream(
         .outputMode("append")
     )
     q = (q.trigger(availableNow=True) if available_now else q).start()
-    qq = start_quarantine(source, paths, available_now)
+    qq = start_quarantine(source, paths, available_now, parse_partitions)
     _run(q, available_now)
     _run(qq, available_now)
     return read_admitted(spark, paths)
@@ -177,17 +185,18 @@ def run_scoring_stream(
     paths: StreamPaths,
     cap: int = DEFAULT_CAP,
     available_now: bool = True,
+    parse_partitions: int | None = None,
 ) -> DataFrame:
     """Run the scoring stream until its source is drained; returns all scored rows so far."""
     model = PLAN.RiskModel.load(read_table(spark, base_dir, "scaler_stats"), read_table(spark, base_dir, "model_weights"))
-    admitted = quota_admit_stream(M.stream_requests(source), cap)
+    admitted = quota_admit_stream(M.stream_requests(source, parse_partitions), cap)
     writer = (
         admitted.writeStream.foreachBatch(ScoringSink(base_dir, paths.output, model))
         .option("checkpointLocation", os.path.join(paths.checkpoint, "scoring"))
         .outputMode("append")
     )
     q = (writer.trigger(availableNow=True) if available_now else writer).start()
-    qq = start_quarantine(source, paths, available_now)
+    qq = start_quarantine(source, paths, available_now, parse_partitions)
     _run(q, available_now)
     _run(qq, available_now)
     return read_scored(spark, paths)

@@ -43,6 +43,8 @@ def admit_group(
     kept = None
     seen_max = max_seq
     for chunk in chunks:
+        if "reason" in chunk.columns:
+            chunk = chunk[chunk["reason"].isna()]
         if chunk.empty:
             continue
         top = int(chunk["seq"].max())
@@ -62,13 +64,19 @@ def admit_group(
 
 
 def quota_admit_stream(requests: DataFrame, cap: int = DEFAULT_CAP) -> DataFrame:
-    """Admitted requests of a stream of (seq, id, client_id) rows, copies allowed."""
+    """Admitted requests of a stream of (seq, id, client_id) rows, copies allowed.
+
+    When `requests` also has a `reason` column, rows with a reason are dropped inside the state
+    function. Filtering them in the plan instead would let the optimizer push the filter below
+    the payload parse and parse every message twice.
+    """
 
     def fn(key, chunks, state):
         return admit_group(key, chunks, state, cap)
 
+    cols = ["seq", "id", "client_id"] + (["reason"] if "reason" in requests.columns else [])
     return (
-        requests.select("seq", "id", "client_id")
+        requests.select(*cols)
         .groupBy("client_id")
         .applyInPandasWithState(fn, ADMITTED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     )
