@@ -8,15 +8,25 @@ in (layer, unit, source, weight, activation) form; source -1 is the bias.
 
 from __future__ import annotations
 
+import math
+import sys
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-import math
-
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clientscore.config import ACTIVATIONS
 
+# The vectorised scorer below runs on Python workers; ship its functions by value so that the
+# workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Above this many weights a network is scored by the vectorised UDF instead of expressions.
+EXPRESSION_WEIGHT_LIMIT = 5000
+
 
 @dataclass(frozen=True)
 class Layer:
@@ -139,20 +149,57 @@ def apply_network(
     return out.selectExpr(*keep, f"coalesce({current[0]}, CAST('NaN' AS DOUBLE)) AS `{output_col}`")
 
 
-def forward_numpy(net: DenseNetwork, x):
-    """Reference forward pass over a (rows, inputs) NumPy array; returns the output unit."""
+def _arrays(net: DenseNetwork):
+    import numpy as np
+
+    return [
+        (np.asarray(l.weights, dtype=np.float64), np.asarray(l.biases, dtype=np.float64), l.activation)
+        for l in net.layers
+    ]
+
+
+def _forward(layers, x):
     import numpy as np
 
     h = np.asarray(x, dtype=np.float64)
-    for layer in net.layers:
-        w = np.asarray(layer.weights, dtype=np.float64)
-        b = np.asarray(layer.biases, dtype=np.float64)
+    for w, b, activation in layers:
         v = h @ w.T + b
-        if layer.activation == "relu":
+        if activation == "relu":
             v = np.maximum(v, 0.0)
-        elif layer.activation == "sigmoid":
+        elif activation == "sigmoid":
             v = 1.0 / (1.0 + np.exp(-v))
-        elif layer.activation == "tanh":
+        elif activation == "tanh":
             v = np.tanh(v)
         h = v
     return h[:, 0]
+
+
+def forward_numpy(net: DenseNetwork, x):
+    """Forward pass over a (rows, inputs) NumPy array; returns the output unit."""
+    return _forward(_arrays(net), x)
+
+
+def network_udf(spark, net: DenseNetwork):
+    """A vectorised scorer: Arrow batches of rows through one matrix product per layer.
+
+    For networks too large to compile into expressions. The weights travel once per executor
+    as a broadcast variable; the UDF takes one struct column of the inputs.
+    """
+    weights = spark.sparkContext.broadcast(_arrays(net))
+
+    @F.pandas_udf("double")
+    def score(inputs: pd.DataFrame) -> pd.Series:
+        return pd.Series(_forward(weights.value, inputs.to_numpy(dtype="float64")))
+
+    return score
+
+
+def apply_network_udf(
+    df: DataFrame, net: DenseNetwork, input_cols: Sequence[str], output_col: str, keep: Sequence[str]
+) -> DataFrame:
+    """Like `apply_network`, evaluated by the vectorised UDF."""
+    if len(input_cols) != net.n_inputs:
+        raise ModelError(f"network expects {net.n_inputs} inputs, got {len(input_cols)}")
+    udf = network_udf(df.sparkSession, net)
+    inputs = F.struct(*[F.col(c).cast("double") for c in input_cols])
+    return df.select(*keep, udf(inputs).alias(output_col))

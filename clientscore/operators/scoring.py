@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 
 from clientscore.config import ACTIVATIONS, FEATURES, MAX_MODEL_WEIGHTS, MAX_SCALER_ROWS
 from clientscore.functions import features as FX
-from clientscore.functions.network import DenseNetwork, ModelError, apply_network
+from clientscore.functions.network import (
+    EXPRESSION_WEIGHT_LIMIT,
+    DenseNetwork,
+    ModelError,
+    apply_network,
+    apply_network_udf,
+)
 from clientscore.runtime import use_jit_sized_methods
 
 
@@ -172,15 +178,21 @@ def score_risk(
     scales: Sequence[float],
     net: DenseNetwork,
     keep: Sequence[str] = (),
+    method: str = "auto",
 ) -> DataFrame:
     """id, risk_propensity (FLOAT), income_investment, accumulation_investment, financial_status.
 
-    `keep` adds further columns of `features` to the output.
+    `keep` adds further columns of `features` to the output. `method` is "expressions" (the
+    network compiled into the plan), "udf" (vectorised Arrow batches), or "auto": expressions
+    up to `EXPRESSION_WEIGHT_LIMIT` weights, the UDF beyond.
     """
     use_jit_sized_methods(features.sparkSession)
     carry = list(dict.fromkeys([*SCORE_KEEP, *keep]))
     scaled = scale_columns(features, means, scales, keep=carry)
-    scored = apply_network(scaled, net, SCALED_COLS, "_score", keep=carry)
+    if method == "auto":
+        method = "expressions" if net.n_weights <= EXPRESSION_WEIGHT_LIMIT else "udf"
+    apply = apply_network if method == "expressions" else apply_network_udf
+    scored = apply(scaled, net, SCALED_COLS, "_score", keep=carry)
     return scored.select(
         "id",
         F.col("_score").cast("float").alias("risk_propensity"),

@@ -62,3 +62,18 @@ def test_scoring_plan_has_no_python(spark):
 
     plan = B.score_risk(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_udf_scoring_agrees_with_expressions(spark):
+    from conftest import data_dir
+    from clientscore.operators import records as R
+    from clientscore.sources.tables import Tables
+    from clientscore.plans.scoring import RiskModel
+
+    t = Tables(spark, data_dir("sf0.001"))
+    m = RiskModel.load(t.scaler_stats, t.model_weights)
+    feats = R.prepare_features(t.needs)
+    a = {r["id"]: r["risk_propensity"] for r in S.score_risk(feats, m.means, m.scales, m.network, method="expressions").collect()}
+    b = {r["id"]: r["risk_propensity"] for r in S.score_risk(feats, m.means, m.scales, m.network, method="udf").collect()}
+    assert a.keys() == b.keys() and len(a) > 0
+    assert max(abs(a[k] - b[k]) for k in a) <= 1e-6
