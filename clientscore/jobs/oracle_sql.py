@@ -405,3 +405,204 @@ ORACLE_SQL = {
     "client_mismatch_requests": CLIENT_MISMATCH_REQUESTS_SQL,
     "announce_missed_records": ANNOUNCE_MISSED_RECORDS_SQL,
 }
+
+# --- further restatements --------------------------------------------------------------------
+
+BOXCOX_FEATURES_SQL = """
+SELECT id,
+    CASE WHEN coalesce(income, 0) >= 0 THEN ((pow(coalesce(income, 0)::DOUBLE, 0.3026418664067109) - 1) / 0.3026418664067109)::FLOAT END AS income_bc,
+    CASE WHEN coalesce(wealth, 0) >= 0 THEN ((pow(coalesce(wealth, 0)::DOUBLE, 0.1336735055366279) - 1) / 0.1336735055366279)::FLOAT END AS wealth_bc
+FROM needs
+"""
+
+FINANCIAL_STATUS_FEATURE_SQL = """
+SELECT id, CASE WHEN coalesce(wealth, 0) > 0
+    THEN (coalesce(financial_education, 0)::DOUBLE * ln(coalesce(wealth, 0)::DOUBLE))::FLOAT END AS financial_status
+FROM needs
+"""
+
+FEATURE_VECTORS_SQL = _with(FEATURES_CTE) + """
+SELECT id, [age::FLOAT, gender::FLOAT, family_members::FLOAT, financial_education, income_bc, wealth_bc,
+            income_investment::FLOAT, accumulation_investment::FLOAT, financial_status] AS features
+FROM valid
+"""
+
+SCALE_FEATURES_SQL = _with(FEATURES_CTE) + """
+, s AS (SELECT list(mean ORDER BY feature_index) AS m, list(scale ORDER BY feature_index) AS sc FROM scaler_stats)
+SELECT id, [(age::FLOAT::DOUBLE - m[1]) / sc[1], (gender::FLOAT::DOUBLE - m[2]) / sc[2],
+            (family_members::FLOAT::DOUBLE - m[3]) / sc[3], (financial_education::DOUBLE - m[4]) / sc[4],
+            (income_bc::DOUBLE - m[5]) / sc[5], (wealth_bc::DOUBLE - m[6]) / sc[6],
+            (income_investment::FLOAT::DOUBLE - m[7]) / sc[7], (accumulation_investment::FLOAT::DOUBLE - m[8]) / sc[8],
+            (financial_status::DOUBLE - m[9]) / sc[9]] AS scaled
+FROM valid, s
+"""
+
+FEATURE_DRIFT_SQL = _with(FEATURES_CTE) + """
+, x AS (
+    SELECT i AS feature_index, CASE i WHEN 0 THEN age::FLOAT WHEN 1 THEN gender::FLOAT WHEN 2 THEN family_members::FLOAT
+        WHEN 3 THEN financial_education WHEN 4 THEN income_bc WHEN 5 THEN wealth_bc WHEN 6 THEN income_investment::FLOAT
+        WHEN 7 THEN accumulation_investment::FLOAT ELSE financial_status END::DOUBLE AS v
+    FROM valid, range(9) r(i)
+),
+m AS (SELECT feature_index::INT AS feature_index, count(*) AS n, avg(v) AS mean, stddev_pop(v) AS stddev FROM x GROUP BY 1)
+SELECT m.feature_index, s.feature, m.n, m.mean, m.stddev, (m.mean - s.mean) / s.scale AS mean_shift,
+       m.stddev / s.scale AS scale_ratio
+FROM m LEFT JOIN scaler_stats s USING (feature_index)
+"""
+
+FIT_SCALER_STATS_SQL = _with(FEATURES_CTE) + """
+, x AS (
+    SELECT i AS feature_index, CASE i WHEN 0 THEN age::FLOAT WHEN 1 THEN gender::FLOAT WHEN 2 THEN family_members::FLOAT
+        WHEN 3 THEN financial_education WHEN 4 THEN income_bc WHEN 5 THEN wealth_bc WHEN 6 THEN income_investment::FLOAT
+        WHEN 7 THEN accumulation_investment::FLOAT ELSE financial_status END::DOUBLE AS v
+    FROM valid, range(9) r(i)
+)
+SELECT feature_index::INT AS feature_index,
+       ['age', 'gender', 'family_members', 'financial_education', 'income', 'wealth', 'income_investment',
+        'accumulation_investment', 'financial_status'][feature_index + 1] AS feature,
+       avg(v) AS mean, CASE WHEN stddev_pop(v) = 0 THEN 1.0 ELSE stddev_pop(v) END AS scale
+FROM x GROUP BY feature_index
+"""
+
+VALIDATE_SCALER_SQL = """
+WITH e AS (SELECT i::INT AS feature_index FROM range(9) r(i)),
+g AS (SELECT feature_index, count(*) AS n, any_value(mean) AS mean, any_value(scale) AS scale FROM scaler_stats GROUP BY 1),
+j AS (SELECT coalesce(e.feature_index, g.feature_index) AS feature_index, g.n, g.mean, g.scale
+      FROM e FULL OUTER JOIN g ON e.feature_index = g.feature_index),
+p AS (SELECT feature_index,
+        CASE WHEN n IS NULL THEN 'missing' WHEN n > 1 THEN 'duplicate'
+             WHEN feature_index < 0 OR feature_index > 8 THEN 'unexpected_index'
+             WHEN mean IS NULL OR NOT isfinite(mean) THEN 'bad_mean'
+             WHEN scale IS NULL OR NOT isfinite(scale) OR scale <= 0 THEN 'bad_scale' END AS problem FROM j)
+SELECT feature_index, problem IS NULL AS ok, problem FROM p
+"""
+
+VALIDATE_MODEL_SQL = """
+WITH w AS (SELECT DISTINCT * FROM model_weights),
+l AS (SELECT layer, count(DISTINCT unit) AS units, min(unit) AS min_unit, max(unit) AS max_unit,
+             CASE WHEN count(DISTINCT activation) = 1 THEN any_value(activation) END AS activation,
+             bool_and(isfinite(weight)) AS finite
+      FROM w GROUP BY layer),
+c AS (SELECT *, CASE WHEN layer = 1 THEN 9 ELSE lag(units) OVER (ORDER BY layer) END AS fan_in,
+             row_number() OVER (ORDER BY layer) AS pos, count(*) OVER () AS n_layers FROM l),
+u AS (SELECT w.layer, w.unit, count(*) AS n, count(DISTINCT source) AS ns, min(source) AS lo, max(source) AS hi
+      FROM w GROUP BY 1, 2),
+uo AS (SELECT u.layer, bool_and(n = c.fan_in + 1 AND ns = c.fan_in + 1 AND lo = -1 AND hi = c.fan_in - 1) AS units_ok
+       FROM u JOIN c USING (layer) GROUP BY u.layer)
+SELECT c.layer, c.fan_in::INT AS fan_in, c.units::INT AS units, c.activation,
+       coalesce(c.layer = c.pos AND c.min_unit = 0 AND c.max_unit = c.units - 1 AND uo.units_ok
+                AND c.activation IN ('relu', 'sigmoid', 'tanh', 'linear') AND c.finite
+                AND (c.layer <> c.n_layers OR c.units = 1), false) AS ok
+FROM c LEFT JOIN uo USING (layer)
+"""
+
+BUSIEST_CLIENTS_SQL = _with(MESSAGES_CTE) + """
+SELECT row_number() OVER (ORDER BY received DESC, client_id)::INT AS rank, client_id, received, admitted FROM (
+    SELECT client_id, count(*) AS received, least(count(*), 5000) AS admitted FROM requests
+    WHERE client_id IS NOT NULL GROUP BY client_id ORDER BY received DESC, client_id LIMIT 100
+)
+"""
+
+QUOTA_EXHAUSTED_CLIENTS_SQL = _with(MESSAGES_CTE) + """
+, rec AS (SELECT client_id, count(*) AS received FROM requests GROUP BY client_id),
+pri AS (SELECT client_id, max(admitted)::BIGINT AS prior FROM quota_state GROUP BY client_id),
+st AS (SELECT coalesce(rec.client_id, pri.client_id) AS client_id, coalesce(pri.prior, 0) AS prior,
+              coalesce(rec.received, 0) AS received
+       FROM rec FULL OUTER JOIN pri ON rec.client_id IS NOT DISTINCT FROM pri.client_id),
+st2 AS (SELECT *, least(received, greatest(0, 5000 - prior)) AS admitted_now FROM st),
+rk AS (SELECT r.*, row_number() OVER (PARTITION BY client_id ORDER BY seq) AS k FROM requests r)
+SELECT s.client_id, s.received - s.admitted_now AS refused,
+       (SELECT max(seq) FROM rk WHERE rk.client_id IS NOT DISTINCT FROM s.client_id AND rk.k <= s.admitted_now) AS last_admitted_seq,
+       (SELECT min(seq) FROM rk WHERE rk.client_id IS NOT DISTINCT FROM s.client_id AND rk.k > s.admitted_now) AS first_refused_seq
+FROM st2 s WHERE s.prior + s.admitted_now >= 5000
+"""
+
+CLIENT_LATEST_SCORE_SQL = _with(LATEST_CTE) + """
+SELECT client_id, id, risk_propensity, scored_at FROM (
+    SELECT n.client_id, l.id, l.risk_propensity, l.scored_at,
+           row_number() OVER (PARTITION BY n.client_id ORDER BY l.batch_id DESC, l.scored_at DESC, l.id DESC) AS rk
+    FROM latest l JOIN needs n USING (id) WHERE n.client_id IS NOT NULL
+) WHERE rk = 1
+"""
+
+SCORING_LATENCY_DAILY_SQL = """
+WITH f AS (SELECT id, min(scored_at) AS first_scored FROM score_log GROUP BY id),
+l AS (SELECT (n.created_at AT TIME ZONE 'UTC')::DATE AS day,
+             (epoch_us(f.first_scored) - epoch_us(n.created_at)) / 1e6 AS latency_s
+      FROM f JOIN needs n USING (id))
+SELECT day, count(*) AS n, quantile_disc(latency_s, 0.5) AS p50_s, quantile_disc(latency_s, 0.95) AS p95_s,
+       max(latency_s) AS max_s
+FROM l GROUP BY day
+"""
+
+DAILY_SCORE_SUMMARY_SQL = _with(FEATURES_CTE, SCORES_CTE, COUNTS_CTE) + """
+SELECT (v.created_at AT TIME ZONE 'UTC')::DATE AS day, count(*) AS n, avg(s.risk_propensity::DOUBLE) AS mean_risk,
+       avg(c.n_products::DOUBLE) AS mean_products
+FROM scores s JOIN counts c USING (id) JOIN valid v USING (id) GROUP BY 1
+"""
+
+REJECT_COUNTS_BY_REASON_SQL = _with(MESSAGES_CTE, FEATURES_CTE) + """
+SELECT 'message' AS source, reason, count(*) AS n FROM classified WHERE reason IS NOT NULL GROUP BY reason
+UNION ALL
+SELECT 'record', reason, count(*) FROM featured WHERE reason IS NOT NULL GROUP BY reason
+"""
+
+ADMITTED_WITHOUT_SCORE_SQL = _with(MESSAGES_CTE, ADMITTED_CTE, FEATURES_CTE) + """
+SELECT a.id, coalesce(f.reason, 'unknown_id') AS reason
+FROM (SELECT DISTINCT id FROM admitted) a LEFT JOIN featured f USING (id)
+WHERE f.id IS NULL OR f.reason IS NOT NULL
+"""
+
+RECOMMEND_FROM_STORED_SCORES_SQL = _with(LATEST_CTE) + """
+SELECT l.id, count(p.product_id) AS n_products
+FROM latest l JOIN needs n USING (id)
+LEFT JOIN products p
+  ON (p.income = coalesce(n.income_investment, 0) OR p.accumulation = coalesce(n.accumulation_investment, 0))
+ AND NOT isnan(p.risk) AND p.risk <= l.risk_propensity
+GROUP BY l.id
+"""
+
+RECOMMEND_PRODUCTS_SQL = _with(MESSAGES_CTE, ADMITTED_CTE, FEATURES_CTE) + """
+, valid_admitted AS (SELECT * FROM valid WHERE id IN (SELECT id FROM admitted)),
+""" + SCORES_CTE.strip().replace("FROM valid v CROSS JOIN", "FROM valid_admitted v CROSS JOIN").replace(
+    "FROM h3 h JOIN valid v USING (id)", "FROM h3 h JOIN valid_admitted v USING (id)"
+) + """
+SELECT s.id, p.product_id FROM scores s JOIN products p
+  ON (p.income = s.income_investment OR p.accumulation = s.accumulation_investment)
+ AND NOT isnan(p.risk) AND p.risk <= s.risk_propensity
+"""
+
+PRODUCT_DEMAND_SQL = RECOMMEND_PRODUCTS_SQL.replace(
+    "SELECT s.id, p.product_id FROM scores s JOIN products p",
+    ", pairs AS (SELECT s.id, p.product_id FROM scores s JOIN products p",
+) + """)
+SELECT p.product_id, count(x.id) AS n_requests FROM products p LEFT JOIN pairs x USING (product_id) GROUP BY p.product_id
+"""
+
+CAPTURE_NEW_RECORDS_SQL = """
+SELECT id, encode(client_id::VARCHAR) AS msg_key,
+       encode(json_object('id', id, 'client_id', client_id)::VARCHAR) AS value
+FROM needs
+"""
+
+ORACLE_SQL.update({
+    "boxcox_features": BOXCOX_FEATURES_SQL,
+    "financial_status_feature": FINANCIAL_STATUS_FEATURE_SQL,
+    "feature_vectors": FEATURE_VECTORS_SQL,
+    "scale_features": SCALE_FEATURES_SQL,
+    "feature_drift": FEATURE_DRIFT_SQL,
+    "fit_scaler_stats": FIT_SCALER_STATS_SQL,
+    "validate_scaler": VALIDATE_SCALER_SQL,
+    "validate_model": VALIDATE_MODEL_SQL,
+    "busiest_clients": BUSIEST_CLIENTS_SQL,
+    "quota_exhausted_clients": QUOTA_EXHAUSTED_CLIENTS_SQL,
+    "client_latest_score": CLIENT_LATEST_SCORE_SQL,
+    "scoring_latency_daily": SCORING_LATENCY_DAILY_SQL,
+    "daily_score_summary": DAILY_SCORE_SUMMARY_SQL,
+    "reject_counts_by_reason": REJECT_COUNTS_BY_REASON_SQL,
+    "admitted_without_score": ADMITTED_WITHOUT_SCORE_SQL,
+    "recommend_from_stored_scores": RECOMMEND_FROM_STORED_SCORES_SQL,
+    "recommend_products": RECOMMEND_PRODUCTS_SQL,
+    "product_demand": PRODUCT_DEMAND_SQL,
+    "capture_new_records": CAPTURE_NEW_RECORDS_SQL,
+})

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 
@@ -28,6 +29,8 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
             if getattr(s.dt, "tz", None) is not None:
                 s = s.dt.tz_convert("UTC").dt.tz_localize(None)
             s = s.astype("datetime64[us]").astype("int64").where(s.notna(), None)
+        elif s.dtype == object and len(s) and any(isinstance(v, dt.date) for v in s if v is not None):
+            s = s.map(lambda v: None if _missing(v) else int(pd.Timestamp(v).value // 1000))
         elif s.dtype == object and len(s) and any(isinstance(v, (bytes, bytearray, memoryview)) for v in s if v is not None):
             s = s.map(lambda v: None if v is None or v is pd.NA else bytes(v).hex())
         elif s.dtype == object and len(s) and any(isinstance(v, (list, np.ndarray)) for v in s if v is not None):
