@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from clientscore.config import SCALER_FEATURE_NAMES
 from clientscore.operators.reports import feature_moments
+from clientscore.runtime import spread_for_cpu, use_jit_sized_methods
 
 
 def fit_scaler_stats(features: DataFrame) -> DataFrame:
@@ -36,17 +37,24 @@ def _boxcox_expr(x, lam: float):
 
 
 def _grid_pass(needs: DataFrame, columns: tuple[str, ...], grids: dict[str, list[float]]):
-    """One pass: n, sum(ln x) and var_pop of the transform at each grid point, per column."""
+    """One pass: n, sum(ln x), and sum(y), sum(y^2) of the transform y at each grid point."""
     aggs = []
     for c in columns:
         x = F.col(c).cast("double")
         pos = F.when(x > 0, x)
         aggs += [F.count(pos).alias(f"{c}__n"), F.sum(F.log(pos)).alias(f"{c}__slog")]
         for k, lam in enumerate(grids[c]):
-            aggs.append(F.var_pop(_boxcox_expr(pos, lam)).alias(f"{c}__v{k}"))
+            y = _boxcox_expr(pos, lam)
+            aggs += [F.sum(y).alias(f"{c}__s{k}"), F.sum(y * y).alias(f"{c}__q{k}")]
     return needs.agg(*aggs).first()
 
 
+def _variance(n: int, total: float | None, squares: float | None) -> float | None:
+    if not n or total is None or squares is None:
+        return None
+    return max(squares / n - (total / n) ** 2, 0.0)
+
+
 def _loglik(lam: float, n: int, slog: float, var: float | None) -> float:
     if var is None or var <= 0 or n == 0:
         return -math.inf
@@ -58,8 +66,8 @@ def fit_boxcox_lambdas(
     columns: tuple[str, ...] = ("income", "wealth"),
     low: float = -2.0,
     high: float = 2.0,
-    points: int = 81,
-    passes: int = 4,
+    points: int = 17,
+    passes: int = 7,
 ) -> DataFrame:
     """Maximum-likelihood Box-Cox exponent per column over its positive values.
 
@@ -67,6 +75,8 @@ def fit_boxcox_lambdas(
     narrows each column's interval to the two neighbours of its best point.
     """
     spark = needs.sparkSession
+    use_jit_sized_methods(spark)
+    needs = spread_for_cpu(needs.select(*columns))
     bounds = {c: (low, high) for c in columns}
     best: dict[str, float] = {}
     counts: dict[str, int] = {}
@@ -78,7 +88,10 @@ def fit_boxcox_lambdas(
         for c in columns:
             n = int(row[f"{c}__n"])
             slog = row[f"{c}__slog"] or 0.0
-            lls = [_loglik(lam, n, slog, row[f"{c}__v{k}"]) for k, lam in enumerate(grids[c])]
+            lls = [
+                _loglik(lam, n, slog, _variance(n, row[f"{c}__s{k}"], row[f"{c}__q{k}"]))
+                for k, lam in enumerate(grids[c])
+            ]
             k = max(range(points), key=lambda i: lls[i])
             best[c], counts[c] = grids[c][k], n
             step = grids[c][1] - grids[c][0]
