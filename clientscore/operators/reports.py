@@ -85,7 +85,8 @@ def feature_drift(features: DataFrame, scaler_stats: DataFrame) -> DataFrame:
     """Today's input moments against the stored scaler: mean shift in scales, stddev / scale."""
     m = feature_moments(features)
     s = scaler_stats.select("feature_index", "feature", F.col("mean").alias("s_mean"), F.col("scale").alias("s_scale"))
-    return m.join(F.broadcast(s), "feature_index", "left").select(
+    # Nine rows of moments meet the scaler; the planner broadcasts whichever side is small.
+    return m.join(s, "feature_index", "left").select(
         "feature_index",
         "feature",
         "n",
