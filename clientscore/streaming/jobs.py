@@ -5,7 +5,8 @@ a folder named after the batch id, replacing it when the batch is replayed, so a
 retried batch never adds duplicates. Reading a job's output folder gives its final result.
 
 Sources are file streams with the topic dump's schema (one file per delivered chunk, in seq
-order); a Kafka source with the same columns can be passed instead where the connector exists.
+order); `sources.connectors.kafka_topic_stream` gives a Kafka source with the same columns where
+the connector exists.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientscore.config import DEFAULT_CAP, DEFAULT_TOPIC
+from clientscore.config import DEFAULT_CAP
 from clientscore.functions import payload as P
 from clientscore.operators import messages as M
 from clientscore.operators import recommend as REC
@@ -36,24 +37,6 @@ def file_stream(spark: SparkSession, path: str, table: str, max_files_per_trigge
     return reader.parquet(path)
 
 
-def kafka_stream(spark: SparkSession, servers: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """The topic as a stream with the dump's columns; needs the Kafka connector on the classpath.
-
-    The global log position `seq` is not known to Kafka; offsets are ordered within a
-    partition, so seq is taken as the offset and admission order holds per partition.
-    """
-    raw = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers).option("subscribe", topic).load()
-    return raw.select(
-        F.col("offset").alias("seq"),
-        F.col("key").alias("msg_key"),
-        "value",
-        "topic",
-        F.col("partition").alias("partition_id"),
-        F.col("offset").alias("log_offset"),
-        F.col("timestamp").alias("published_at"),
-    )
-
-
 def batch_dir(root: str, name: str, batch_id: int) -> str:
     return os.path.join(root, name, f"batch_id={batch_id}")
 
