@@ -31,14 +31,6 @@ def boxcox(x: Column, lam: float) -> Column:
     return F.when((xd < 0) | F.isnan(xd), F.lit(None)).otherwise(value).cast("float")
 
 
-def income_boxcox(income: Column, lam: float = INCOME_LAMBDA) -> Column:
-    return boxcox(income, lam)
-
-
-def wealth_boxcox(wealth: Column, lam: float = WEALTH_LAMBDA) -> Column:
-    return boxcox(wealth, lam)
-
-
 def financial_status(education: Column, wealth: Column) -> Column:
     """education * ln(raw wealth) in DOUBLE, cast to FLOAT; NULL when wealth <= 0 or NaN."""
     wd = wealth.cast("double")

@@ -97,23 +97,6 @@ def with_classification(df: DataFrame, value: str = "value") -> DataFrame:
     )
 
 
-def classify(value: Column) -> tuple[Column, Column, Column]:
-    """(id, client_id, reason) for a binary payload; reason is NULL for an accepted message."""
-    text = raw_text(value)
-    parsed = parsed_payload(text)
-    valid_utf8 = F.is_valid_utf8(text)
-    is_object = valid_utf8 & is_json_object(text, parsed)
-    reason = (
-        F.when(is_blank(value), F.lit(REASON_EMPTY))
-        .when(~is_object, F.lit(REASON_NOT_JSON))
-        .when(parsed["id"].isNull(), F.lit(REASON_BAD_ID))
-    )
-    accepted = reason.isNull()
-    msg_id = F.when(accepted, parsed["id"])
-    client_id = F.when(accepted, parsed["client_id"])
-    return msg_id, client_id, reason
-
-
 def top_level_fields(value: Column) -> Column:
     """Distinct top-level field names of a valid JSON object payload, else NULL."""
     text = raw_text(value)

@@ -93,11 +93,6 @@ def score_requests(
     return score_admitted(admitted, needs, products, model)
 
 
-def recommend_for_requests(scored: DataFrame, products: DataFrame) -> DataFrame:
-    """Recommendation pairs of scored requests (which carry the record's categories)."""
-    return REC.recommend_products(scored, products)
-
-
 def scored_with_categories(
     notifications: DataFrame, needs: DataFrame, model: RiskModel, cap: int = DEFAULT_CAP
 ) -> DataFrame:

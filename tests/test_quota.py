@@ -85,3 +85,9 @@ def test_stream_equals_batch_across_restart(spark, scratch_dir):
     _write_chunks(spark, src, batches[1:], start=1)
     got = sorted(r["seq"] for r in SJ.run_quota_stream(spark, stream(), paths, cap=3).collect())
     assert got == [1, 2, 3, 4, 6, 7, 9, 10, 11]
+
+
+def test_quota_limits_each_client_before_the_shuffle(spark):
+    rows = [(i, i, i % 3) for i in range(50)]
+    plan = Q.quota_admit(spark.createDataFrame(rows, REQ), cap=4)._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan
