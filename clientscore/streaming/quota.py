@@ -16,6 +16,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -34,33 +35,49 @@ STATE_SCHEMA = "admitted BIGINT, max_seq BIGINT"
 def admit_group(
     key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState, cap: int, prior: int = 0
 ) -> Iterator[pd.DataFrame]:
-    """Admit the next requests of one client in seq order, up to the lifetime cap."""
+    """Admit the next requests of one client in seq order, up to the lifetime cap.
+
+    Works on NumPy arrays: each chunk is filtered (rejected rows, copies seen in earlier
+    micro-batches), and the candidates are trimmed to the `remaining` lowest seqs whenever they
+    grow past twice that, so memory stays bounded by the cap.
+    """
     if state.exists:
         admitted, max_seq = state.get
     else:
         admitted, max_seq = prior, None
     remaining = max(0, cap - int(admitted))
-    kept = None
+    seqs, ids = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
     seen_max = max_seq
     for chunk in chunks:
-        if "reason" in chunk.columns:
-            chunk = chunk[chunk["reason"].isna()]
         if chunk.empty:
             continue
-        top = int(chunk["seq"].max())
+        s = chunk["seq"].to_numpy(dtype=np.int64)
+        top = int(s.max())
         seen_max = top if seen_max is None else max(seen_max, top)
         if remaining == 0:
             continue
-        fresh = chunk if max_seq is None else chunk[chunk["seq"] > max_seq]
-        merged = fresh if kept is None else pd.concat([kept, fresh], ignore_index=True)
-        kept = merged.drop_duplicates("seq").nsmallest(remaining, "seq")
-    taken = 0 if kept is None else len(kept)
-    state.update((int(admitted) + taken, None if seen_max is None else int(seen_max)))
-    if taken:
-        out = kept.sort_values("seq")
-        yield pd.DataFrame(
-            {"seq": out["seq"].astype("int64"), "id": out["id"].astype("int64"), "client_id": key[0]}
-        ).astype({"client_id": "Int64"})
+        keep = np.ones(len(s), dtype=bool)
+        if "reason" in chunk.columns:
+            keep &= chunk["reason"].isna().to_numpy()
+        if max_seq is not None:
+            keep &= s > max_seq
+        seqs = np.concatenate([seqs, s[keep]])
+        ids = np.concatenate([ids, chunk["id"].to_numpy()[keep].astype(np.int64)])
+        if len(seqs) > 2 * remaining:
+            seqs, ids = _lowest(seqs, ids, remaining)
+    seqs, ids = _lowest(seqs, ids, remaining)
+    state.update((int(admitted) + len(seqs), None if seen_max is None else int(seen_max)))
+    if len(seqs):
+        out = pd.DataFrame({"seq": seqs, "id": ids})
+        out["client_id"] = pd.array([key[0]] * len(seqs), dtype="Int64")
+        yield out
+
+
+def _lowest(seqs: np.ndarray, ids: np.ndarray, k: int):
+    """The k lowest distinct seqs (copies of a seq share the id), in seq order."""
+    seqs, first = np.unique(seqs, return_index=True)
+    ids = ids[first]
+    return seqs[:k], ids[:k]
 
 
 def quota_admit_stream(requests: DataFrame, cap: int = DEFAULT_CAP) -> DataFrame:
