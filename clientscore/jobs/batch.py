@@ -391,9 +391,14 @@ def run_scoring_job(
     write_table(records.where(F.col("reason").isNotNull()).select("id", "reason"), os.path.join(run, "record_rejects"))
     valid = records.where(F.col("reason").isNull())
     scored = S.score_risk(valid, model.means, model.scales, model.network, keep=("client_id",))
-    result = write_table(
-        REC.with_product_counts(scored, catalogue).select(*PLAN.RESULT_COLUMNS), os.path.join(run, "scored")
+    # The scored rows keep the record's categories, so the pairs need no second join.
+    with_categories = write_table(
+        REC.with_product_counts(scored, catalogue).select(
+            *PLAN.RESULT_COLUMNS, "income_investment", "accumulation_investment"
+        ),
+        os.path.join(run, "scored"),
     )
+    result = with_categories.select(*PLAN.RESULT_COLUMNS)
     log = result.select(
         "id", "risk_propensity", "financial_status", F.lit(batch_id).cast("bigint").alias("batch_id"),
         F.current_timestamp().alias("scored_at"),
@@ -401,10 +406,7 @@ def run_scoring_job(
     write_table(log, os.path.join(run, "score_log"))
     updated = WB.write_back(t.needs.join(result.select("id"), "id", "left_semi"), result)
     write_table(updated, os.path.join(run, "needs_updates"))
-    categories = result.select("id", "risk_propensity").join(
-        records.select("id", "income_investment", "accumulation_investment"), "id"
-    )
-    pairs = write_table(REC.recommend_products(categories, catalogue), os.path.join(run, "pairs"))
+    pairs = write_table(REC.recommend_products(with_categories, catalogue), os.path.join(run, "pairs"))
     n_rows = result.count()
     elapsed = max(time.time() - started, 1e-9)
     metrics = write_table(

@@ -139,17 +139,17 @@ class ScoringSink:
             scored = PLAN.score_records(records, self.model, keep=("client_id",))
             counted = REC.with_product_counts(scored, products)
             out = batch_dir(self.output, "scored", batch_id)
-            counted.select(*PLAN.RESULT_COLUMNS).write.mode("overwrite").parquet(out)
+            # Scored rows keep the record's categories, so the pairs need no second join.
+            counted.select(*PLAN.RESULT_COLUMNS, "income_investment", "accumulation_investment").write.mode(
+                "overwrite"
+            ).parquet(out)
             result = spark.read.parquet(out)
             result.select(
                 "id", "risk_propensity", "financial_status",
                 F.lit(batch_id).cast("bigint").alias("batch_id"), F.current_timestamp().alias("scored_at"),
             ).write.mode("overwrite").parquet(batch_dir(self.output, "score_log", batch_id))
-            categories = result.select("id", "risk_propensity").join(
-                needs.select("id", "income_investment", "accumulation_investment"), "id"
-            )
             pairs_dir = batch_dir(self.output, "pairs", batch_id)
-            REC.recommend_products(categories, products).write.mode("overwrite").parquet(pairs_dir)
+            REC.recommend_products(result, products).write.mode("overwrite").parquet(pairs_dir)
             stats = result.agg(F.count(F.lit(1)).alias("n"), F.sum("n_products").alias("pairs")).first()
             admitted_rows = batch.count()
             seconds = max(time.time() - started, 1e-9)
@@ -189,8 +189,8 @@ def _read_batches(spark: SparkSession, paths: StreamPaths, name: str, schema: st
     path = os.path.join(paths.output, name)
     if not os.path.isdir(path) and "://" not in path:
         return spark.createDataFrame([], schema)
-    df = spark.read.schema(schema).parquet(path)
-    return df.select(*[f.name for f in df.schema.fields if f.name in schema.replace(",", " ").split()])
+    names = [part.strip().split(" ")[0] for part in schema.split(",")]
+    return spark.read.schema(schema).parquet(path).select(*names)
 
 
 def read_scored(spark: SparkSession, paths: StreamPaths) -> DataFrame:
