@@ -103,7 +103,7 @@ def sql_double(x: float) -> str:
 
 def _activate_sql(v: str, activation: str) -> str:
     if activation == "relu":
-        # max(0, v) with one reference to v; the scorer's inputs are never NULL (they are read
+        # max(0, v) naming v once; the scorer's inputs are never NULL (they are read
         # with NULL as 0 and validated first), so greatest's NULL handling never applies
         return f"greatest({v}, 0.0D)"
     if activation == "sigmoid":

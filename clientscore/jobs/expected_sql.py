@@ -367,7 +367,7 @@ ANNOUNCE_MISSED_RECORDS_SQL = _with(MESSAGES_CTE) + """
 SELECT id, client_id, created_at FROM needs WHERE id NOT IN (SELECT id FROM requests)
 """
 
-ORACLE_SQL = {
+EXPECTED_SQL = {
     "parse_notifications": PARSE_NOTIFICATIONS_SQL,
     "quarantine_bad_messages": QUARANTINE_BAD_MESSAGES_SQL,
     "dedupe_notifications": DEDUPE_NOTIFICATIONS_SQL,
@@ -585,7 +585,7 @@ SELECT id, encode(client_id::VARCHAR) AS msg_key,
 FROM needs
 """
 
-ORACLE_SQL.update({
+EXPECTED_SQL.update({
     "boxcox_features": BOXCOX_FEATURES_SQL,
     "financial_status_feature": FINANCIAL_STATUS_FEATURE_SQL,
     "feature_vectors": FEATURE_VECTORS_SQL,

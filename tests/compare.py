@@ -68,17 +68,17 @@ def _equal(a, b, rtol: float, atol: float) -> bool:
     return a == b
 
 
-def compare_frames(spark_pdf: pd.DataFrame, oracle_pdf: pd.DataFrame, rtol: float = 1e-6, atol: float = 1e-9) -> list[str]:
+def compare_frames(spark_pdf: pd.DataFrame, expected_pdf: pd.DataFrame, rtol: float = 1e-6, atol: float = 1e-9) -> list[str]:
     """Differences between two results compared as multisets of rows (empty when equal)."""
     problems = []
-    if list(spark_pdf.columns) != list(oracle_pdf.columns):
-        oracle_pdf = oracle_pdf[[c for c in spark_pdf.columns if c in oracle_pdf.columns]]
-        if list(spark_pdf.columns) != list(oracle_pdf.columns):
-            return [f"columns differ: {list(spark_pdf.columns)} vs {list(oracle_pdf.columns)}"]
-    if len(spark_pdf) != len(oracle_pdf):
-        problems.append(f"row count {len(spark_pdf)} vs {len(oracle_pdf)}")
+    if list(spark_pdf.columns) != list(expected_pdf.columns):
+        expected_pdf = expected_pdf[[c for c in spark_pdf.columns if c in expected_pdf.columns]]
+        if list(spark_pdf.columns) != list(expected_pdf.columns):
+            return [f"columns differ: {list(spark_pdf.columns)} vs {list(expected_pdf.columns)}"]
+    if len(spark_pdf) != len(expected_pdf):
+        problems.append(f"row count {len(spark_pdf)} vs {len(expected_pdf)}")
     a = _normalise(spark_pdf)
-    b = _normalise(oracle_pdf)
+    b = _normalise(expected_pdf)
     ra = sorted((tuple(r) for r in a.itertuples(index=False)), key=lambda r: tuple(_key(v) for v in r))
     rb = sorted((tuple(r) for r in b.itertuples(index=False)), key=lambda r: tuple(_key(v) for v in r))
     bad = 0

@@ -4,18 +4,18 @@ import pytest
 
 from clientscore.jobs import batch as B
 from clientscore.jobs import streams as ST
-from clientscore.jobs.oracle_sql import ORACLE_SQL
+from clientscore.jobs.expected_sql import EXPECTED_SQL
 from compare import compare_frames, duckdb_connection
 from conftest import data_dir
 
 STREAM_QUERIES = {"quota_admit_stream", "score_requests_stream", "requests_per_minute_stream", "write_back_stream"}
-BATCH_QUERIES = sorted(set(ORACLE_SQL) - STREAM_QUERIES)
+BATCH_QUERIES = sorted(set(EXPECTED_SQL) - STREAM_QUERIES)
 
 
 def _check(spark, name, base):
     fn = getattr(B, name, None) or getattr(ST, name)
     got = fn(spark, base).toPandas()
-    expected = duckdb_connection(base).execute(ORACLE_SQL[name]).fetchdf()
+    expected = duckdb_connection(base).execute(EXPECTED_SQL[name]).fetchdf()
     problems = compare_frames(got, expected)
     assert not problems, f"{name}: {problems}"
 

@@ -8,7 +8,7 @@ from clientscore.jobs import batch as B
 from clientscore.operators import runs as RUN
 from compare import duckdb_connection
 from conftest import data_dir
-from clientscore.jobs.oracle_sql import MESSAGES_CTE, _with
+from clientscore.jobs.expected_sql import MESSAGES_CTE, _with
 
 
 def test_distinct_clients_within_five_percent(spark):
