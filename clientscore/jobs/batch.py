@@ -197,6 +197,13 @@ def score_risk(spark: SparkSession, base_dir: str) -> DataFrame:
     return PLAN.score_records(_records(t), _model(t))
 
 
+def score_risk_udf(spark: SparkSession, base_dir: str) -> DataFrame:
+    """score_risk through the vectorised Arrow scorer, the path taken by networks too large to
+    compile into expressions; it must agree with expression scoring."""
+    t = Tables(spark, base_dir)
+    return PLAN.score_records(_records(t), _model(t), method="udf")
+
+
 def feature_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return REP.feature_drift(R.prepare_features(t.needs), t.scaler_stats)

@@ -47,10 +47,13 @@ class RiskModel:
         return cls(tuple(means), tuple(scales), S.load_network(model_weights))
 
 
-def score_records(needs: DataFrame, model: RiskModel, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Network score of every valid record: id, risk_propensity, both categories, status (+ keep)."""
+def score_records(needs: DataFrame, model: RiskModel, keep: tuple[str, ...] = (), method: str = "auto") -> DataFrame:
+    """Network score of every valid record: id, risk_propensity, both categories, status (+ keep).
+
+    `method` chooses expression scoring or the vectorised UDF (see `operators.scoring.score_risk`).
+    """
     feats = R.prepare_features(needs, model.income_lambda, model.wealth_lambda, extra=keep)
-    return S.score_risk(feats, model.means, model.scales, model.network, keep=keep)
+    return S.score_risk(feats, model.means, model.scales, model.network, keep=keep, method=method)
 
 
 def score_and_count(needs: DataFrame, model: RiskModel, products: DataFrame) -> DataFrame:
