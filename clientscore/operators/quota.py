@@ -6,9 +6,9 @@ client form one client. Repeated ids use quota each time.
 Scale: admission ranks each client's requests with `dense_rank` over `seq` and keeps ranks up to
 the cap. Spark turns this into a per-partition group limit before the shuffle
 (`WindowGroupLimit`), so even a client holding a third of all messages sends at most `cap` rows
-per map task across the network. Copies of a message share its seq and client, so they get the
-same rank and are removed after the shuffle, inside the client's partition, with no extra
-exchange.
+per map task across the network; a first ranking within (client, seq-hash bucket) groups keeps
+the final per-client ranking to at most cap * buckets rows. Copies of a message share its seq
+and client, so they get the same rank and are removed inside the client's partition.
 """
 
 from __future__ import annotations
@@ -28,16 +28,30 @@ def enable_group_limit(spark: SparkSession, cap: int) -> None:
         spark.conf.set(_LIMIT_CONF, str(cap + 1))
 
 
-def ranked_within_cap(requests: DataFrame, cap: int) -> DataFrame:
+# Second-level split of each client's requests by seq hash before the per-client ranking.
+SALT_BUCKETS = 16
+
+
+def ranked_within_cap(requests: DataFrame, cap: int, salt_buckets: int = SALT_BUCKETS) -> DataFrame:
     """Requests of each client ranked by seq (1 = oldest), keeping ranks <= cap, one row per seq.
 
-    `requests` may still contain copies of a seq.
+    `requests` may still contain copies of a seq (they get one rank). A client's requests are
+    first split into `salt_buckets` groups by a hash of seq, and each group keeps its own `cap`
+    lowest seqs: the client's `cap` lowest are among them. The per-client ranking then sees at
+    most cap * salt_buckets rows, so a client holding a third of all messages is spread over
+    many tasks first. Both steps get a group limit below their shuffle.
     """
     enable_group_limit(requests.sparkSession, cap)
+    rows = requests.select("seq", "id", "client_id")
+    if salt_buckets and salt_buckets > 1:
+        salted = rows.withColumn("_salt", F.pmod(F.xxhash64("seq"), F.lit(salt_buckets)))
+        w_salt = Window.partitionBy("client_id", "_salt").orderBy("seq")
+        rows = salted.withColumn("_r", F.dense_rank().over(w_salt)).where(F.col("_r") <= F.lit(cap)).select(
+            "seq", "id", "client_id"
+        )
     w = Window.partitionBy("client_id").orderBy("seq")
     return (
-        requests.select("seq", "id", "client_id")
-        .withColumn("rank", F.dense_rank().over(w))
+        rows.withColumn("rank", F.dense_rank().over(w))
         .where(F.col("rank") <= F.lit(cap))
         .dropDuplicates(["client_id", "seq"])
     )

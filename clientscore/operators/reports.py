@@ -95,3 +95,41 @@ def feature_drift(features: DataFrame, scaler_stats: DataFrame) -> DataFrame:
         F.try_divide(F.col("mean") - F.col("s_mean"), F.col("s_scale")).alias("mean_shift"),
         F.try_divide(F.col("stddev"), F.col("s_scale")).alias("scale_ratio"),
     )
+
+
+def nearest_rank_quantiles(
+    df: DataFrame, group: str, value: str, probabilities: Sequence[float], accuracy: int = 100_000
+) -> DataFrame:
+    """Exact nearest-rank quantiles per group (the smallest value with at least p * n values at
+    or below it), without gathering a whole group in one task.
+
+    Pass 1 counts each group and brackets every quantile between two sketch estimates whose
+    ranks surely straddle the target rank. Pass 2 counts the values below the lower bracket and
+    keeps only the values inside the bracket (about 4n / accuracy per quantile), from which the
+    exact value is picked. Output: group, n, and one column q0, q1, ... per probability.
+    """
+    eps = 2.0 / accuracy
+    probs = [float(p) for p in probabilities]
+    lows = [max(0.0, p - eps) for p in probs]
+    highs = [min(1.0, p + eps) for p in probs]
+    v = F.col(value).cast("double")
+    stats = df.where(v.isNotNull()).groupBy(group).agg(
+        F.count(v).alias("_n"),
+        F.percentile_approx(v, lows, accuracy).alias("_lo"),
+        F.percentile_approx(v, highs, accuracy).alias("_hi"),
+    )
+    joined = df.where(v.isNotNull()).join(stats, group)
+    aggs = [F.first("_n").alias("n")]
+    for i, p in enumerate(probs):
+        lo, hi = F.col("_lo")[i], F.col("_hi")[i]
+        aggs += [
+            F.count_if(v < lo).alias(f"_below{i}"),
+            F.collect_list(F.when((v >= lo) & (v <= hi), v)).alias(f"_cand{i}"),
+        ]
+    picked = joined.groupBy(group).agg(*aggs)
+    cols = [group, "n"]
+    for i, p in enumerate(probs):
+        k = F.ceil(F.lit(p) * F.col("n")).cast("int")
+        pos = F.greatest(k, F.lit(1)) - F.col(f"_below{i}")
+        cols.append(F.element_at(F.array_sort(F.col(f"_cand{i}")), pos.cast("int")).alias(f"q{i}"))
+    return picked.select(*cols)

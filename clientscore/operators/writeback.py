@@ -96,18 +96,17 @@ def recommend_from_stored_scores(score_log: DataFrame, needs: DataFrame, product
 def scoring_latency_daily(score_log: DataFrame, needs: DataFrame) -> DataFrame:
     """Seconds from record creation to its first logged score, per UTC day of creation.
 
-    p50 and p95 are nearest-rank percentiles, computed exactly with `percentile_disc`.
+    p50 and p95 are exact nearest-rank percentiles from a two-pass selection that never gathers
+    a whole day in one task.
     """
     from clientscore.operators.messages import day_of
+    from clientscore.operators.reports import nearest_rank_quantiles
 
     first = score_log.groupBy("id").agg(F.min("scored_at").alias("first_scored"))
     lat = first.join(needs.select("id", "created_at"), "id").select(
         day_of(F.col("created_at")).alias("day"),
         ((F.unix_micros("first_scored") - F.unix_micros("created_at")) / F.lit(1_000_000.0)).alias("latency_s"),
     )
-    return lat.groupBy("day").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY latency_s)").alias("p50_s"),
-        F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY latency_s)").alias("p95_s"),
-        F.max("latency_s").alias("max_s"),
-    )
+    q = nearest_rank_quantiles(lat, "day", "latency_s", (0.5, 0.95))
+    mx = lat.groupBy("day").agg(F.max("latency_s").alias("max_s"))
+    return q.join(mx, "day").select("day", "n", F.col("q0").alias("p50_s"), F.col("q1").alias("p95_s"), "max_s")

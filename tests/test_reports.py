@@ -74,3 +74,17 @@ def test_progress_reports(spark):
     summary = {r["run_id"]: r for r in RUN.run_summary(df).collect()}
     assert (summary["a"]["batches"], summary["a"]["attempts"], summary["a"]["failed"], summary["a"]["empty"]) == (3, 4, 1, 1)
     assert summary["b"]["ended_at"] is None
+
+
+def test_nearest_rank_quantiles_match_brute_force(spark):
+    from clientscore.operators.reports import nearest_rank_quantiles
+
+    rng = np.random.default_rng(11)
+    rows = [(int(g), float(v)) for g, v in zip(rng.integers(0, 3, 3000), rng.integers(0, 200, 3000))]  # many ties
+    df = spark.createDataFrame(rows, "g INT, v DOUBLE")
+    got = {r["g"]: (r["n"], r["q0"], r["q1"], r["q2"]) for r in nearest_rank_quantiles(df, "g", "v", (0.01, 0.5, 0.95), accuracy=100).collect()}
+    for g in range(3):
+        vals = np.sort([v for gg, v in rows if gg == g])
+        n = len(vals)
+        expect = tuple(vals[max(int(np.ceil(p * n)), 1) - 1] for p in (0.01, 0.5, 0.95))
+        assert got[g] == (n, *expect)
