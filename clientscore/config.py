@@ -46,3 +46,4 @@ ACTIVATIONS = ("relu", "sigmoid", "tanh", "linear")
 MAX_SCALER_ROWS = 1000
 MAX_MODEL_WEIGHTS = 200_000
 MAX_CATALOGUE_ROWS = 100_000
+MAX_KEYED_ROWS = 2_000_000

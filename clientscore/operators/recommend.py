@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clientscore.config import MAX_CATALOGUE_ROWS
+from clientscore.config import MAX_CATALOGUE_ROWS, MAX_KEYED_ROWS
 
 
 class CatalogueError(ValueError):
@@ -52,13 +52,17 @@ class KeyedCatalogue:
     def __init__(self, products: DataFrame, limit: int = MAX_CATALOGUE_ROWS):
         cat = checked_catalogue(products, limit)
         values = cat.agg(
-            F.sort_array(F.collect_set("income")).alias("i"), F.sort_array(F.collect_set("accumulation")).alias("a")
+            F.count(F.lit(1)).alias("n"),
+            F.sort_array(F.collect_set("income")).alias("i"),
+            F.sort_array(F.collect_set("accumulation")).alias("a"),
         ).first()
         self.incomes = [int(v) for v in values["i"]]
         self.accumulations = [int(v) for v in values["a"]]
-        n_keys = (len(self.incomes) + 1) * (len(self.accumulations) + 1)
-        if n_keys > limit:
-            raise CatalogueError(f"catalogue has {n_keys} category pairs, more than {limit}")
+        # A product sits under at most |accumulations| + 1 keys through its income and
+        # |incomes| + 1 through its accumulation: bound the broadcast table before building it.
+        bound = values["n"] * (len(self.incomes) + len(self.accumulations) + 2)
+        if bound > MAX_KEYED_ROWS:
+            raise CatalogueError(f"keyed catalogue could reach {bound} rows, more than {MAX_KEYED_ROWS}")
         spark = products.sparkSession
         keys = spark.createDataFrame(
             [(i, a) for i in [*self.incomes, None] for a in [*self.accumulations, None]],
