@@ -396,7 +396,7 @@ def run_scoring_job(
         os.path.join(run, "records"),
     )
     write_table(records.where(F.col("reason").isNotNull()).select("id", "reason"), os.path.join(run, "record_rejects"))
-    valid = records.where(F.col("reason").isNull())
+    valid = spread_for_cpu(records).where(F.col("reason").isNull())
     scored = S.score_risk(valid, model.means, model.scales, model.network, keep=("client_id",))
     # The scored rows keep the record's categories, so the pairs need no second join.
     with_categories = write_table(

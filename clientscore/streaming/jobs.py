@@ -135,7 +135,10 @@ class ScoringSink:
         try:
             needs = read_table(spark, self.base_dir, "needs")
             products = REC.KeyedCatalogue(read_table(spark, self.base_dir, "products"))
-            records = R.lookup_needs(batch, needs)
+            # Scoring is CPU-heavy: give it the configured shuffle parallelism even when the
+            # micro-batch is small enough for adaptive execution to merge its partitions.
+            parallelism = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+            records = R.lookup_needs(batch, needs).repartition(parallelism, "id")
             scored = PLAN.score_records(records, self.model, keep=("client_id",))
             counted = REC.with_product_counts(scored, products)
             out = batch_dir(self.output, "scored", batch_id)
