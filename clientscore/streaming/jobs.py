@@ -26,6 +26,7 @@ from clientscore.operators import records as R
 from clientscore.operators import writeback as WB
 from clientscore.plans import scoring as PLAN
 from clientscore.sources.tables import SCHEMAS, read_table
+from clientscore.streaming.minutes import minute_counts_stream
 from clientscore.streaming.quota import quota_admit_stream
 
 
@@ -222,17 +223,18 @@ def run_requests_per_minute_stream(
 ) -> DataFrame:
     """Accepted messages and distinct clients per minute, updated as late messages arrive.
 
-    A streaming aggregation by minute keeps, per minute, the set of seqs (copies count once) and
-    the set of clients; in update mode each micro-batch writes the minutes it changed, and the
-    final value of a minute is its row from the latest batch.
+    A stateful operator per minute (see `streaming.minutes`) keeps the count, the greatest seq
+    and the client set, so state grows with clients per minute rather than messages. Each
+    micro-batch writes the minutes it changed; the final value of a minute is its row from the
+    latest batch.
     """
-    accepted = P.with_classification(source.select("seq", "value", "published_at")).where(
-        F.col("_reason").isNull()
-    ).select("seq", F.col("_client_id").alias("client_id"), "published_at")
-    per_minute = accepted.groupBy(M.minute_of(F.col("published_at")).alias("minute")).agg(
-        F.size(F.collect_set("seq")).cast("bigint").alias("n_messages"),
-        F.size(F.collect_set("client_id")).cast("bigint").alias("n_clients"),
+    classified = P.with_classification(source.select("seq", "value", "published_at")).select(
+        M.minute_of(F.col("published_at")).alias("minute"),
+        "seq",
+        F.col("_client_id").alias("client_id"),
+        F.col("_reason").alias("reason"),
     )
+    per_minute = minute_counts_stream(classified)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(

@@ -1,0 +1,88 @@
+"""Per-minute request load as a stateful stream with state bounded by clients, not messages.
+
+Late messages must be counted in the minute of their `published_at`, however late they arrive,
+so minutes are never closed. What keeps the state small: with micro-batches in seq order, a new
+message always has a greater seq than everything already processed, while a copy of a message
+has a seq no greater than the greatest seq already seen for its minute. So each minute keeps its
+message count, its greatest seq and its set of clients, and copies are recognised without
+remembering every seq.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+# Ship this module's functions to Python workers by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+OUTPUT_SCHEMA = "minute TIMESTAMP, n_messages BIGINT, n_clients BIGINT"
+# One state row per hour, holding its minutes as parallel arrays (minute start in epoch
+# microseconds, message count, greatest seq, client set): one group call per hour rather than
+# per minute keeps the per-group overhead small.
+STATE_SCHEMA = "minutes ARRAY<BIGINT>, counts ARRAY<BIGINT>, max_seqs ARRAY<BIGINT>, clients ARRAY<ARRAY<BIGINT>>"
+
+
+def count_hour(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Update the message counts and client sets of one hour's minutes with this micro-batch."""
+    book: dict[int, list] = {}
+    if state.exists:
+        minutes, counts, max_seqs, clients = state.get
+        for m, c, s, cl in zip(minutes, counts, max_seqs, clients):
+            book[int(m)] = [int(c), None if s is None else int(s), set(int(x) for x in cl)]
+    parts = []
+    for chunk in chunks:
+        if "reason" in chunk.columns:
+            chunk = chunk[chunk["reason"].isna()]
+        if not chunk.empty:
+            parts.append(chunk[["minute_us", "seq", "client_id"]])
+    changed = set()
+    if parts:
+        rows = pd.concat(parts, ignore_index=True)
+        for m, grp in rows.groupby("minute_us", sort=False):
+            m = int(m)
+            entry = book.setdefault(m, [0, None, set()])
+            s = grp["seq"].to_numpy(dtype=np.int64)
+            keep = np.ones(len(s), dtype=bool) if entry[1] is None else s > entry[1]
+            fresh = np.unique(s[keep])
+            if len(fresh):
+                entry[0] += len(fresh)
+                entry[2].update(int(c) for c in grp["client_id"][keep].dropna().unique())
+                changed.add(m)
+            top = int(s.max())
+            entry[1] = top if entry[1] is None else max(entry[1], top)
+    ordered = sorted(book)
+    state.update((
+        ordered,
+        [book[m][0] for m in ordered],
+        [book[m][1] for m in ordered],
+        [sorted(book[m][2]) for m in ordered],
+    ))
+    if changed:
+        out = sorted(changed)
+        yield pd.DataFrame({
+            "minute": pd.to_datetime(out, unit="us", utc=True),
+            "n_messages": [book[m][0] for m in out],
+            "n_clients": [len(book[m][2]) for m in out],
+        })
+
+
+def minute_counts_stream(rows: DataFrame) -> DataFrame:
+    """(minute, n_messages, n_clients) updates for a stream of (minute, seq, client_id[, reason])."""
+    from pyspark.sql import functions as F
+
+    cols = ["seq", "client_id"] + (["reason"] if "reason" in rows.columns else [])
+    keyed = rows.select(
+        F.unix_micros("minute").alias("minute_us"),
+        F.floor(F.unix_micros("minute") / F.lit(3_600_000_000)).alias("hour"),
+        *cols,
+    )
+    return keyed.groupBy("hour").applyInPandasWithState(
+        count_hour, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+    )
