@@ -1,7 +1,5 @@
 """Model inputs: Box-Cox, financial status, validity, vectors and scaling."""
 
-import math
-
 import pytest
 
 from clientscore.operators import records as R
@@ -76,4 +74,3 @@ def test_scaler_validation(spark):
     assert got[11] == (False, "unexpected_index")
     with pytest.raises(S.ScalerError):
         S.load_scaler(df)
-    assert not math.isnan(1.0)

@@ -45,15 +45,12 @@ def test_model_validation_flags_bad_layers(spark):
 
 
 def test_stored_model_is_valid(spark):
-    import os
-
     from conftest import data_dir
     from clientscore.sources.tables import read_table
 
     weights = read_table(spark, data_dir("sf0.001"), "model_weights")
     assert all(r["ok"] for r in S.validate_model(weights).collect())
     assert isinstance(S.load_network(weights), DenseNetwork)
-    assert os.path.isdir(os.environ["TEST_DATA_DIR"])
 
 
 def test_scoring_plan_has_no_python(spark):

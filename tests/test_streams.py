@@ -4,8 +4,6 @@ import datetime as dt
 import json
 import os
 
-from pyspark.sql import functions as F
-
 from clientscore.operators import messages as M
 from clientscore.operators import writeback as WB
 from clientscore.sources.tables import SCHEMAS
@@ -75,4 +73,3 @@ def test_write_back_stream_equals_batch(spark, scratch_dir):
     assert got == exact
     by_id = {r[0]: r for r in got}
     assert abs(by_id[1][5] - 0.4) < 1e-6 and by_id[2][10] is None and by_id[3][5] is None
-    assert F is not None
