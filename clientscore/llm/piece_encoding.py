@@ -214,7 +214,7 @@ def encode_documents(documents: DataFrame, model_file: str) -> DataFrame:
             for texts in _groups([t or "" for t in batch["text"].to_pylist()]):
                 ids, decoded = [], []
                 for listed, plain in cache.encode(texts):
-                    ids.append([*map(int, listed.split()), end])
+                    ids.append(np.fromstring(f"{listed} {end}", np.int32, sep=" "))
                     decoded.append(plain)
                 part = batch["doc_id"].slice(row, len(texts))
                 row += len(texts)
