@@ -187,7 +187,8 @@ class ChunkCache:
             yield " ".join(map(self.ids.__getitem__, chunks)), "".join(map(self.plain.__getitem__, chunks))[1:]
 
 
-def _groups(texts: list[str], max_chars: int = 1 << 20) -> Iterator[list[str]]:
+def text_groups(texts: list[str], max_chars: int = 1 << 20) -> Iterator[list[str]]:
+    """Consecutive texts with about `max_chars` characters together; a longer text comes alone."""
     group, size = [], 0
     for t in texts:
         if group and size + len(t) > max_chars:
@@ -211,7 +212,7 @@ def encode_documents(documents: DataFrame, model_file: str) -> DataFrame:
         end = cache.pieces.end
         for batch in batches:
             row = 0
-            for texts in _groups([t or "" for t in batch["text"].to_pylist()]):
+            for texts in text_groups([t or "" for t in batch["text"].to_pylist()]):
                 ids, decoded = [], []
                 for listed, plain in cache.encode(texts):
                     ids.append(np.fromstring(f"{listed} {end}", np.int32, sep=" "))
@@ -238,7 +239,7 @@ def digest_encoding(documents: DataFrame, model_file: str) -> DataFrame:
         end = str(cache.pieces.end)
         for batch in batches:
             counts, ids, decoded = [], [], []
-            for texts in _groups([t or "" for t in batch["text"].to_pylist()]):
+            for texts in text_groups([t or "" for t in batch["text"].to_pylist()]):
                 for listed, plain in cache.encode(texts):
                     listed = f"{listed} {end}" if listed else end
                     counts.append(listed.count(" ") + 1)

@@ -105,16 +105,17 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def find_repeats(documents: DataFrame) -> DataFrame:
+def find_repeats(documents: DataFrame, firsts: DataFrame) -> DataFrame:
     """Windows whose words also start in a document with a smaller doc_id: doc_id and starts.
 
-    `documents` has one row for each different text and doc_id.
+    Only documents in `firsts` (column first) are compared: no other has words that they lack.
     """
     texts = documents.select("doc_id", "text")
     anchors = map_batches(texts, _anchors(False), "anchor bigint, whole bigint")
     shared = anchors.groupBy("anchor").agg(F.min("whole").alias("a"), F.max("whole").alias("b")).where("a < b")
     shared = keep(shared.select("anchor"), "shared_anchors")
     placed = map_batches(texts, _anchors(True), "anchor bigint, doc_id bigint, place int").join(shared, "anchor")
+    placed = placed.join(firsts.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
     listed = keep(placed.groupBy("doc_id").agg(F.collect_list("place").alias("anchors")), "anchor_places")
     windows = map_batches(texts.join(listed, "doc_id"), _windows, "window bigint, doc_id bigint, start int")
     windows = keep(windows, "candidate_windows")
@@ -135,8 +136,9 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     digests = keep(map_batches(texts, _digest_words, "doc_id bigint, n_words bigint, digest binary"), "word_digests")
     # Of texts with the same words only the first can keep any: the others needn't be searched.
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first"))
+    firsts = keep(firsts, "first_copies")
     known = digests.join(firsts, "digest")
-    starts = find_repeats(texts)
+    starts = find_repeats(texts, firsts)
     cut = map_batches(texts.join(starts, "doc_id"), _cut, "doc_id bigint, n_removed bigint, kept_text string")
     cut = cut.select("doc_id", "n_removed", F.sha2("kept_text", 256).alias("cut_sha256"))
     copy = (F.col("first") < F.col("doc_id")) & (F.col("n_words") >= WINDOW)
