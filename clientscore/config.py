@@ -45,5 +45,6 @@ ACTIVATIONS = ("relu", "sigmoid", "tanh", "linear")
 # Size bounds for the small inputs that are turned into plan literals.
 MAX_SCALER_ROWS = 1000
 MAX_MODEL_WEIGHTS = 200_000
-MAX_CATALOGUE_ROWS = 100_000
-MAX_KEYED_ROWS = 2_000_000
+
+# Rows of the keyed catalogue up to which it is broadcast; a larger one is joined by salted keys.
+MAX_BROADCAST_ROWS = 500_000

@@ -56,12 +56,23 @@ def is_json_object(text: Column, parsed: Column) -> Column:
 
     The typed parse also flags a field of the wrong type, so only then is the text parsed a
     second time with a schema that cannot fail on types. The last non-blank character must
-    close the object, which rejects most trailing garbage.
+    close the object, and no other value may stand before it.
     """
     syntax_ok = F.when(
         parsed["_corrupt"].isNull(), F.lit(True)
     ).otherwise(F.from_json(text, SYNTAX_SCHEMA, STRICT_JSON)["_corrupt"].isNull())
-    return parsed.isNotNull() & syntax_ok & text.rlike(r"\}[ \t\r\n]*$")
+    return parsed.isNotNull() & syntax_ok & text.rlike(r"\}[ \t\r\n]*$") & is_single_value(text)
+
+
+def is_single_value(text: Column) -> Column:
+    """Whether nothing but white space follows the first JSON value of `text`.
+
+    The parser stops after one value. Only a text with more than one closing brace can hide
+    another one, and is parsed again as the sole element of an array.
+    """
+    braces = F.length(text) - F.length(F.translate(text, "}", ""))
+    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
+    return F.when(braces > 1, F.coalesce(F.size(alone) == 1, F.lit(False))).otherwise(F.lit(True))
 
 
 def with_classification(df: DataFrame, value: str = "value") -> DataFrame:
@@ -81,7 +92,7 @@ def with_classification(df: DataFrame, value: str = "value") -> DataFrame:
     syntax_ok = F.when(p["_corrupt"].isNull(), F.lit(True)).otherwise(
         F.from_json(text, SYNTAX_SCHEMA, STRICT_JSON)["_corrupt"].isNull()
     )
-    is_object = F.col("_utf8") & p.isNotNull() & syntax_ok & text.rlike(r"\}[ \t\r\n]*$")
+    is_object = F.col("_utf8") & p.isNotNull() & syntax_ok & text.rlike(r"\}[ \t\r\n]*$") & is_single_value(text)
     reason = (
         F.when(F.col("_blank"), F.lit(REASON_EMPTY))
         .when(~is_object, F.lit(REASON_NOT_JSON))

@@ -312,11 +312,14 @@ def run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def capture_new_records(spark: SparkSession, base_dir: str, high_water: int | None = None) -> DataFrame:
-    """Publish messages for records above the high-water mark and store the new mark."""
+    """Publish messages for records above the high-water mark and store the new mark.
+
+    The mark stays as it was when no record is new.
+    """
     t = Tables(spark, base_dir)
     run = new_run_dir(spark, "capture")
     published = write_table(CAP.capture_new_records(t.needs, high_water), os.path.join(run, "topic"))
-    mark = published.agg(F.max("id").alias("high_water"))
+    mark = published.agg(F.coalesce(F.max("id"), F.lit(high_water).cast("bigint")).alias("high_water"))
     write_table(mark, os.path.join(run, "high_water"))
     return published
 
@@ -444,14 +447,13 @@ def replay_range_scoring(
 ) -> DataFrame:
     """Rescore the requests admitted in [seq_from, seq_to]; the range output replaces any earlier one.
 
-    Without bounds the middle half of the log's positions is replayed.
+    A missing bound is the start or the end of the log.
     """
     t = Tables(spark, base_dir)
     if seq_from is None or seq_to is None:
         lo, hi = t.notifications.agg(F.min("seq"), F.max("seq")).first()
-        span = (hi - lo) if lo is not None else 0
-        seq_from = lo + span // 4 if seq_from is None else seq_from
-        seq_to = lo + (3 * span) // 4 if seq_to is None else seq_to
+        seq_from = (lo or 0) if seq_from is None else seq_from
+        seq_to = (hi or 0) if seq_to is None else seq_to
     # A fixed folder per range, overwritten: replaying a range replaces its earlier outputs.
     run = os.path.join(checkpoint_root(spark), "clientscore", "replay", f"range={seq_from}-{seq_to}")
     return run_scoring_job(spark, t, "replay", cap, seq_range=(seq_from, seq_to), run_dir=run).scored

@@ -478,7 +478,7 @@ SELECT feature_index, problem IS NULL AS ok, problem FROM p
 """
 
 VALIDATE_MODEL_SQL = """
-WITH w AS (SELECT DISTINCT * FROM model_weights),
+WITH w AS (SELECT * FROM model_weights),
 l AS (SELECT layer, count(DISTINCT unit) AS units, min(unit) AS min_unit, max(unit) AS max_unit,
              CASE WHEN count(DISTINCT activation) = 1 THEN any_value(activation) END AS activation,
              bool_and(isfinite(weight)) AS finite
@@ -490,7 +490,7 @@ u AS (SELECT w.layer, w.unit, count(*) AS n, count(DISTINCT source) AS ns, min(s
 uo AS (SELECT u.layer, bool_and(n = c.fan_in + 1 AND ns = c.fan_in + 1 AND lo = -1 AND hi = c.fan_in - 1) AS units_ok
        FROM u JOIN c USING (layer) GROUP BY u.layer)
 SELECT c.layer, c.fan_in::INT AS fan_in, c.units::INT AS units, c.activation,
-       coalesce(c.layer = c.pos AND c.min_unit = 0 AND c.max_unit = c.units - 1 AND uo.units_ok
+       coalesce((SELECT bool_and(layer = pos) FROM c) AND c.min_unit = 0 AND c.max_unit = c.units - 1 AND uo.units_ok
                 AND c.activation IN ('relu', 'sigmoid', 'tanh', 'linear') AND c.finite
                 AND (c.layer <> c.n_layers OR c.units = 1), false) AS ok
 FROM c LEFT JOIN uo USING (layer)

@@ -41,7 +41,7 @@ def _grid_pass(needs: DataFrame, columns: tuple[str, ...], grids: dict[str, list
     aggs = []
     for c in columns:
         x = F.col(c).cast("double")
-        pos = F.when(x > 0, x)
+        pos = F.when((x > 0) & ~F.isnan(x), x)
         aggs += [F.count(pos).alias(f"{c}__n"), F.sum(F.log(pos)).alias(f"{c}__slog")]
         for k, lam in enumerate(grids[c]):
             y = _boxcox_expr(pos, lam)

@@ -20,11 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clientscore.config import MAX_CATALOGUE_ROWS, MAX_KEYED_ROWS
-
-
-class CatalogueError(ValueError):
-    """The catalogue is too large to broadcast."""
+from clientscore.config import MAX_BROADCAST_ROWS
 
 
 def usable_products(products: DataFrame) -> DataFrame:
@@ -34,14 +30,6 @@ def usable_products(products: DataFrame) -> DataFrame:
     )
 
 
-def checked_catalogue(products: DataFrame, limit: int = MAX_CATALOGUE_ROWS) -> DataFrame:
-    """The usable catalogue, after checking that it is small enough to broadcast."""
-    n = products.limit(limit + 1).count()
-    if n > limit:
-        raise CatalogueError(f"catalogue has more than {limit} products")
-    return usable_products(products)
-
-
 class KeyedCatalogue:
     """The catalogue keyed by (income value or other, accumulation value or other).
 
@@ -49,8 +37,8 @@ class KeyedCatalogue:
     value outside them is mapped to NULL ("other"), which matches no product on that side.
     """
 
-    def __init__(self, products: DataFrame, limit: int = MAX_CATALOGUE_ROWS):
-        cat = checked_catalogue(products, limit)
+    def __init__(self, products: DataFrame, broadcast_rows: int = MAX_BROADCAST_ROWS):
+        cat = usable_products(products)
         values = cat.agg(
             F.count(F.lit(1)).alias("n"),
             F.sort_array(F.collect_set("income")).alias("i"),
@@ -59,10 +47,8 @@ class KeyedCatalogue:
         self.incomes = [int(v) for v in values["i"]]
         self.accumulations = [int(v) for v in values["a"]]
         # A product sits under at most |accumulations| + 1 keys through its income and
-        # |incomes| + 1 through its accumulation: bound the broadcast table before building it.
-        bound = values["n"] * (len(self.incomes) + len(self.accumulations) + 2)
-        if bound > MAX_KEYED_ROWS:
-            raise CatalogueError(f"keyed catalogue could reach {bound} rows, more than {MAX_KEYED_ROWS}")
+        # |incomes| + 1 through its accumulation: only a table of bounded size is broadcast.
+        self.is_small = values["n"] * (len(self.incomes) + len(self.accumulations) + 2) <= broadcast_rows
         spark = products.sparkSession
         keys = spark.createDataFrame(
             [(i, a) for i in [*self.incomes, None] for a in [*self.accumulations, None]],
@@ -84,8 +70,9 @@ class KeyedCatalogue:
         )
 
     def risk_lists(self) -> DataFrame:
-        """One row per key with the risks of its matching products."""
-        return self.rows.groupBy("k_inc", "k_acc").agg(F.collect_list("risk").alias("_risks"))
+        """One row per key with the different risks of its matching products and how many have each."""
+        counts = self.rows.groupBy("k_inc", "k_acc", "risk").agg(F.count(F.lit(1)).alias("n"))
+        return counts.groupBy("k_inc", "k_acc").agg(F.collect_list(F.struct("risk", "n")).alias("_risks"))
 
 
 def _key_match(req: DataFrame, keyed: DataFrame):
@@ -108,9 +95,16 @@ def recommend_products(requests: DataFrame, products: "DataFrame | KeyedCatalogu
     # Each request fans out to many pairs, so spread the (narrow) requests over the configured
     # shuffle parallelism first; a small input must not leave the fan-out to one or two tasks.
     spark = requests.sparkSession
-    req = req.repartition(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), "id")
-    keyed = F.broadcast(kc.rows)
-    cond = _key_match(req, keyed) & (keyed["risk"] <= req["_score"])
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    if kc.is_small:
+        req = req.repartition(parts, "id")
+        keyed = F.broadcast(kc.rows)
+        cond = _key_match(req, keyed) & (keyed["risk"] <= req["_score"])
+    else:
+        # There are few category pairs, so each is dealt out over as many salts as there are partitions.
+        req = req.withColumn("_salt", F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int"))
+        keyed = kc.rows.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+        cond = _key_match(req, keyed) & (req["_salt"] == keyed["salt"]) & (keyed["risk"] <= req["_score"])
     return req.join(keyed, cond, "inner").select("id", "product_id")
 
 
@@ -122,7 +116,7 @@ def with_product_counts(requests: DataFrame, products: "DataFrame | KeyedCatalog
     req = kc.request_keys(requests)
     score = F.col("risk_propensity").cast("float")
     joined = req.join(lists, _key_match(req, lists), "left")
-    n = F.coalesce(F.size(F.filter("_risks", lambda r: r <= score)), F.lit(0)).cast("bigint")
+    n = F.coalesce(F.aggregate("_risks", F.lit(0).cast("bigint"), lambda a, r: a + F.when(r["risk"] <= score, r["n"]).otherwise(0)), F.lit(0))
     return joined.withColumn(out, n).drop("_k_inc", "_k_acc", "k_inc", "k_acc", "_risks")
 
 

@@ -127,8 +127,10 @@ def validate_model(model_weights: DataFrame, n_inputs: int = len(FEATURES)) -> D
         ).alias("units_ok")
     )
     activation = F.when((F.col("n_act") == 1) & (F.col("null_act") == 0), F.col("any_act"))
+    # One gap in the numbering makes every layer wrong.
+    numbered = F.min((F.col("layer") == F.col("expected_layer")).cast("int")).over(Window.partitionBy(F.lit(1))) == 1
     ok = (
-        (F.col("layer") == F.col("expected_layer"))
+        numbered
         & (F.col("min_unit") == 0)
         & (F.col("max_unit") == F.col("units") - 1)
         & F.coalesce(F.col("units_ok"), F.lit(False))
@@ -150,9 +152,7 @@ def load_network(model_weights: DataFrame, n_inputs: int = len(FEATURES)) -> Den
     rows = model_weights.select("layer", "unit", "source", "weight", "activation").limit(MAX_MODEL_WEIGHTS + 1).collect()
     if len(rows) > MAX_MODEL_WEIGHTS:
         raise ModelError(f"network has more than {MAX_MODEL_WEIGHTS} weights; score it with a UDF instead")
-    # Copies of a (layer, unit, source) row are identical; keep one.
-    unique = {(r["layer"], r["unit"], r["source"]): r for r in rows}
-    return DenseNetwork.from_rows(unique.values(), n_inputs)
+    return DenseNetwork.from_rows(rows, n_inputs)
 
 
 SCALED_COLS = [f"_x{i}" for i in range(len(FEATURES))]

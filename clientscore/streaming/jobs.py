@@ -191,7 +191,8 @@ def run_scoring_stream(
 
 def _read_batches(spark: SparkSession, paths: StreamPaths, name: str, schema: str) -> DataFrame:
     path = os.path.join(paths.output, name)
-    if not os.path.isdir(path) and "://" not in path:
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(location):
         return spark.createDataFrame([], schema)
     names = [part.strip().split(" ")[0] for part in schema.split(",")]
     return spark.read.schema(schema).parquet(path).select(*names)
