@@ -5,7 +5,7 @@ Subpackages:
   functions  column builders: payload parsing, features, the network as expressions
   operators  DataFrame -> DataFrame steps: messages, quota, records, scoring, matching, logs
   plans      the scoring job composed from the operators
-  streaming  the stateful quota and the streaming jobs
+  streaming  the streaming jobs and the state they keep
   jobs       entry points taking (spark, base_dir)
 """
 

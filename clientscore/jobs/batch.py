@@ -8,13 +8,11 @@ below `spark.checkpoint.dir` and return the result read back from what they wrot
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clientscore.config import DEFAULT_CAP
-from clientscore.functions import payload as P
 from clientscore.operators import capture as CAP
 from clientscore.operators import messages as M
 from clientscore.operators import quota as Q
@@ -25,6 +23,7 @@ from clientscore.operators import runs as RUN
 from clientscore.operators import scoring as S
 from clientscore.operators import writeback as WB
 from clientscore.operators import fitting as FIT
+from clientscore.plans import job as JOB
 from clientscore.plans import scoring as PLAN
 from clientscore.runtime import checkpoint_root, new_run_dir, spread_for_cpu, write_table
 from clientscore.sources.tables import Tables
@@ -88,12 +87,12 @@ def repeated_requests(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def requests_per_minute(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    return M.requests_per_minute(_requests(t), t.notifications)
+    return M.requests_per_minute(t.notifications)
 
 
 def distinct_clients_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    return M.distinct_clients_approx(_requests(t), t.notifications)
+    return M.distinct_clients_approx(t.notifications)
 
 
 def heavy_hitter_clients_approx(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -336,107 +335,32 @@ def announce_missed_records(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- the scoring job ------------------------------------------------------------------------
 
 
-@dataclass
-class ScoringOutputs:
-    """Tables written by one run of the scoring job (each read back from its folder)."""
-
-    run_dir: str
-    classified: DataFrame
-    quarantine: DataFrame
-    admitted: DataFrame
-    records: DataFrame
-    scored: DataFrame
-    pairs: DataFrame
-    metrics: DataFrame
-
-
-def run_scoring_job(
-    spark: SparkSession,
-    t: Tables,
-    job: str,
-    cap: int = DEFAULT_CAP,
-    quota_state: DataFrame | None = None,
-    seq_range: tuple[int, int] | None = None,
-    batch_id: int = 0,
-    run_dir: str | None = None,
-) -> ScoringOutputs:
-    """The whole scoring job with its outputs.
-
-    Every payload is parsed once: the narrow classification (the raw value kept only for
-    rejected messages) is written first, and both the quarantine and the quota read it. The
-    admitted requests and the looked-up records with their features and reject reason are
-    written once too, and scoring, record rejects and recommendation pairs read them. Each
-    written table also cuts the lineage, so a lost executor never sends the job back to the raw
-    dump. Writes, all proportional to the requests: classified messages, quarantine, admitted
-    requests, records, record rejects, scored rows, the score log and the updated records (the
-    update-only write-back), recommendation pairs and rows per second.
-    """
-    import time
+def _run_scoring_job(
+    spark: SparkSession, t: Tables, job: str, cap: int, quota_state: DataFrame | None = None,
+    seq_range: tuple[int, int] | None = None, run_dir: str | None = None,
+) -> JOB.ScoringOutputs:
+    """The scoring job over the whole dump; the updated records are written beside its outputs.
 
-    model = _model(t)
-    catalogue = REC.KeyedCatalogue(t.products)
+    Its batch id follows those in the score log, so that its scores count as the latest.
+    """
     run = run_dir or new_run_dir(spark, job)
-    started = time.time()
-    rows = spread_for_cpu(t.notifications.select("seq", "value"))
-    classified = write_table(
-        P.with_classification(rows).select(
-            "seq", F.col("_id").alias("id"), F.col("_client_id").alias("client_id"), F.col("_reason").alias("reason"),
-            F.when(F.col("_reason").isNotNull(), F.col("value")).alias("value"),
-        ),
-        os.path.join(run, "classified"),
-    )
-    quarantine = write_table(
-        classified.where(F.col("reason").isNotNull()).select("seq", "reason", "value").dropDuplicates(["seq"]),
-        os.path.join(run, "quarantine"),
-    )
-    requests = classified.where(F.col("reason").isNull()).select("seq", "id", "client_id")
-    admitted = Q.quota_admit(requests, cap, quota_state)
-    if seq_range is not None:
-        admitted = admitted.where(F.col("seq").between(*seq_range))
-    admitted = write_table(admitted, os.path.join(run, "admitted"))
-    records = write_table(
-        R.features_with_reason(R.lookup_needs(admitted, t.needs), model.income_lambda, model.wealth_lambda, extra=("client_id",)),
-        os.path.join(run, "records"),
-    )
-    write_table(records.where(F.col("reason").isNotNull()).select("id", "reason"), os.path.join(run, "record_rejects"))
-    valid = spread_for_cpu(records).where(F.col("reason").isNull())
-    scored = S.score_risk(valid, model.means, model.scales, model.network, keep=("client_id",))
-    # The scored rows keep the record's categories, so the pairs need no second join.
-    with_categories = write_table(
-        REC.with_product_counts(scored, catalogue).select(
-            *PLAN.RESULT_COLUMNS, "income_investment", "accumulation_investment"
-        ),
-        os.path.join(run, "scored"),
-    )
-    result = with_categories.select(*PLAN.RESULT_COLUMNS)
-    log = result.select(
-        "id", "risk_propensity", "financial_status", F.lit(batch_id).cast("bigint").alias("batch_id"),
-        F.current_timestamp().alias("scored_at"),
-    )
-    write_table(log, os.path.join(run, "score_log"))
-    updated = WB.write_back(t.needs.join(result.select("id"), "id", "left_semi"), result)
-    write_table(updated, os.path.join(run, "needs_updates"))
-    pairs = write_table(REC.recommend_products(with_categories, catalogue), os.path.join(run, "pairs"))
-    n_rows = result.count()
-    elapsed = max(time.time() - started, 1e-9)
-    metrics = write_table(
-        spark.createDataFrame(
-            [(batch_id, n_rows, float(elapsed), n_rows / elapsed)],
-            "batch_id BIGINT, rows BIGINT, seconds DOUBLE, rows_per_s DOUBLE",
-        ),
-        os.path.join(run, "metrics"),
+    place = lambda name: os.path.join(run, name)
+    last = t.score_log.agg(F.max("batch_id")).first()[0]
+    return JOB.run_scoring_job(
+        t.notifications, t.needs, t.products, _model(t), place,
+        write_back=lambda scored: write_table(WB.write_back(t.needs, scored.dropDuplicates(["id"])), place("needs")),
+        cap=cap, quota_state=quota_state, seq_range=seq_range, batch_id=0 if last is None else last + 1, run_id=os.path.basename(run),
     )
-    return ScoringOutputs(run, classified, quarantine, admitted, records, result, pairs, metrics)
 
 
 def score_requests_batch(spark: SparkSession, base_dir: str, cap: int = DEFAULT_CAP) -> DataFrame:
-    return run_scoring_job(spark, Tables(spark, base_dir), "score_requests", cap).scored
+    return _run_scoring_job(spark, Tables(spark, base_dir), "score_requests", cap).scored
 
 
 def score_requests_resume(spark: SparkSession, base_dir: str, cap: int = DEFAULT_CAP) -> DataFrame:
     """Continue from the saved per-client counts; also writes the new counts."""
     t = Tables(spark, base_dir)
-    result = run_scoring_job(spark, t, "score_requests_resume", cap, quota_state=t.quota_state).scored
+    result = _run_scoring_job(spark, t, "score_requests_resume", cap, quota_state=t.quota_state).scored
     state = Q.quota_state_update(_requests(t), t.quota_state, cap)
     write_table(state, os.path.join(new_run_dir(spark, "quota_state"), "quota_state"))
     return result
@@ -456,7 +380,7 @@ def replay_range_scoring(
         seq_to = (hi or 0) if seq_to is None else seq_to
     # A fixed folder per range, overwritten: replaying a range replaces its earlier outputs.
     run = os.path.join(checkpoint_root(spark), "clientscore", "replay", f"range={seq_from}-{seq_to}")
-    return run_scoring_job(spark, t, "replay", cap, seq_range=(seq_from, seq_to), run_dir=run).scored
+    return _run_scoring_job(spark, t, "replay", cap, seq_range=(seq_from, seq_to), run_dir=run).scored
 
 
 def rescore_all_records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -509,5 +433,5 @@ def scoring_funnel(spark: SparkSession, base_dir: str, cap: int = DEFAULT_CAP) -
 
     The job runs with all its outputs, and every figure is counted from what it wrote.
     """
-    out = run_scoring_job(spark, Tables(spark, base_dir), "scoring_funnel", cap)
+    out = _run_scoring_job(spark, Tables(spark, base_dir), "scoring_funnel", cap)
     return PLAN.funnel_from_outputs(out.classified, out.admitted, out.records, out.scored, out.pairs)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clientscore.config import DEFAULT_CAP
 from clientscore.runtime import new_run_dir
-from clientscore.sources.tables import table_path
+from clientscore.sources.tables import Tables, table_path
 from clientscore.streaming import jobs as SJ
 
 
@@ -34,33 +34,28 @@ def _topic(spark: SparkSession, base_dir: str) -> DataFrame:
     return SJ.file_stream(spark, stream_path(base_dir, "notifications"), "notifications")
 
 
-def _parse_partitions(spark: SparkSession) -> int:
-    """The dump is one file here, read as one split: parse it on every core."""
-    return spark.sparkContext.defaultParallelism
+def _tables(spark: SparkSession, base_dir: str):
+    """Opens the folder's tables anew, with whatever was added to them."""
+    return lambda: Tables(spark, base_dir)
 
 
 def quota_admit_stream(spark: SparkSession, base_dir: str, cap: int = DEFAULT_CAP) -> DataFrame:
-    return SJ.run_quota_stream(
-        spark, _topic(spark, base_dir), _paths(spark, "quota_stream"), cap, parse_partitions=_parse_partitions(spark)
-    )
+    return SJ.run_quota_stream(spark, _topic(spark, base_dir), _paths(spark, "quota_stream"), cap)
 
 
 def score_requests_stream(spark: SparkSession, base_dir: str, cap: int = DEFAULT_CAP) -> DataFrame:
-    return SJ.run_scoring_stream(
-        spark, base_dir, _topic(spark, base_dir), _paths(spark, "scoring_stream"), cap,
-        parse_partitions=_parse_partitions(spark),
-    )
+    return SJ.run_scoring_stream(spark, _tables(spark, base_dir), _topic(spark, base_dir), _paths(spark, "scoring_stream"), cap)
 
 
 def recommend_products_stream(spark: SparkSession, base_dir: str, cap: int = DEFAULT_CAP) -> DataFrame:
     paths = _paths(spark, "recommend_stream")
-    SJ.run_scoring_stream(spark, base_dir, _topic(spark, base_dir), paths, cap, parse_partitions=_parse_partitions(spark))
+    SJ.run_scoring_stream(spark, _tables(spark, base_dir), _topic(spark, base_dir), paths, cap)
     return SJ.read_pairs(spark, paths)
 
 
 def micro_batch_outputs(spark: SparkSession, base_dir: str, cap: int = DEFAULT_CAP) -> DataFrame:
     paths = _paths(spark, "scoring_stream")
-    SJ.run_scoring_stream(spark, base_dir, _topic(spark, base_dir), paths, cap, parse_partitions=_parse_partitions(spark))
+    SJ.run_scoring_stream(spark, _tables(spark, base_dir), _topic(spark, base_dir), paths, cap)
     return SJ.read_metrics(spark, paths)
 
 
@@ -75,4 +70,4 @@ def capture_new_records_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def write_back_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     log = SJ.file_stream(spark, stream_path(base_dir, "score_log"), "score_log")
-    return SJ.run_write_back_stream(spark, base_dir, log, _paths(spark, "write_back_stream"))
+    return SJ.run_write_back_stream(spark, _tables(spark, base_dir), log, _paths(spark, "write_back_stream"))

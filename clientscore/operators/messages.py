@@ -63,23 +63,16 @@ def classified_messages(notifications: DataFrame) -> DataFrame:
     )
 
 
-def accepted_requests(notifications: DataFrame) -> DataFrame:
-    """Scoring requests: one row per accepted seq with id and client_id."""
-    return classified_messages(notifications).where(F.col("reason").isNull()).select("seq", "id", "client_id")
-
-
-def stream_requests(notifications: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Classified messages of a stream (seq, id, client_id, reason), copies not removed.
+def accepted_requests(notifications: DataFrame, *carried: str) -> DataFrame:
+    """Scoring requests: one row per accepted seq with id, client_id and the columns `carried`.
 
-    The stateful quota drops copies and rejected rows itself. `partitions` deals the raw rows
-    out over that many tasks before parsing, for sources delivered as few large splits.
+    Copies are removed on rows of numbers alone, which Spark does by hashing instead of sorting.
     """
-    rows = notifications.select("seq", "value")
-    if partitions:
-        rows = rows.repartition(int(partitions))
-    return P.with_classification(rows).select(
-        "seq", F.col("_id").alias("id"), F.col("_client_id").alias("client_id"), F.col("_reason").alias("reason")
+    rows = spread_for_cpu(notifications.select("seq", "value", *carried))
+    parsed = P.with_classification(rows).select(
+        "seq", F.col("_id").alias("id"), F.col("_client_id").alias("client_id"), F.col("_reason").isNull().alias("accepted"), *carried
     )
+    return parsed.dropDuplicates(["seq"]).where("accepted").drop("accepted")
 
 
 def parse_notifications(notifications: DataFrame) -> DataFrame:
@@ -109,19 +102,9 @@ def payload_field_counts(notifications: DataFrame) -> DataFrame:
     return fields.groupBy("field").agg(F.count(F.lit(1)).alias("n_messages"))
 
 
-def requests_per_minute(requests: DataFrame, notifications: DataFrame) -> DataFrame:
-    """Accepted messages and distinct non-NULL clients per UTC minute of published_at.
-
-    `requests` are the parsed requests (one per seq); `published_at` is taken from the dump.
-    """
-    timed = requests_with_time(requests, notifications)
-    return per_minute_counts(timed)
-
-
-def requests_with_time(requests: DataFrame, notifications: DataFrame) -> DataFrame:
-    """Parsed requests with their published_at (seq copies are identical, so any copy serves)."""
-    times = notifications.select("seq", "published_at").dropDuplicates(["seq"])
-    return requests.join(times, "seq")
+def requests_per_minute(notifications: DataFrame) -> DataFrame:
+    """Accepted messages and distinct non-NULL clients per UTC minute of published_at."""
+    return per_minute_counts(accepted_requests(notifications, "published_at"))
 
 
 def minute_of(ts):
@@ -144,9 +127,9 @@ def per_minute_counts(timed: DataFrame) -> DataFrame:
     )
 
 
-def distinct_clients_approx(requests: DataFrame, notifications: DataFrame, rsd: float = 0.01) -> DataFrame:
+def distinct_clients_approx(notifications: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog estimate of distinct non-NULL clients per UTC day of published_at."""
-    timed = requests_with_time(requests, notifications)
+    timed = accepted_requests(notifications, "published_at")
     return timed.groupBy(day_of(F.col("published_at")).alias("day")).agg(
         F.approx_count_distinct("client_id", rsd).alias("n_clients")
     )

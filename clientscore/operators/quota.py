@@ -1,4 +1,4 @@
-"""The lifetime request quota per client, for tables (the stream twin is in `streaming.quota`).
+"""The lifetime request quota per client, for tables and for micro-batches of a stream.
 
 A client admits its first `cap` requests in log (`seq`) order, for life; all requests without a
 client form one client. Repeated ids use quota each time.

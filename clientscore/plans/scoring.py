@@ -69,33 +69,6 @@ def admitted_requests(
     return Q.quota_admit(M.accepted_requests(notifications), cap, quota_state)
 
 
-def score_admitted(admitted: DataFrame, needs: DataFrame, products: DataFrame, model: RiskModel) -> DataFrame:
-    """One row per distinct admitted id that exists in needs and is valid."""
-    records = R.lookup_needs(admitted, needs)
-    return score_and_count(records, model, products)
-
-
-def score_requests(
-    notifications: DataFrame,
-    needs: DataFrame,
-    products: DataFrame,
-    model: RiskModel,
-    cap: int = DEFAULT_CAP,
-    quota_state: DataFrame | None = None,
-    seq_range: tuple[int, int] | None = None,
-) -> DataFrame:
-    """The whole job over a topic dump.
-
-    `quota_state` continues saved per-client counts. `seq_range` (inclusive) keeps only requests
-    admitted by messages in that stretch; admission is still decided over the whole log.
-    """
-    admitted = admitted_requests(notifications, cap, quota_state)
-    if seq_range is not None:
-        lo, hi = seq_range
-        admitted = admitted.where(F.col("seq").between(lo, hi))
-    return score_admitted(admitted, needs, products, model)
-
-
 def scored_with_categories(
     notifications: DataFrame, needs: DataFrame, model: RiskModel, cap: int = DEFAULT_CAP
 ) -> DataFrame:
@@ -108,12 +81,9 @@ def scored_with_categories(
 def admitted_without_score(notifications: DataFrame, needs: DataFrame, cap: int = DEFAULT_CAP) -> DataFrame:
     """Each distinct admitted id that yields no score, with why: unknown id or the record's reject reason."""
     admitted_ids = admitted_requests(notifications, cap).select("id").distinct()
-    reasons = R.features_with_reason(needs).select("id", "reason")
-    found = admitted_ids.join(reasons, "id", "left")
-    joined_known = found.join(needs.select("id", F.lit(True).alias("_known")), "id", "left")
-    return joined_known.where(F.col("_known").isNull() | F.col("reason").isNotNull()).select(
-        "id", F.when(F.col("_known").isNull(), F.lit("unknown_id")).otherwise(F.col("reason")).alias("reason")
-    )
+    reasons = R.features_with_reason(needs).select("id", "reason", F.lit(True).alias("known"))
+    found = admitted_ids.join(reasons, "id", "left").where("known IS NULL OR reason IS NOT NULL")
+    return found.select("id", F.when(F.col("known").isNull(), "unknown_id").otherwise(F.col("reason")).alias("reason"))
 
 
 def client_mismatch_requests(requests: DataFrame, needs: DataFrame) -> DataFrame:
@@ -138,43 +108,6 @@ def reject_counts_by_reason(notifications: DataFrame, needs: DataFrame) -> DataF
     return msgs.unionByName(recs).groupBy("source", "reason").agg(F.count(F.lit(1)).alias("n"))
 
 
-def scoring_funnel(
-    notifications: DataFrame, needs: DataFrame, products: DataFrame, model: RiskModel, cap: int = DEFAULT_CAP
-) -> DataFrame:
-    """How many messages survive each stage, from raw rows to product pairs.
-
-    Every figure is an aggregate, never a materialised intermediate: admitted is the sum of
-    min(received, cap) over clients, and pairs is the sum of per-request product counts (equal
-    to the number of recommendation pairs), so no pair row is ever built.
-    """
-    spark = notifications.sparkSession
-    classified = M.classified_messages(notifications)
-    msg = classified.agg(
-        F.count(F.lit(1)).alias("messages"), F.count_if(F.col("reason").isNull()).alias("accepted")
-    ).first()
-    requests = classified.where(F.col("reason").isNull()).select("seq", "id", "client_id")
-    admitted = Q.client_request_counts(requests, cap).agg(F.sum("admitted")).first()[0] or 0
-    admitted_df = Q.quota_admit(requests, cap)
-    found = R.lookup_needs(admitted_df, needs).count()
-    scored = score_admitted(admitted_df, needs, products, model).agg(
-        F.count(F.lit(1)).alias("n"), F.sum("n_products").alias("pairs")
-    ).first()
-    n_messages, n_accepted = msg["messages"], msg["accepted"]
-    n_scored, n_pairs = scored["n"], scored["pairs"] or 0
-    rows = [
-        ("messages", n_messages),
-        ("accepted", n_accepted),
-        ("rejected", n_messages - n_accepted),
-        ("admitted", int(admitted)),
-        ("refused", n_accepted - int(admitted)),
-        ("found", found),
-        ("scored", n_scored),
-        ("invalid", found - n_scored),
-        ("pairs", int(n_pairs)),
-    ]
-    return spark.createDataFrame(rows, "stage STRING, n BIGINT")
-
-
 def funnel_from_outputs(
     classified: DataFrame, admitted: DataFrame, records: DataFrame, scored: DataFrame, pairs: DataFrame
 ) -> DataFrame:

@@ -13,6 +13,9 @@ from clientscore.functions import payload as P
 from clientscore.operators.records import READ_COLUMNS
 from clientscore.sources.tables import NEEDS_COLUMNS
 
+#: More partitions than a topic can sensibly have.
+MAX_PARTITIONS = 1 << 20
+
 
 def read_needs_jdbc(
     spark: SparkSession,
@@ -84,9 +87,9 @@ def write_back_jdbc(
 def kafka_topic_stream(spark: SparkSession, servers: str, topic: str) -> DataFrame:
     """The topic as a stream with the dump's columns.
 
-    Kafka has no global log position; `seq` is the offset, which orders messages within a topic
-    partition. Publishing keyed by client (see `publish_kafka`) keeps each client's requests in
-    one partition, so admission order per client holds.
+    Kafka has no global log position. `seq` is made of the offset and then the partition: it names one
+    message of the topic, and follows the order within each partition. Publishing keyed by client (see
+    `publish_kafka`) keeps each client's requests in one partition, so admission order per client holds.
     """
     raw = (
         spark.readStream.format("kafka")
@@ -96,7 +99,7 @@ def kafka_topic_stream(spark: SparkSession, servers: str, topic: str) -> DataFra
         .load()
     )
     return raw.select(
-        F.col("offset").alias("seq"),
+        (F.col("offset") * MAX_PARTITIONS + F.col("partition")).alias("seq"),
         F.col("key").alias("msg_key"),
         "value",
         "topic",

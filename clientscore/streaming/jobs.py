@@ -1,18 +1,18 @@
 """Structured Streaming jobs: the scoring stream and its companions.
 
-Every job keeps its position (and state) in a checkpoint and writes each micro-batch's output to
-a folder named after the batch id, replacing it when the batch is replayed, so a restart or a
+Every job keeps its position and state in a checkpoint folder and writes each micro-batch's output
+to a folder named after the batch id, replacing it when the batch is replayed, so a restart or a
 retried batch never adds duplicates. Reading a job's output folder gives its final result.
 
-Sources are file streams with the topic dump's schema (one file per delivered chunk, in seq
-order); `sources.connectors.kafka_topic_stream` gives a Kafka source with the same columns where
-the connector exists.
+Sources are streams with the columns of the topic dump: `file_stream` reads one file per delivered
+chunk, `sources.connectors.kafka_topic_stream` a Kafka topic.
 """
 
 from __future__ import annotations
 
 import os
-import time
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,14 +20,15 @@ from pyspark.sql import functions as F
 
 from clientscore.config import DEFAULT_CAP
 from clientscore.functions import payload as P
+from clientscore.operators import capture as CAP
 from clientscore.operators import messages as M
-from clientscore.operators import recommend as REC
-from clientscore.operators import records as R
 from clientscore.operators import writeback as WB
+from clientscore.plans import job as JOB
 from clientscore.plans import scoring as PLAN
-from clientscore.sources.tables import SCHEMAS, read_table
-from clientscore.streaming.minutes import minute_counts_stream
-from clientscore.streaming.quota import quota_admit_stream
+from clientscore.runtime import path_exists, spread_for_cpu, write_table
+from clientscore.sources.tables import SCHEMAS, Tables
+from clientscore.streaming import state as STATE
+from clientscore.streaming.state import batch_dir
 
 
 def file_stream(spark: SparkSession, path: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -38,18 +39,6 @@ def file_stream(spark: SparkSession, path: str, table: str, max_files_per_trigge
     return reader.parquet(path)
 
 
-def batch_dir(root: str, name: str, batch_id: int) -> str:
-    return os.path.join(root, name, f"batch_id={batch_id}")
-
-
-def _run(query, available_now: bool) -> None:
-    if available_now:
-        query.awaitTermination()
-    else:
-        query.processAllAvailable()
-        query.stop()
-
-
 @dataclass
 class StreamPaths:
     """Where a streaming job keeps its checkpoint and writes its outputs."""
@@ -61,141 +50,95 @@ class StreamPaths:
     def under(cls, root: str) -> "StreamPaths":
         return cls(os.path.join(root, "checkpoint"), os.path.join(root, "output"))
 
+    @property
+    def state(self) -> str:
+        """The job's own state, beside what Spark keeps in the checkpoint."""
+        return os.path.join(self.checkpoint, "state")
 
-# --- quota and quarantine -------------------------------------------------------------------
 
+def _run(
+    stream: DataFrame, sink: Callable[[DataFrame, int], None], paths: StreamPaths, name: str, available_now: bool, mode: str = "append"
+) -> None:
+    """Give every micro-batch to `sink` until the source is drained."""
+    writer = stream.writeStream.foreachBatch(sink).outputMode(mode).option("checkpointLocation", os.path.join(paths.checkpoint, name))
+    if available_now:
+        writer.trigger(availableNow=True).start().awaitTermination()
+    else:
+        query = writer.start()
+        query.processAllAvailable()
+        query.stop()
 
-def start_quarantine(raw: DataFrame, paths: StreamPaths, available_now: bool = True, parse_partitions: int | None = None):
-    """Rejected messages with their reason, appended exactly once to a Parquet table."""
-    rows = raw.select("seq", "value")
-    if parse_partitions:
-        rows = rows.repartition(int(parse_partitions))
-    rejected = P.with_classification(rows).where(F.col("_reason").isNotNull()).select(
-        "seq", F.col("_reason").alias("reason"), "value"
-    )
-    writer = (
-        rejected.writeStream.format("parquet")
-        .option("checkpointLocation", os.path.join(paths.checkpoint, "quarantine"))
-        .option("path", os.path.join(paths.output, "quarantine"))
-        .outputMode("append")
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+
+def _read_batches(spark: SparkSession, paths: StreamPaths, name: str, schema: str) -> DataFrame:
+    path = os.path.join(paths.output, name)
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    names = [part.strip().split(" ")[0] for part in schema.split(",")]
+    return spark.read.schema(schema).parquet(path).select(*names)
+
+
+# --- quota and quarantine -------------------------------------------------------------------
 
 
 def run_quota_stream(
-    spark: SparkSession,
-    source: DataFrame,
-    paths: StreamPaths,
-    cap: int = DEFAULT_CAP,
-    available_now: bool = True,
-    parse_partitions: int | None = None,
+    spark: SparkSession, source: DataFrame, paths: StreamPaths, cap: int = DEFAULT_CAP, available_now: bool = True
 ) -> DataFrame:
-    """Admit requests from a notification stream with checkpointed per-client counts."""
-    admitted = quota_admit_stream(M.stream_requests(source, parse_partitions), cap)
-    q = (
-        admitted.writeStream.format("parquet")
-        .option("checkpointLocation", os.path.join(paths.checkpoint, "quota"))
-        .option("path", os.path.join(paths.output, "admitted"))
-        .outputMode("append")
-    )
-    q = (q.trigger(availableNow=True) if available_now else q).start()
-    qq = start_quarantine(source, paths, available_now, parse_partitions)
-    _run(q, available_now)
-    _run(qq, available_now)
+    """Admit requests from a notification stream, counting each client's requests for life."""
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        before = STATE.admitted_before(batch.sparkSession, paths.state, batch_id)
+        messages = STATE.new_messages(batch, paths.state, batch_id)
+        classified, admitted = JOB.admit_messages(messages, lambda name: batch_dir(paths.output, name, batch_id), cap, before)
+        STATE.save_admitted(admitted, paths.state, batch_id)
+        STATE.save_positions(classified, paths.state, batch_id)
+
+    _run(source, sink, paths, "quota", available_now)
     return read_admitted(spark, paths)
 
 
 def read_admitted(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """Everything the quota stream admitted so far, each seq once."""
-    return spark.read.schema("seq BIGINT, id BIGINT, client_id BIGINT").parquet(
-        os.path.join(paths.output, "admitted")
-    ).dropDuplicates(["seq"])
+    """Everything the quota stream admitted so far."""
+    return _read_batches(spark, paths, "admitted", "seq BIGINT, id BIGINT, client_id BIGINT")
 
 
 # --- the scoring stream ---------------------------------------------------------------------
 
 
-class ScoringSink:
-    """`foreachBatch` sink of the scoring stream.
-
-    Per micro-batch: look up the admitted records (reading the current `needs`), score them,
-    count products, then write scored rows, the score log (the update-only write-back),
-    recommendation pairs and rows per second, each into the batch's own folder.
-    """
-
-    def __init__(self, base_dir: str, output: str, model: PLAN.RiskModel):
-        self.base_dir = base_dir
-        self.output = output
-        self.model = model
-
-    def __call__(self, admitted: DataFrame, batch_id: int) -> None:
-        spark = admitted.sparkSession
-        started = time.time()
-        batch = admitted.persist()
-        try:
-            needs = read_table(spark, self.base_dir, "needs")
-            products = REC.KeyedCatalogue(read_table(spark, self.base_dir, "products"))
-            # Scoring is CPU-heavy: give it the configured shuffle parallelism even when the
-            # micro-batch is small enough for adaptive execution to merge its partitions.
-            parallelism = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-            records = R.lookup_needs(batch, needs).repartition(parallelism, "id")
-            scored = PLAN.score_records(records, self.model, keep=("client_id",))
-            counted = REC.with_product_counts(scored, products)
-            out = batch_dir(self.output, "scored", batch_id)
-            # Scored rows keep the record's categories, so the pairs need no second join.
-            counted.select(*PLAN.RESULT_COLUMNS, "income_investment", "accumulation_investment").write.mode(
-                "overwrite"
-            ).parquet(out)
-            result = spark.read.parquet(out)
-            result.select(
-                "id", "risk_propensity", "financial_status",
-                F.lit(batch_id).cast("bigint").alias("batch_id"), F.current_timestamp().alias("scored_at"),
-            ).write.mode("overwrite").parquet(batch_dir(self.output, "score_log", batch_id))
-            pairs_dir = batch_dir(self.output, "pairs", batch_id)
-            REC.recommend_products(result, products).write.mode("overwrite").parquet(pairs_dir)
-            stats = result.agg(F.count(F.lit(1)).alias("n"), F.sum("n_products").alias("pairs")).first()
-            admitted_rows = batch.count()
-            seconds = max(time.time() - started, 1e-9)
-            spark.createDataFrame(
-                [(batch_id, admitted_rows, stats["n"], stats["n"], int(stats["pairs"] or 0), seconds, stats["n"] / seconds)],
-                "batch_id BIGINT, admitted BIGINT, scored BIGINT, written_back BIGINT, pairs BIGINT, seconds DOUBLE, rows_per_s DOUBLE",
-            ).write.mode("overwrite").parquet(batch_dir(self.output, "metrics", batch_id))
-        finally:
-            batch.unpersist()
-
-
 def run_scoring_stream(
     spark: SparkSession,
-    base_dir: str,
+    tables: Callable[[], Tables],
     source: DataFrame,
     paths: StreamPaths,
     cap: int = DEFAULT_CAP,
     available_now: bool = True,
-    parse_partitions: int | None = None,
+    write_back: Callable[[DataFrame, int], None] | None = None,
 ) -> DataFrame:
-    """Run the scoring stream until its source is drained; returns all scored rows so far."""
-    model = PLAN.RiskModel.load(read_table(spark, base_dir, "scaler_stats"), read_table(spark, base_dir, "model_weights"))
-    admitted = quota_admit_stream(M.stream_requests(source, parse_partitions), cap)
-    writer = (
-        admitted.writeStream.foreachBatch(ScoringSink(base_dir, paths.output, model))
-        .option("checkpointLocation", os.path.join(paths.checkpoint, "scoring"))
-        .outputMode("append")
-    )
-    q = (writer.trigger(availableNow=True) if available_now else writer).start()
-    qq = start_quarantine(source, paths, available_now, parse_partitions)
-    _run(q, available_now)
-    _run(qq, available_now)
-    return read_scored(spark, paths)
+    """Run the scoring job on every micro-batch until the source is drained; returns all scored rows so far.
 
+    `tables` opens the other tables, anew for each micro-batch; anything with the attributes needs,
+    products, scaler_stats and model_weights will do. `write_back` updates the records from scored
+    rows and the batch id, and must bear being called twice with the same batch. Without it the scores
+    go to a copy of `needs`, which `read_records` returns.
+    """
+    first = tables()
+    model = PLAN.RiskModel.load(first.scaler_stats, first.model_weights)
+    update = write_back or STATE.StoredRecords(lambda: tables().needs, paths.output).update
+    run_id = uuid.uuid4().hex
 
-def _read_batches(spark: SparkSession, paths: StreamPaths, name: str, schema: str) -> DataFrame:
-    path = os.path.join(paths.output, name)
-    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    if not location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(location):
-        return spark.createDataFrame([], schema)
-    names = [part.strip().split(" ")[0] for part in schema.split(",")]
-    return spark.read.schema(schema).parquet(path).select(*names)
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        now = tables()
+        out = JOB.run_scoring_job(
+            STATE.new_messages(batch, paths.state, batch_id), now.needs, now.products, model,
+            place=lambda name: batch_dir(paths.output, name, batch_id),
+            write_back=lambda scored: update(scored, batch_id),
+            cap=cap, quota_state=STATE.admitted_before(batch.sparkSession, paths.state, batch_id),
+            batch_id=batch_id, run_id=run_id,
+        )
+        STATE.save_admitted(out.admitted, paths.state, batch_id)
+        STATE.save_positions(out.classified, paths.state, batch_id)
+
+    _run(source, sink, paths, "scoring", available_now)
+    return read_scored(spark, paths)
 
 
 def read_scored(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -208,6 +151,11 @@ def read_pairs(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return _read_batches(spark, paths, "pairs", "id BIGINT, product_id BIGINT").dropDuplicates(["id", "product_id"])
 
 
+def read_records(spark: SparkSession, tables: Callable[[], Tables], paths: StreamPaths) -> DataFrame:
+    """The records with the scores that the stream wrote to them."""
+    return STATE.StoredRecords(lambda: tables().needs, paths.output).read(spark)
+
+
 def read_metrics(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     schema = (
         "batch_id BIGINT, admitted BIGINT, scored BIGINT, written_back BIGINT, pairs BIGINT, "
@@ -216,42 +164,42 @@ def read_metrics(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return _read_batches(spark, paths, "metrics", schema)
 
 
+def read_progress(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """The stream's finished micro-batches in the form of `batch_runs`, for the reports on it."""
+    rows = _read_batches(spark, paths, "metrics", JOB.METRICS)
+    return rows.select(
+        F.col("batch_id").alias("progress_id"), "run_id", "batch_id", "started_at", "ended_at", "input_rows", F.col("scored").alias("output_rows")
+    )
+
+
 # --- per-minute load ------------------------------------------------------------------------
 
 
 def run_requests_per_minute_stream(
     spark: SparkSession, source: DataFrame, paths: StreamPaths, available_now: bool = True
 ) -> DataFrame:
-    """Accepted messages and distinct clients per minute, updated as late messages arrive.
+    """Accepted messages and distinct clients per minute, however late a message arrives.
 
-    A stateful operator per minute (see `streaming.minutes`) keeps the count, the greatest seq
-    and the client set, so state grows with clients per minute rather than messages. Each
-    micro-batch writes the minutes it changed; the final value of a minute is its row from the
-    latest batch.
+    Each micro-batch writes how many messages it adds for each minute and client, and a minute's
+    figures are the sum over all of them. So no task holds a minute's messages or clients.
     """
-    classified = P.with_classification(source.select("seq", "value", "published_at")).select(
-        M.minute_of(F.col("published_at")).alias("minute"),
-        "seq",
-        F.col("_client_id").alias("client_id"),
-        F.col("_reason").alias("reason"),
-    )
-    per_minute = minute_counts_stream(classified)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
-            batch_dir(paths.output, "per_minute", batch_id)
+        rows = spread_for_cpu(STATE.new_messages(batch, paths.state, batch_id))
+        messages = P.with_classification(rows.select("partition_id", "log_offset", "published_at", "value")).select(
+            "partition_id", "log_offset", M.minute_of(F.col("published_at")).alias("minute"),
+            F.col("_client_id").alias("client_id"), F.col("_reason").isNull().cast("int").alias("accepted"),
+        )
+        added = messages.dropDuplicates(["partition_id", "log_offset"]).groupBy("minute", "client_id", "partition_id").agg(
+            F.sum("accepted").alias("n_messages"), F.max("log_offset").alias("log_offset")
         )
+        added = write_table(added, batch_dir(paths.output, "minute_clients", batch_id))
+        STATE.save_positions(added, paths.state, batch_id)
 
-    writer = per_minute.writeStream.foreachBatch(sink).option(
-        "checkpointLocation", os.path.join(paths.checkpoint, "per_minute")
-    ).outputMode("update")
-    q = (writer.trigger(availableNow=True) if available_now else writer).start()
-    _run(q, available_now)
-    rows = _read_batches(
-        spark, paths, "per_minute", "minute TIMESTAMP, n_messages BIGINT, n_clients BIGINT, batch_id BIGINT"
-    )
-    latest = rows.groupBy("minute").agg(F.max_by(F.struct("n_messages", "n_clients"), "batch_id").alias("v"))
-    return latest.select("minute", "v.n_messages", "v.n_clients")
+    _run(source, sink, paths, "per_minute", available_now)
+    rows = _read_batches(spark, paths, "minute_clients", "minute TIMESTAMP, client_id BIGINT, n_messages BIGINT").where("n_messages > 0")
+    clients = rows.groupBy("minute", "client_id").agg(F.sum("n_messages").alias("n"))
+    return clients.groupBy("minute").agg(F.sum("n").alias("n_messages"), F.count("client_id").alias("n_clients"))
 
 
 # --- insert capture -------------------------------------------------------------------------
@@ -261,18 +209,11 @@ def run_capture_stream(
     spark: SparkSession, inserts: DataFrame, paths: StreamPaths, available_now: bool = True
 ) -> DataFrame:
     """Publish one message per inserted record; the checkpoint remembers which files were read."""
-    from clientscore.operators.capture import to_messages
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        to_messages(batch.select("id", "client_id")).write.mode("overwrite").parquet(
-            batch_dir(paths.output, "topic", batch_id)
-        )
+        write_table(CAP.to_messages(batch.select("id", "client_id")), batch_dir(paths.output, "topic", batch_id))
 
-    writer = inserts.writeStream.foreachBatch(sink).option(
-        "checkpointLocation", os.path.join(paths.checkpoint, "capture")
-    )
-    q = (writer.trigger(availableNow=True) if available_now else writer).start()
-    _run(q, available_now)
+    _run(inserts, sink, paths, "capture", available_now)
     return _read_batches(spark, paths, "topic", "id BIGINT, msg_key BINARY, value BINARY").dropDuplicates(["id"])
 
 
@@ -280,28 +221,20 @@ def run_capture_stream(
 
 
 def run_write_back_stream(
-    spark: SparkSession, base_dir: str, log_stream: DataFrame, paths: StreamPaths, available_now: bool = True
+    spark: SparkSession, tables: Callable[[], Tables], log_stream: DataFrame, paths: StreamPaths, available_now: bool = True
 ) -> DataFrame:
-    """Keep the current score per id from a stream of log rows and merge it into the records.
+    """Write scores into the records as the log delivers them; returns the records.
 
-    A streaming max over (batch_id, scored_at, risk, status) per id holds one state row per
-    record; a row only replaces the current score when it is later in that order. Each
-    micro-batch writes the ids it changed; the records table is the merge of the latest values.
+    A streaming maximum over (batch_id, scored_at, risk, status) holds one row per record, so a log
+    row only replaces a score when it is later in that order, in whatever order rows arrive.
     """
     valid = log_stream.where(F.col("risk_propensity").isNotNull() & ~F.isnan("risk_propensity"))
     current = valid.groupBy("id").agg(F.max(F.struct(*WB.ORDER_FIELDS)).alias("_best"))
+    records = STATE.StoredRecords(lambda: tables().needs, paths.output)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.select("id", "_best.*").write.mode("overwrite").parquet(batch_dir(paths.output, "latest", batch_id))
-
-    writer = current.writeStream.foreachBatch(sink).option(
-        "checkpointLocation", os.path.join(paths.checkpoint, "write_back")
-    ).outputMode("update")
-    q = (writer.trigger(availableNow=True) if available_now else writer).start()
-    _run(q, available_now)
-    changes = _read_batches(
-        spark, paths, "latest",
-        "id BIGINT, batch_id BIGINT, scored_at TIMESTAMP, risk_propensity FLOAT, financial_status FLOAT",
-    )
-    latest = WB.latest_scores(changes)
-    return WB.write_back(read_table(spark, base_dir, "needs"), latest)
+        latest = write_table(batch.select("id", "_best.*"), batch_dir(paths.output, "latest", batch_id))
+        records.update(latest, batch_id)
+
+    _run(current, sink, paths, "write_back", available_now, mode="update")
+    return records.read(spark)

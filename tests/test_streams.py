@@ -6,7 +6,7 @@ import os
 
 from clientscore.operators import messages as M
 from clientscore.operators import writeback as WB
-from clientscore.sources.tables import SCHEMAS
+from clientscore.sources.tables import SCHEMAS, Tables
 from clientscore.streaming import jobs as SJ
 
 T = dt.datetime(2026, 3, 1, 10, 0, 0)
@@ -31,7 +31,7 @@ def test_per_minute_counts_include_late_rows(spark, scratch_dir):
     stream = SJ.file_stream(spark, src + "/*", "notifications", max_files_per_trigger=1)
     got = {r["minute"]: (r["n_messages"], r["n_clients"]) for r in SJ.run_requests_per_minute_stream(spark, stream, paths).collect()}
     batch = spark.read.schema(SCHEMAS["notifications"]).parquet(src + "/*")
-    exact = {r["minute"]: (r["n_messages"], r["n_clients"]) for r in M.requests_per_minute(M.parse_notifications(batch), batch).collect()}
+    exact = {r["minute"]: (r["n_messages"], r["n_clients"]) for r in M.requests_per_minute(batch).collect()}
     assert got == exact
     assert exact[T] == (3, 2)
 
@@ -66,7 +66,7 @@ def test_write_back_stream_equals_batch(spark, scratch_dir):
         spark.createDataFrame(rows, SCHEMAS["score_log"]).coalesce(1).write.parquet(os.path.join(log, f"part-{k:03d}"))
     paths = SJ.StreamPaths.under(os.path.join(scratch_dir, "job"))
     stream = SJ.file_stream(spark, log + "/*", "score_log", max_files_per_trigger=1)
-    got = sorted(tuple(r) for r in SJ.run_write_back_stream(spark, base, stream, paths).collect())
+    got = sorted(tuple(r) for r in SJ.run_write_back_stream(spark, lambda: Tables(spark, base), stream, paths).collect())
     needs = spark.read.schema(SCHEMAS["needs"]).parquet(os.path.join(base, "needs.parquet"))
     full_log = spark.read.schema(SCHEMAS["score_log"]).parquet(log + "/*")
     exact = sorted(tuple(r) for r in WB.write_back_scores(needs, full_log).collect())
