@@ -42,9 +42,8 @@ SCALER_FEATURE_NAMES = (
 # Activations the network evaluator supports.
 ACTIVATIONS = ("relu", "sigmoid", "tanh", "linear")
 
-# Size bounds for the small inputs that are turned into plan literals.
-MAX_SCALER_ROWS = 1000
-MAX_MODEL_WEIGHTS = 200_000
+# Weights of a network up to which it is loaded.
+MAX_MODEL_WEIGHTS = 5_000_000
 
 # Rows of the keyed catalogue up to which it is broadcast; a larger one is joined by salted keys.
 MAX_BROADCAST_ROWS = 500_000

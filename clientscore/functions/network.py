@@ -24,9 +24,6 @@ from clientscore.config import ACTIVATIONS
 # workers need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Above this many weights a network is scored by the vectorised UDF instead of expressions.
-EXPRESSION_WEIGHT_LIMIT = 5000
-
 
 @dataclass(frozen=True)
 class Layer:
@@ -91,10 +88,6 @@ class DenseNetwork:
             raise ModelError("the last layer must have one unit")
         return cls(n_inputs, tuple(layers))
 
-    @property
-    def n_weights(self) -> int:
-        return sum(l.units * (len(l.weights[0]) + 1) for l in self.layers)
-
 
 def sql_double(x: float) -> str:
     """A DOUBLE literal in Spark SQL that reads back as exactly `x`."""

@@ -25,12 +25,12 @@ from clientscore.operators import writeback as WB
 from clientscore.operators import fitting as FIT
 from clientscore.plans import job as JOB
 from clientscore.plans import scoring as PLAN
-from clientscore.runtime import checkpoint_root, new_run_dir, spread_for_cpu, write_table
+from clientscore.runtime import checkpoint_root, new_run_dir, path_exists, spread_for_cpu, write_table
 from clientscore.sources.tables import Tables
 
 
-def _model(t: Tables) -> PLAN.RiskModel:
-    return PLAN.RiskModel.load(t.scaler_stats, t.model_weights)
+def _model(t: Tables, method: str = S.EXPRESSIONS) -> PLAN.RiskModel:
+    return PLAN.RiskModel.load(t.scaler_stats, t.model_weights, method)
 
 
 def _requests(t: Tables) -> DataFrame:
@@ -133,7 +133,8 @@ def quota_state_update(spark: SparkSession, base_dir: str, cap: int = DEFAULT_CA
 
 def quota_exhausted_clients(spark: SparkSession, base_dir: str, cap: int = DEFAULT_CAP) -> DataFrame:
     t = Tables(spark, base_dir)
-    return Q.quota_exhausted_clients(_requests(t), t.quota_state, cap)
+    requests = write_table(_requests(t), new_run_dir(spark, "requests"))
+    return Q.quota_exhausted_clients(requests, t.quota_state, cap)
 
 
 # --- records and features -------------------------------------------------------------------
@@ -197,10 +198,10 @@ def score_risk(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def score_risk_udf(spark: SparkSession, base_dir: str) -> DataFrame:
-    """score_risk through the vectorised Arrow scorer, the path taken by networks too large to
-    compile into expressions; it must agree with expression scoring."""
+    """score_risk through the vectorised Arrow scorer, meant for networks too large to compile into
+    expressions; it must agree with expression scoring."""
     t = Tables(spark, base_dir)
-    return PLAN.score_records(_records(t), _model(t), method="udf")
+    return PLAN.score_records(_records(t), _model(t, S.UDF))
 
 
 def feature_drift(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -242,20 +243,16 @@ def recommendation_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return REC.product_counts(PLAN.score_records(_records(t), _model(t)), t.products)
 
 
-def _recommend_pairs(t: Tables, cap: int = DEFAULT_CAP) -> DataFrame:
-    scored = PLAN.scored_with_categories(t.notifications, t.needs, _model(t), cap)
-    return REC.recommend_products(scored, t.products)
-
-
 def recommend_products(spark: SparkSession, base_dir: str, cap: int = DEFAULT_CAP) -> DataFrame:
     """Recommendation pairs of the scored requests, written as a pairs table."""
-    pairs = _recommend_pairs(Tables(spark, base_dir), cap)
+    t = Tables(spark, base_dir)
+    pairs = REC.recommend_products(PLAN.scored_with_categories(t.notifications, t.needs, _model(t), cap), t.products)
     return write_table(pairs, os.path.join(new_run_dir(spark, "recommendations"), "pairs"))
 
 
 def product_demand(spark: SparkSession, base_dir: str, cap: int = DEFAULT_CAP) -> DataFrame:
     t = Tables(spark, base_dir)
-    return REC.product_demand(_recommend_pairs(t, cap), t.products)
+    return REC.product_demand(PLAN.scored_with_categories(t.notifications, t.needs, _model(t), cap), t.products)
 
 
 def recommend_from_stored_scores(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -310,16 +307,22 @@ def run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- capture --------------------------------------------------------------------------------
 
 
-def capture_new_records(spark: SparkSession, base_dir: str, high_water: int | None = None) -> DataFrame:
+def capture_new_records(
+    spark: SparkSession, base_dir: str, high_water: int | None = None, marks: str | None = None
+) -> DataFrame:
     """Publish messages for records above the high-water mark and store the new mark.
 
-    The mark stays as it was when no record is new.
+    `marks` is a folder that keeps the marks of all runs: give the same one each time, and a run goes
+    on where the last one ended. Without it the new mark is stored beside the messages. The mark
+    stays as it was when no record is new.
     """
     t = Tables(spark, base_dir)
     run = new_run_dir(spark, "capture")
+    if high_water is None and marks is not None and path_exists(spark, marks):
+        high_water = spark.read.parquet(marks).agg(F.max("high_water")).first()[0]
     published = write_table(CAP.capture_new_records(t.needs, high_water), os.path.join(run, "topic"))
     mark = published.agg(F.coalesce(F.max("id"), F.lit(high_water).cast("bigint")).alias("high_water"))
-    write_table(mark, os.path.join(run, "high_water"))
+    write_table(mark, marks or os.path.join(run, "high_water"), mode="append")
     return published
 
 
@@ -337,13 +340,13 @@ def announce_missed_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _run_scoring_job(
     spark: SparkSession, t: Tables, job: str, cap: int, quota_state: DataFrame | None = None,
-    seq_range: tuple[int, int] | None = None, run_dir: str | None = None,
+    seq_range: tuple[int, int] | None = None,
 ) -> JOB.ScoringOutputs:
     """The scoring job over the whole dump; the updated records are written beside its outputs.
 
     Its batch id follows those in the score log, so that its scores count as the latest.
     """
-    run = run_dir or new_run_dir(spark, job)
+    run = new_run_dir(spark, job)
     place = lambda name: os.path.join(run, name)
     last = t.score_log.agg(F.max("batch_id")).first()[0]
     return JOB.run_scoring_job(
@@ -360,27 +363,32 @@ def score_requests_batch(spark: SparkSession, base_dir: str, cap: int = DEFAULT_
 def score_requests_resume(spark: SparkSession, base_dir: str, cap: int = DEFAULT_CAP) -> DataFrame:
     """Continue from the saved per-client counts; also writes the new counts."""
     t = Tables(spark, base_dir)
-    result = _run_scoring_job(spark, t, "score_requests_resume", cap, quota_state=t.quota_state).scored
-    state = Q.quota_state_update(_requests(t), t.quota_state, cap)
+    out = _run_scoring_job(spark, t, "score_requests_resume", cap, quota_state=t.quota_state)
+    requests = out.classified.where("reason IS NULL").select("seq", "client_id").dropDuplicates(["seq"])
+    state = Q.quota_state_update(requests, t.quota_state, cap)
     write_table(state, os.path.join(new_run_dir(spark, "quota_state"), "quota_state"))
-    return result
+    return out.scored
 
 
 def replay_range_scoring(
     spark: SparkSession, base_dir: str, seq_from: int | None = None, seq_to: int | None = None, cap: int = DEFAULT_CAP
 ) -> DataFrame:
-    """Rescore the requests admitted in [seq_from, seq_to]; the range output replaces any earlier one.
+    """Rescore the requests admitted in [seq_from, seq_to].
 
-    A missing bound is the start or the end of the log.
+    A missing bound is the start or the end of the log. `replayed_scores` gives the scores of all
+    replays, where the newest replaces earlier ones, also if their ranges only overlap.
     """
     t = Tables(spark, base_dir)
     if seq_from is None or seq_to is None:
         lo, hi = t.notifications.agg(F.min("seq"), F.max("seq")).first()
         seq_from = (lo or 0) if seq_from is None else seq_from
         seq_to = (hi or 0) if seq_to is None else seq_to
-    # A fixed folder per range, overwritten: replaying a range replaces its earlier outputs.
-    run = os.path.join(checkpoint_root(spark), "clientscore", "replay", f"range={seq_from}-{seq_to}")
-    return _run_scoring_job(spark, t, "replay", cap, seq_range=(seq_from, seq_to), run_dir=run).scored
+    return _run_scoring_job(spark, t, "replay", cap, seq_range=(seq_from, seq_to)).scored
+
+
+def replayed_scores(spark: SparkSession) -> DataFrame:
+    """The newest score of every record that any replay has scored."""
+    return WB.latest_scores(spark.read.parquet(os.path.join(checkpoint_root(spark), "clientscore", "replay", "*", "score_log")))
 
 
 def rescore_all_records(spark: SparkSession, base_dir: str) -> DataFrame:

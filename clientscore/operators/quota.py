@@ -3,12 +3,11 @@
 A client admits its first `cap` requests in log (`seq`) order, for life; all requests without a
 client form one client. Repeated ids use quota each time.
 
-Scale: admission ranks each client's requests with `dense_rank` over `seq` and keeps ranks up to
-the cap. Spark turns this into a per-partition group limit before the shuffle
-(`WindowGroupLimit`), so even a client holding a third of all messages sends at most `cap` rows
-per map task across the network; a first ranking within (client, seq-hash bucket) groups keeps
-the final per-client ranking to at most cap * buckets rows. Copies of a message share its seq
-and client, so they get the same rank and are removed inside the client's partition.
+Scale: requests are ranked within (client, block of seqs) groups, so a client holding a third of
+all messages is dealt out over many tasks, and no group exceeds a block. One row per group then
+tells how many requests of the client came before the block; adding that to the rank within the
+block gives the rank within the client. Spark limits every group to `cap` seqs before the shuffle
+(`WindowGroupLimit`). Copies of a message share its seq, so they get one rank and are then removed.
 """
 
 from __future__ import annotations
@@ -28,33 +27,28 @@ def enable_group_limit(spark: SparkSession, cap: int) -> None:
         spark.conf.set(_LIMIT_CONF, str(cap + 1))
 
 
-# Second-level split of each client's requests by seq hash before the per-client ranking.
-SALT_BUCKETS = 16
+# Consecutive seqs that are ranked together.
+BLOCK_SEQS = 1 << 20
 
 
-def ranked_within_cap(requests: DataFrame, cap: int, salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+def ranked_within_cap(requests: DataFrame, cap: int, block_seqs: int = BLOCK_SEQS) -> DataFrame:
     """Requests of each client ranked by seq (1 = oldest), keeping ranks <= cap, one row per seq.
 
-    `requests` may still contain copies of a seq (they get one rank). A client's requests are
-    first split into `salt_buckets` groups by a hash of seq, and each group keeps its own `cap`
-    lowest seqs: the client's `cap` lowest are among them. The per-client ranking then sees at
-    most cap * salt_buckets rows, so a client holding a third of all messages is spread over
-    many tasks first. Both steps get a group limit below their shuffle.
+    `requests` may still contain copies of a seq (they get one rank). It is read twice.
     """
     enable_group_limit(requests.sparkSession, cap)
-    rows = requests.select("seq", "id", "client_id")
-    if salt_buckets and salt_buckets > 1:
-        salted = rows.withColumn("_salt", F.pmod(F.xxhash64("seq"), F.lit(salt_buckets)))
-        w_salt = Window.partitionBy("client_id", "_salt").orderBy("seq")
-        rows = salted.withColumn("_r", F.dense_rank().over(w_salt)).where(F.col("_r") <= F.lit(cap)).select(
-            "seq", "id", "client_id"
-        )
-    w = Window.partitionBy("client_id").orderBy("seq")
-    return (
-        rows.withColumn("rank", F.dense_rank().over(w))
-        .where(F.col("rank") <= F.lit(cap))
-        .dropDuplicates(["client_id", "seq"])
+    client = ["_client", "_unnamed"]
+    block = [*client, "_block"]
+    rows = requests.select(
+        "seq", "id", "client_id", F.coalesce("client_id", F.lit(0)).alias("_client"), F.col("client_id").isNull().alias("_unnamed"),
+        F.floor(F.col("seq") / block_seqs).alias("_block"),
     )
+    within = rows.withColumn("_rank", F.dense_rank().over(Window.partitionBy(*block).orderBy("seq"))).where(F.col("_rank") <= cap)
+    earlier = Window.partitionBy(*client).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = within.groupBy(*block).agg(F.max("_rank").alias("n"))
+    blocks = blocks.select(*block, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_before")).where(F.col("_before") < cap)
+    ranked = within.join(blocks, block).withColumn("rank", F.col("_before") + F.col("_rank")).where(F.col("rank") <= cap)
+    return ranked.dropDuplicates([*block, "seq"]).select("seq", "id", "client_id", "rank")
 
 
 def prior_counts(quota_state: DataFrame) -> DataFrame:

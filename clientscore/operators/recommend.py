@@ -17,7 +17,7 @@ matching risks, and the request counts them inside its own row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clientscore.config import MAX_BROADCAST_ROWS
@@ -127,10 +127,24 @@ def product_counts(requests: DataFrame, products: DataFrame) -> DataFrame:
     ).select("id", "n_products")
 
 
-def product_demand(pairs: DataFrame, products: DataFrame) -> DataFrame:
-    """Per catalogue product, how many requests it is recommended to (0 when none)."""
-    counts = pairs.groupBy("product_id").agg(F.count(F.lit(1)).alias("n_requests"))
-    return products.select("product_id").join(F.broadcast(counts), "product_id", "left").select(
+def product_demand(requests: DataFrame, products: DataFrame) -> DataFrame:
+    """Per catalogue product, how many of the scored requests it is recommended to (0 when none).
+
+    Requests are first counted by category pair and the greatest catalogue risk that their score
+    reaches; a product then gets the requests of its pairs that reach its own risk or a greater one.
+    """
+    kc = as_keyed(products)
+    lists = F.broadcast(kc.risk_lists())
+    req = kc.request_keys(requests)
+    score = F.col("risk_propensity").cast("float")
+    reached = F.array_max(F.filter(F.col("_risks")["risk"], lambda r: r <= score))
+    counts = req.join(lists, _key_match(req, lists)).groupBy("k_inc", "k_acc", reached.alias("risk")).agg(F.count(F.lit(1)).alias("n"))
+    rungs = kc.rows.withColumn("n", F.lit(0).cast("bigint")).unionByName(counts.where("risk IS NOT NULL"), allowMissingColumns=True)
+    # The frame takes in rows of equal risk.
+    at_least = Window.partitionBy("k_inc", "k_acc").orderBy(F.desc("risk"))
+    demand = rungs.withColumn("n", F.sum("n").over(at_least)).where("product_id IS NOT NULL")
+    demand = demand.groupBy("product_id").agg(F.sum("n").alias("n_requests"))
+    return products.select("product_id").join(demand, "product_id", "left").select(
         "product_id", F.coalesce("n_requests", F.lit(0).cast("bigint")).alias("n_requests")
     )
 

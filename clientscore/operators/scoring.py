@@ -13,10 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clientscore.config import ACTIVATIONS, FEATURES, MAX_MODEL_WEIGHTS, MAX_SCALER_ROWS
+from clientscore.config import ACTIVATIONS, FEATURES, MAX_MODEL_WEIGHTS
 from clientscore.functions import features as FX
 from clientscore.functions.network import (
-    EXPRESSION_WEIGHT_LIMIT,
     DenseNetwork,
     ModelError,
     apply_network,
@@ -84,12 +83,12 @@ def check_scaler_rows(rows, n_inputs: int = len(FEATURES)) -> tuple[list[float],
 def load_scaler(scaler_stats: DataFrame, n_inputs: int = len(FEATURES)) -> tuple[list[float], list[float]]:
     """(means, scales) in input order; raises ScalerError unless every check passes.
 
-    The scaler has one row per input, so it is fetched once (after a size check) and checked
-    on the driver with the same rules as `validate_scaler`.
+    A usable scaler has one row per input. One row more is fetched: with it, an index is there twice
+    or is not expected, whatever the other rows hold.
     """
-    rows = scaler_stats.select("feature_index", "mean", "scale").limit(MAX_SCALER_ROWS + 1).collect()
-    if len(rows) > MAX_SCALER_ROWS:
-        raise ScalerError(f"scaler has more than {MAX_SCALER_ROWS} rows")
+    rows = scaler_stats.select("feature_index", "mean", "scale").limit(n_inputs + 1).collect()
+    if len(rows) > n_inputs:
+        raise ScalerError(f"scaler has more than one row for each of the {n_inputs} inputs; validate_scaler lists them")
     return check_scaler_rows(rows, n_inputs)
 
 
@@ -147,11 +146,14 @@ def validate_model(model_weights: DataFrame, n_inputs: int = len(FEATURES)) -> D
     )
 
 
-def load_network(model_weights: DataFrame, n_inputs: int = len(FEATURES)) -> DenseNetwork:
-    """The stored network; raises ModelError when it is malformed or larger than the bound."""
-    rows = model_weights.select("layer", "unit", "source", "weight", "activation").limit(MAX_MODEL_WEIGHTS + 1).collect()
-    if len(rows) > MAX_MODEL_WEIGHTS:
-        raise ModelError(f"network has more than {MAX_MODEL_WEIGHTS} weights; score it with a UDF instead")
+def load_network(model_weights: DataFrame, n_inputs: int = len(FEATURES), max_weights: int = MAX_MODEL_WEIGHTS) -> DenseNetwork:
+    """The stored network; raises ModelError when it is malformed or has more than `max_weights`.
+
+    Every executor holds the weights, so their number must have a bound.
+    """
+    rows = model_weights.select("layer", "unit", "source", "weight", "activation").limit(max_weights + 1).collect()
+    if len(rows) > max_weights:
+        raise ModelError(f"network has more than {max_weights} weights; raise max_weights if the executors can hold them")
     return DenseNetwork.from_rows(rows, n_inputs)
 
 
@@ -169,6 +171,10 @@ def scale_features(features: DataFrame, means: Sequence[float], scales: Sequence
     return scale_columns(features, means, scales).select("id", F.array(*SCALED_COLS).alias("scaled"))
 
 
+# How to score: the network compiled into the plan, or Arrow batches multiplied by its matrices.
+EXPRESSIONS = "expressions"
+UDF = "udf"
+
 SCORE_KEEP = ("id", "income_investment", "accumulation_investment", "financial_status")
 
 
@@ -178,20 +184,19 @@ def score_risk(
     scales: Sequence[float],
     net: DenseNetwork,
     keep: Sequence[str] = (),
-    method: str = "auto",
+    method: str = EXPRESSIONS,
 ) -> DataFrame:
     """id, risk_propensity (FLOAT), income_investment, accumulation_investment, financial_status.
 
-    `keep` adds further columns of `features` to the output. `method` is "expressions" (the
-    network compiled into the plan), "udf" (vectorised Arrow batches), or "auto": expressions
-    up to `EXPRESSION_WEIGHT_LIMIT` weights, the UDF beyond.
+    `keep` adds further columns of `features` to the output. `method` is EXPRESSIONS, the fastest for
+    networks of up to some thousand weights, or UDF, for larger ones; both give the same scores.
     """
+    if method not in (EXPRESSIONS, UDF):
+        raise ValueError(f"unknown scoring method {method!r}")
     use_jit_sized_methods(features.sparkSession)
     carry = list(dict.fromkeys([*SCORE_KEEP, *keep]))
     scaled = scale_columns(features, means, scales, keep=carry)
-    if method == "auto":
-        method = "expressions" if net.n_weights <= EXPRESSION_WEIGHT_LIMIT else "udf"
-    apply = apply_network if method == "expressions" else apply_network_udf
+    apply = apply_network if method == EXPRESSIONS else apply_network_udf
     scored = apply(scaled, net, SCALED_COLS, "_score", keep=carry)
     return scored.select(
         "id",

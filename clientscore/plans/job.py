@@ -98,7 +98,7 @@ def run_scoring_job(
     records = write_table(features, place("records"))
     write_table(records.where(F.col("reason").isNotNull()).select("id", "reason"), place("record_rejects"))
     valid = spread_for_cpu(records).where(F.col("reason").isNull())
-    scored = S.score_risk(valid, model.means, model.scales, model.network, keep=("client_id",))
+    scored = S.score_risk(valid, model.means, model.scales, model.network, keep=("client_id",), method=model.method)
     # The scored rows keep the record's categories, so the pairs need no second join.
     with_categories = write_table(
         REC.with_product_counts(scored, catalogue).select(*PLAN.RESULT_COLUMNS, "income_investment", "accumulation_investment"),

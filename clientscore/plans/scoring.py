@@ -22,6 +22,7 @@ from clientscore.operators import quota as Q
 from clientscore.operators import records as R
 from clientscore.operators import recommend as REC
 from clientscore.operators import scoring as S
+from clientscore.runtime import new_run_dir, write_table
 
 RESULT_COLUMNS = ("id", "client_id", "risk_propensity", "financial_status", "n_products")
 
@@ -35,25 +36,23 @@ class RiskModel:
     network: DenseNetwork
     income_lambda: float = INCOME_LAMBDA
     wealth_lambda: float = WEALTH_LAMBDA
+    method: str = S.EXPRESSIONS
 
     @classmethod
-    def load(cls, scaler_stats: DataFrame, model_weights: DataFrame) -> "RiskModel":
+    def load(cls, scaler_stats: DataFrame, model_weights: DataFrame, method: str = S.EXPRESSIONS) -> "RiskModel":
         """Validate both tables and stop with an error when either is not usable.
 
-        Both are fixed-size parameters: each is fetched once after a size check and validated
-        with the rules of `validate_scaler` and `validate_model`.
+        Both are parameters of the job, fetched once and validated with the rules of `validate_scaler`
+        and `validate_model`. `method` says how to score (see `operators.scoring.score_risk`).
         """
         means, scales = S.load_scaler(scaler_stats)
-        return cls(tuple(means), tuple(scales), S.load_network(model_weights))
+        return cls(tuple(means), tuple(scales), S.load_network(model_weights), method=method)
 
 
-def score_records(needs: DataFrame, model: RiskModel, keep: tuple[str, ...] = (), method: str = "auto") -> DataFrame:
-    """Network score of every valid record: id, risk_propensity, both categories, status (+ keep).
-
-    `method` chooses expression scoring or the vectorised UDF (see `operators.scoring.score_risk`).
-    """
+def score_records(needs: DataFrame, model: RiskModel, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Network score of every valid record: id, risk_propensity, both categories, status (+ keep)."""
     feats = R.prepare_features(needs, model.income_lambda, model.wealth_lambda, extra=keep)
-    return S.score_risk(feats, model.means, model.scales, model.network, keep=keep, method=method)
+    return S.score_risk(feats, model.means, model.scales, model.network, keep=keep, method=model.method)
 
 
 def score_and_count(needs: DataFrame, model: RiskModel, products: DataFrame) -> DataFrame:
@@ -65,8 +64,12 @@ def score_and_count(needs: DataFrame, model: RiskModel, products: DataFrame) ->
 def admitted_requests(
     notifications: DataFrame, cap: int = DEFAULT_CAP, quota_state: DataFrame | None = None
 ) -> DataFrame:
-    """Requests admitted by the lifetime quota (seq, id, client_id), optionally resuming saved counts."""
-    return Q.quota_admit(M.accepted_requests(notifications), cap, quota_state)
+    """Requests admitted by the lifetime quota (seq, id, client_id), optionally resuming saved counts.
+
+    The parsed messages are written first, since the quota reads them twice and parsing costs most.
+    """
+    parsed = write_table(M.classify_messages(notifications), new_run_dir(notifications.sparkSession, "requests"))
+    return Q.quota_admit(parsed.where("reason IS NULL"), cap, quota_state)
 
 
 def scored_with_categories(

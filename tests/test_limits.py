@@ -25,6 +25,23 @@ def test_replay_without_bounds_covers_the_log(spark):
     assert batch.replay_range_scoring(spark, base).count() == batch.score_requests_batch(spark, base).count()
 
 
+def test_overlapping_replays_leave_one_score_for_each_record(spark):
+    base = data_dir("sf0.001")
+    first = batch.replay_range_scoring(spark, base, 0, 400).select("id")
+    second = batch.replay_range_scoring(spark, base, 200, 600).select("id")
+    scores = batch.replayed_scores(spark)
+    assert first.intersect(second).count() > 0
+    assert scores.count() == scores.select("id").distinct().count()
+    assert first.union(second).join(scores, "id", "left_anti").count() == 0
+
+
+def test_capture_goes_on_from_the_last_mark(spark, scratch_dir):
+    base, marks = data_dir("sf0.001"), os.path.join(scratch_dir, "marks")
+    assert batch.capture_new_records(spark, base, marks=marks).count() > 0
+    assert batch.capture_new_records(spark, base, marks=marks).count() == 0
+    assert batch.capture_new_records(spark, base, marks=marks).count() == 0
+
+
 def test_text_after_the_object_is_rejected(spark):
     # Made-up payloads, most of them damaged on purpose.
     good = ['{"id":1}', ' {"id":1, "x":{"y":[{}]}}\n', '{"id":1,"t":"}{"}']

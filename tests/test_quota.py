@@ -34,6 +34,14 @@ def test_copies_count_once(spark):
     assert got == [1, 2]
 
 
+def test_rank_goes_on_from_block_to_block(spark):
+    rows = [(s, s, c) for s in range(40) for c in ([0, None][s % 2],)] + [(4, 4, 0), (41, 41, 5)]
+    df = spark.createDataFrame(rows, REQ)
+    for block_seqs in (1, 4, 7, 100):
+        got = sorted((r["client_id"] is None, r["rank"], r["seq"]) for r in Q.ranked_within_cap(df, 9, block_seqs).where("seq < 40").collect())
+        assert got == [(unnamed, k + 1, 2 * k + unnamed) for unnamed in (False, True) for k in range(9)]
+
+
 def test_resume_from_saved_state(spark):
     rows = [(1, 1, 7), (2, 2, 7), (3, 3, None), (4, 4, None), (5, 5, 8)]
     state = spark.createDataFrame([(7, 2), (None, 1), (7, 2)], "client_id BIGINT, admitted INT")

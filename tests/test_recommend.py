@@ -22,6 +22,14 @@ def test_matching_cases(spark):
     assert counts == {1: 3, 2: 3, 3: 2, 4: 0, 5: 2, 6: 3, 7: 0}
 
 
+def test_demand_counts_the_pairs(spark):
+    products = spark.createDataFrame(PRODUCTS + [(8, "h", 1, 1, 0.25)], PSCHEMA)
+    reqs = spark.createDataFrame([(i, [0, 1, 5, None][i % 4], i // 4 % 3, i / 48) for i in range(48)], RSCHEMA)
+    pairs = {r["product_id"]: r["count"] for r in REC.recommend_products(reqs, products).groupBy("product_id").count().collect()}
+    demand = {r["product_id"]: r["n_requests"] for r in REC.product_demand(reqs, products).collect()}
+    assert demand == {i: pairs.get(i, 0) for i in range(1, 9)} and len(pairs) == 6
+
+
 def test_higher_score_never_loses_a_product(spark):
     products = spark.createDataFrame(PRODUCTS, PSCHEMA)
     reqs = spark.createDataFrame([(i, 1, 0, i / 10) for i in range(11)], RSCHEMA)
