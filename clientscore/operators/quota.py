@@ -41,7 +41,7 @@ def ranked_within_cap(requests: DataFrame, cap: int, block_seqs: int = BLOCK_SEQ
     block = [*client, "_block"]
     rows = requests.select(
         "seq", "id", "client_id", F.coalesce("client_id", F.lit(0)).alias("_client"), F.col("client_id").isNull().alias("_unnamed"),
-        F.floor(F.col("seq") / block_seqs).alias("_block"),
+        F.expr(f"seq div {block_seqs}").alias("_block"),
     )
     within = rows.withColumn("_rank", F.dense_rank().over(Window.partitionBy(*block).orderBy("seq"))).where(F.col("_rank") <= cap)
     earlier = Window.partitionBy(*client).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)

@@ -139,8 +139,8 @@ def product_demand(requests: DataFrame, products: DataFrame) -> DataFrame:
     score = F.col("risk_propensity").cast("float")
     reached = F.array_max(F.filter(F.col("_risks")["risk"], lambda r: r <= score))
     counts = req.join(lists, _key_match(req, lists)).groupBy("k_inc", "k_acc", reached.alias("risk")).agg(F.count(F.lit(1)).alias("n"))
-    rungs = kc.rows.withColumn("n", F.lit(0).cast("bigint")).unionByName(counts.where("risk IS NOT NULL"), allowMissingColumns=True)
-    # The frame takes in rows of equal risk.
+    rungs = kc.rows.withColumn("n", F.lit(0).cast("bigint")).unionByName(counts, allowMissingColumns=True)
+    # The frame takes in rows of equal risk; requests that reach none have NULL and come last.
     at_least = Window.partitionBy("k_inc", "k_acc").orderBy(F.desc("risk"))
     demand = rungs.withColumn("n", F.sum("n").over(at_least)).where("product_id IS NOT NULL")
     demand = demand.groupBy("product_id").agg(F.sum("n").alias("n_requests"))

@@ -75,9 +75,13 @@ def admitted_requests(
 def scored_with_categories(
     notifications: DataFrame, needs: DataFrame, model: RiskModel, cap: int = DEFAULT_CAP
 ) -> DataFrame:
-    """Scored admitted records with the categories used for matching."""
+    """Scored admitted records with the categories used for matching.
+
+    The records found are dealt out again, since the admitted ids may all lie in a few splits of `needs`.
+    """
     admitted = admitted_requests(notifications, cap)
-    records = R.lookup_needs(admitted, needs)
+    parts = int(needs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    records = R.lookup_needs(admitted, needs).repartition(parts, "id")
     return score_records(records, model, keep=("client_id",))
 
 
