@@ -4,8 +4,8 @@ Each set of shingles (five words in a row) has a sketch of minimum hashes; two s
 place as often as the sets overlap. A run starts with all texts together and splits them again and
 again by a shared token: the minimum hash in a place that the path so far chooses. Texts that share
 all tokens of a path meet in one bucket. Buckets split until they are small enough to compare
-everything in them. One run finds a similar pair only if it agrees in all chosen places, so runs
-repeat until the target recall is met.
+everything in them; one that stays large is proposed as a whole. One run finds a similar pair only if
+it agrees in all chosen places, so runs repeat until the target recall is met at the greatest depth.
 
 Sketches only propose groups. Within a group the full sets are compared, block by block, so links
 and their numbers are exact for every pair that a group holds.
@@ -34,8 +34,6 @@ FIRST_DEPTH = 2
 LAST_DEPTH = 5
 BUCKET = 128
 BLOCK = 256
-#: Share of agreeing places above which a pair is proposed: about three standard errors below 0.8.
-PROPOSED = 0.67
 SEEDS = mix(np.arange(1, PLACES + 1, dtype=np.uint64))
 
 
@@ -74,9 +72,21 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def runs_for(recall: float, similarity: float, depth: int) -> int:
-    """How many runs find a pair of this similarity with this chance, if buckets are split `depth` times."""
-    return math.ceil(math.log(1 - recall) / math.log(1 - similarity**depth))
+def search_plan(recall: float, similarity: float, depth: int = LAST_DEPTH) -> tuple[int, int]:
+    """(runs, least): what finds a pair of this similarity with the chance `recall`.
+
+    So many runs are needed if buckets are split `depth` times, and pairs whose sketches agree in at
+    least so many places are proposed. How often two sketches agree varies around the similarity: a
+    fourth of the pairs that may be missed is left to `least`, the rest to the runs.
+    """
+    chance = [math.comb(PLACES, k) * similarity**k * (1 - similarity) ** (PLACES - k) for k in range(PLACES + 1)]
+    least = 0
+    while sum(chance[: least + 1]) <= (1 - recall) / 4:
+        least += 1
+    runs = 1
+    while sum(c * (1 - (k / PLACES) ** depth) ** (runs if k >= least else 0) for k, c in enumerate(chance)) > 1 - recall:
+        runs += 1
+    return runs, least
 
 
 def _paths(runs: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -106,28 +116,22 @@ def _paths(runs: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
 PATHS = [f"path_{d}" for d in range(FIRST_DEPTH, LAST_DEPTH + 1)]
 
 
-def _buckets(texts: DataFrame, runs: int) -> DataFrame:
-    """Buckets of at most about twice BUCKET texts: columns bucket and id.
+def _buckets(texts: DataFrame, runs: int) -> tuple[DataFrame, DataFrame]:
+    """Buckets of at most BUCKET texts (bucket, id), and links (a, b) that tie together each larger one.
 
-    Texts that stay together at the last depth are mostly copies with small changes. Their bucket is
-    dealt out in parts, each with the bucket's first texts, so that what links them stays in sight.
+    Texts that stay together at the last depth are mostly copies with small changes, or share a long
+    passage. Each is linked to the first of them, so that all of them are compared in full.
     """
     paths = keep(map_batches(texts.select("id", "sketch"), _paths(runs), f"id bigint, {' bigint, '.join(PATHS)} bigint"), "paths")
     out, rest = None, paths
     for path in PATHS:
         sizes = rest.groupBy(path).agg(F.count("*").alias("n"), F.min("id").alias("first")).where("n > 1")
-        last = path == PATHS[-1]
         found = rest.join(sizes, path)
         small = found.where(f"n <= {BUCKET}").select(F.col(path).alias("bucket"), "id")
         out = small if out is None else out.unionByName(small)
         large = found.where(f"n > {BUCKET}")
-        if last:
-            parts = F.ceil(F.col("n") / BUCKET)
-            part = F.pmod(F.xxhash64("id", path), parts)
-            dealt = large.select(F.xxhash64(path, part).alias("bucket"), "id")
-            lead = sizes.where(f"n > {BUCKET}").select(path, F.col("first").alias("id"), F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1)).alias("part"))
-            lead = lead.select(F.xxhash64(path, "part").alias("bucket"), "id")
-            return out.unionByName(dealt).unionByName(lead).distinct()
+        if path == PATHS[-1]:
+            return out, large.select(F.col("first").alias("a"), F.col("id").alias("b")).where("a < b").distinct()
         rest = keep(large.select("id", *PATHS[PATHS.index(path) + 1 :]), "paths")
 
 
@@ -166,25 +170,29 @@ def _forest(pairs: Iterator[tuple[int, int]]) -> Iterator[tuple[int, int]]:
             yield a, b
 
 
-def _propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links between texts of a bucket whose sketches agree enough, as many as connect them."""
-    for keys, rows in _grouped(batches, "bucket"):
-        ids = rows["id"].to_numpy()
-        sketch = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint32).reshape(len(keys), PLACES)
-        left, right = [], []
-        apart = 1
-        while len(at := np.flatnonzero(keys[apart:] == keys[:-apart])):
-            for k in range(0, len(at), 8192):
-                part = at[k : k + 8192]
-                good = part[(sketch[part] == sketch[part + apart]).mean(1) >= PROPOSED]
-                left.append(ids[good])
-                right.append(ids[good + apart])
-            apart += 1
-            if apart >= len(keys):
-                break
-        if left:
-            links = list(_forest(zip(np.concatenate(left).tolist(), np.concatenate(right).tolist())))
-            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
+def _propose(least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Links between texts of a bucket whose sketches agree in `least` places, as many as connect them."""
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, rows in _grouped(batches, "bucket"):
+            ids = rows["id"].to_numpy()
+            sketch = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint32).reshape(len(keys), PLACES)
+            left, right = [], []
+            apart = 1
+            while len(at := np.flatnonzero(keys[apart:] == keys[:-apart])):
+                for k in range(0, len(at), 8192):
+                    part = at[k : k + 8192]
+                    good = part[(sketch[part] == sketch[part + apart]).sum(1) >= least]
+                    left.append(ids[good])
+                    right.append(ids[good + apart])
+                apart += 1
+                if apart >= len(keys):
+                    break
+            if left:
+                links = list(_forest(zip(np.concatenate(left).tolist(), np.concatenate(right).tolist())))
+                yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+    return emit
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -259,10 +267,11 @@ def similar_texts(documents: DataFrame, similarity: float = SIMILARITY, recall:
     firsts = known.join(copies, "whole").where("doc_id = id").select("id", "sketch").dropDuplicates(["id"])
     firsts = keep(firsts, "first_copies")
 
-    buckets = _buckets(firsts, runs_for(recall, similarity, FIRST_DEPTH))
+    runs, least = search_plan(recall, similarity)
+    buckets, large = _buckets(firsts, runs)
     dealt = buckets.join(firsts, "id").select("bucket", "id", "sketch")
     dealt = dealt.repartition("bucket").sortWithinPartitions("bucket")
-    groups = components(map_batches(dealt, _propose, "a bigint, b bigint"))
+    groups = components(map_batches(dealt, _propose(least), "a bigint, b bigint").unionByName(large))
     groups = keep(groups, "proposed_groups")
 
     # A group of several blocks is compared block by block, each text with each block.

@@ -63,6 +63,19 @@ def test_similar_texts(texts):
     assert max(links.values()) > 200
 
 
+def test_similar_pairs_among_texts_with_a_common_passage(spark):
+    draw = random.Random(5)
+    words = lambda n: [f"w{draw.randrange(10**9)}" for _ in range(n)]
+    common = words(150)
+    rows = []
+    for k in range(400):
+        own = words(50)
+        rows += [(2 * k + i, " ".join([*common, *own, *words(20)])) for i in range(2)]
+    out = similar_texts.similar_texts(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    found = sum((r.class_id, r.n_links) == (r.doc_id - r.doc_id % 2, 1) for r in out)
+    assert len(out) == len(rows) and found >= similar_texts.RECALL * len(rows)
+
+
 def test_repeated_passages(texts):
     rows, documents = texts
     words = {i: (t or "").encode().split() for i, t in rows}
