@@ -18,6 +18,8 @@ from clientscore.llm.tables import keep, read_corpus
 def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drops documents whose language can't be told: NULL texts and those without a letter."""
     profiles = language.learned_from(docs)
+    if profiles.empty:  # no usable label: any text with a letter may be in some language
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return language.predict_language(docs, profiles).where(F.col("lang_pred") != language.UNDETERMINED).select(*docs.columns)
 
 

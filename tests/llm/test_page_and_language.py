@@ -2,6 +2,7 @@
 
 import os
 
+import corpus_pipeline
 from clientscore.llm import language, main_text
 from conftest import data_dir
 
@@ -40,3 +41,9 @@ def test_language_of_odd_texts(spark):
     assert [r.lang_pred for r in out] == ["und", "und", "und", "en", "de", "en"]
     assert all(0 <= r.score <= 1 for r in out)
     assert language.predict_language(texts, profiles[:0]).first().lang_pred == "und"
+
+
+def test_documents_without_labels_pass_the_language_stage(spark):
+    rows = [(1, "the cat and the dog", None), (2, None, None), (3, "12 - 34", None), (4, "наш дом", None)]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    assert [r.doc_id for r in corpus_pipeline.known_language(spark, documents, "").orderBy("doc_id").collect()] == [1, 4]
