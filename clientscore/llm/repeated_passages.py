@@ -26,6 +26,8 @@ PERIOD = 31
 COVER = (1, 5, 11, 24, 25, 27)
 ANCHOR = WINDOW - PERIOD + 1
 LAST_ID = 2**63 - 1
+#: What tells texts apart: doc_id can be repeated or missing, so the hash of the text is added.
+KEY = ["doc_id", "text_hash"]
 
 
 def _digest_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -36,17 +38,18 @@ def _digest_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             counts.append(len(words))
             digests.append(hashlib.sha256(b" ".join(words)).digest())
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array(counts, pa.int64()), pa.array(digests, pa.binary())], ["doc_id", "n_words", "digest"]
+            [batch["doc_id"], batch["text_hash"], pa.array(counts, pa.int64()), pa.array(digests, pa.binary())],
+            [*KEY, "n_words", "digest"],
         )
 
 
 def _anchors(with_place: bool):
-    """Emits the anchors of each text: with the text's own hash, or with doc_id and place."""
+    """Emits the anchors of each text: with the hash of its words, or with its key and place."""
     on_cover = np.isin(np.arange(PERIOD), COVER)
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch["doc_id"].to_numpy(zero_copy_only=False)
+            keys = [batch[c].to_numpy(zero_copy_only=False) for c in KEY]
             for row, offsets, data in text_slices(batch["text"]):
                 words, bounds = word_hashes(offsets, data)
                 hashes = window_hashes(words, ANCHOR)
@@ -55,12 +58,12 @@ def _anchors(with_place: bool):
                 at = np.flatnonzero(on_cover[place % PERIOD] & (place + ANCHOR <= count) & (count >= WINDOW))
                 columns = [hashes[at].view(np.int64)]
                 if with_place:
-                    columns += [ids[row + rows[at]], place[at].astype(np.int32)]
+                    columns += [*[k[row + rows[at]] for k in keys], place[at].astype(np.int32)]
                 else:
                     full = np.zeros(len(bounds), np.uint64)
                     np.add.at(full, rows, mix(words + place.astype(np.uint64)))
                     columns += [full[rows[at]].view(np.int64)]
-                names = ["anchor", "doc_id", "place"] if with_place else ["anchor", "whole"]
+                names = ["anchor", *KEY, "place"] if with_place else ["anchor", "whole"]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
 
     return emit
@@ -69,7 +72,7 @@ def _anchors(with_place: bool):
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Emits the windows that hold one of the listed anchors of their text."""
     for batch in batches:
-        ids, listed = batch["doc_id"].to_numpy(zero_copy_only=False), batch["anchors"]
+        keys, listed = [batch[c].to_numpy(zero_copy_only=False) for c in KEY], batch["anchors"]
         for row, offsets, data in text_slices(batch["text"]):
             words, bounds = word_hashes(offsets, data)
             hashes = window_hashes(words, WINDOW)
@@ -82,8 +85,9 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 np.add.at(held, np.clip(anchors - PERIOD + 1, 0, last + 1), 1)
                 np.add.at(held, np.clip(anchors + 1, 0, last + 1), -1)
                 starts = np.flatnonzero(np.cumsum(held)[: last + 1] > 0)
-                columns = [hashes[bounds[k] + starts].view(np.int64), np.full(len(starts), ids[row + k]), starts.astype(np.int32)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["window", "doc_id", "start"])
+                own = [np.full(len(starts), x[row + k]) for x in keys]
+                columns = [hashes[bounds[k] + starts].view(np.int64), *own, starts.astype(np.int32)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["window", *KEY, "start"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,27 +105,28 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             removed.append(int(gone.sum()))
             texts.append(b" ".join([w for w, g in zip(words, gone.tolist()) if not g]).decode())
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array(removed, pa.int64()), pa.array(texts, pa.string())], ["doc_id", "n_removed", "kept_text"]
+            [batch["doc_id"], batch["text_hash"], pa.array(removed, pa.int64()), pa.array(texts, pa.string())],
+            [*KEY, "n_removed", "kept_text"],
         )
 
 
 def find_repeats(documents: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Windows whose words also start in a document with a smaller doc_id: doc_id and starts.
+    """Windows whose words also start in a document with a smaller doc_id: their text's key and starts.
 
-    Only documents in `firsts` (column first) are compared: no other has words that they lack.
+    Only texts in `firsts` (by key) are compared: no other has words that they lack.
     """
-    texts = documents.select("doc_id", "text")
+    texts = documents.select(*KEY, "text")
     anchors = map_batches(texts, _anchors(False), "anchor bigint, whole bigint")
     shared = anchors.groupBy("anchor").agg(F.min("whole").alias("a"), F.max("whole").alias("b")).where("a < b")
     shared = keep(shared.select("anchor"), "shared_anchors")
-    placed = map_batches(texts, _anchors(True), "anchor bigint, doc_id bigint, place int").join(shared, "anchor")
-    placed = placed.join(firsts.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    listed = keep(placed.groupBy("doc_id").agg(F.collect_list("place").alias("anchors")), "anchor_places")
-    windows = map_batches(texts.join(listed, "doc_id"), _windows, "window bigint, doc_id bigint, start int")
+    placed = map_batches(texts, _anchors(True), "anchor bigint, doc_id bigint, text_hash bigint, place int").join(shared, "anchor")
+    placed = placed.join(firsts, KEY, "left_semi")
+    listed = keep(placed.groupBy(*KEY).agg(F.collect_set("place").alias("anchors")), "anchor_places")
+    windows = map_batches(texts.join(listed, KEY), _windows, "window bigint, doc_id bigint, text_hash bigint, start int")
     windows = keep(windows, "candidate_windows")
     first = windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     later = windows.join(first.drop("last"), "window").where("doc_id > first")
-    return keep(later.groupBy("doc_id").agg(F.collect_list("start").alias("starts")), "repeated_windows")
+    return keep(later.groupBy(*KEY).agg(F.collect_set("start").alias("starts")), "repeated_windows")
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:
@@ -132,17 +137,18 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     one doc_id have equal results; differing texts under one doc_id don't take words from each other.
     """
     number = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(LAST_ID))
-    texts = documents.select(number.alias("doc_id"), F.col("text").cast("string").alias("text"))
-    digests = keep(map_batches(texts, _digest_words, "doc_id bigint, n_words bigint, digest binary"), "word_digests")
+    text = F.col("text").cast("string")
+    texts = documents.select(number.alias("doc_id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
+    digests = map_batches(texts, _digest_words, "doc_id bigint, text_hash bigint, n_words bigint, digest binary")
+    digests = keep(digests, "word_digests")
     # Of texts with the same words only the first can keep any: the others needn't be searched.
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first"))
-    firsts = keep(firsts, "first_copies")
-    known = digests.join(firsts, "digest")
-    starts = find_repeats(texts, firsts)
-    cut = map_batches(texts.join(starts, "doc_id"), _cut, "doc_id bigint, n_removed bigint, kept_text string")
-    cut = cut.select("doc_id", "n_removed", F.sha2("kept_text", 256).alias("cut_sha256"))
+    known = keep(digests.join(firsts, "digest"), "first_copies")
+    starts = find_repeats(texts, known.where("doc_id = first").select(*KEY).distinct())
+    cut = map_batches(texts.join(starts, KEY), _cut, "doc_id bigint, text_hash bigint, n_removed bigint, kept_text string")
+    cut = cut.select(*KEY, "n_removed", F.sha2("kept_text", 256).alias("cut_sha256")).dropDuplicates(KEY)
     copy = (F.col("first") < F.col("doc_id")) & (F.col("n_words") >= WINDOW)
-    return known.join(cut, "doc_id", "left").select(
+    return known.join(cut, KEY, "left").select(
         F.nullif("doc_id", F.lit(LAST_ID)).alias("doc_id"),
         "n_words",
         F.when(copy, F.col("n_words")).otherwise(F.coalesce("n_removed", F.lit(0))).cast("bigint").alias("n_removed"),

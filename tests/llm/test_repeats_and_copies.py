@@ -95,6 +95,16 @@ def test_repeated_passages(texts):
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in out} == want and len(out) == len(rows)
 
 
+def test_repeated_passages_of_texts_without_own_number(spark):
+    words = lambda name, n: [f"{name}{k}" for k in range(n)]
+    passage = words("p", 60)
+    kept = [(None, words("a", 5), 0), (None, words("b", 30), 30), (None, words("b", 30), 30), (7, words("c", 9), 9), (7, words("d", 40), 3)]
+    rows = [(1, " ".join(passage))] + [(i, " ".join([*own[:at], *passage, *own[at:]])) for i, own, at in kept]
+    out = repeated_passages.remove_repeats(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    want = [(1, 60, 0, " ".join(passage))] + [(i, 60 + len(own), 60, " ".join(own)) for i, own, _ in kept]
+    assert Counter(map(tuple, out)) == Counter((i, n, gone, hashlib.sha256(t.encode()).hexdigest()) for i, n, gone, t in want)
+
+
 def test_quality_rules(texts, spark):
     rows, documents = texts
     junk = [(2000 + i, " ".join(f"word{i}{k}%%%&&&" for k in range(60))) for i in range(5)]
