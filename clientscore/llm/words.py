@@ -43,9 +43,12 @@ def text_slices(column: pa.Array, max_bytes: int = 1 << 20) -> Iterator[tuple[in
         row = end
 
 
-def word_hashes(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of each word, and for each text the index of its first word (with a final end)."""
-    word = IS_WORD[data]
+def word_hashes(offsets: np.ndarray, data: np.ndarray, values: np.ndarray = BYTE_VALUE) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each word, and for each text the index of its first word (with a final end).
+
+    `values` has a number for each byte, 0 for those that part words; bytes of equal number are equal.
+    """
+    word = values[data] != 0
     start = word.copy()
     start[1:] &= ~word[:-1]
     first = offsets[:-1][np.diff(offsets) > 0]
@@ -57,8 +60,8 @@ def word_hashes(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.n
     lengths = np.diff(starts, append=len(data))
     place = np.arange(starts[0], len(data)) - np.repeat(starts, lengths)
     powers = np.cumprod(np.full(int(lengths.max()), BASE))
-    values = BYTE_VALUE[data[starts[0] :]] * powers[place]
-    return mix(np.add.reduceat(values, starts - starts[0])), bounds
+    moved = values[data[starts[0] :]] * powers[place]
+    return mix(np.add.reduceat(moved, starts - starts[0])), bounds
 
 
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
