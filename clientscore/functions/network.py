@@ -94,7 +94,8 @@ def sql_double(x: float) -> str:
     return f"CAST('{float(x)!r}' AS DOUBLE)" if not math.isfinite(x) else f"{float(x)!r}D"
 
 
-def _activate_sql(v: str, activation: str) -> str:
+def activate_sql(v: str, activation: str) -> str:
+    """The activation of a unit's sum `v` as SQL text."""
     if activation == "relu":
         # max(0, v) naming v once; the scorer's inputs are never NULL (they are read
         # with NULL as 0 and validated first), so greatest's NULL handling never applies
@@ -111,7 +112,7 @@ def _activate_sql(v: str, activation: str) -> str:
 def unit_sql(inputs: Sequence[str], weights: Sequence[float], bias: float, activation: str) -> str:
     """act(bias + sum_i w_i * x_i) as SQL text, the terms added in input order."""
     terms = " + ".join(f"({x} * {sql_double(w)})" for x, w in zip(inputs, weights))
-    return _activate_sql(f"({sql_double(bias)} + ({terms}))", activation)
+    return activate_sql(f"({sql_double(bias)} + ({terms}))", activation)
 
 
 def apply_network(

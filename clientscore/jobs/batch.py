@@ -7,6 +7,8 @@ below `spark.checkpoint.dir` and return the result read back from what they wrot
 
 from __future__ import annotations
 
+import datetime as dt
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 
 from clientscore.config import DEFAULT_CAP
 from clientscore.operators import capture as CAP
+from clientscore.operators import changes as CH
 from clientscore.operators import messages as M
 from clientscore.operators import quota as Q
 from clientscore.operators import recommend as REC
@@ -23,6 +26,7 @@ from clientscore.operators import runs as RUN
 from clientscore.operators import scoring as S
 from clientscore.operators import writeback as WB
 from clientscore.operators import fitting as FIT
+from clientscore.operators.changes import newest_rows
 from clientscore.plans import job as JOB
 from clientscore.plans import scoring as PLAN
 from clientscore.runtime import checkpoint_root, new_run_dir, path_exists, spread_for_cpu, write_table
@@ -204,6 +208,14 @@ def score_risk_udf(spark: SparkSession, base_dir: str) -> DataFrame:
     return PLAN.score_records(_records(t), _model(t, S.UDF))
 
 
+def explain_risk_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    model = _model(t)
+    parts = S.explain_scores(R.prepare_features(_records(t)), model.means, model.scales, model.network)
+    names = F.broadcast(t.scaler_stats.select("feature_index", "feature"))  # one row for each model input, as loading has checked
+    return parts.join(names, "feature_index").select("id", "feature_index", "feature", "contribution")
+
+
 def feature_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return REP.feature_drift(R.prepare_features(t.needs), t.scaler_stats)
@@ -255,6 +267,13 @@ def product_demand(spark: SparkSession, base_dir: str, cap: int = DEFAULT_CAP) -
     return REC.product_demand(PLAN.scored_with_categories(t.notifications, t.needs, _model(t), cap), t.products)
 
 
+def client_product_shortlist(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five products for each client that come closest to the risk of its newest record."""
+    t = Tables(spark, base_dir)
+    newest = REC.newest_of_clients(PLAN.score_records(_records(t), _model(t), keep=("client_id", "created_at")))
+    return write_table(REC.product_shortlists(newest, t.products), os.path.join(new_run_dir(spark, "shortlists"), "shortlists"))
+
+
 def recommend_from_stored_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return WB.recommend_from_stored_scores(t.score_log, t.needs, t.products)
@@ -339,20 +358,16 @@ def announce_missed_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _run_scoring_job(
-    spark: SparkSession, t: Tables, job: str, cap: int, quota_state: DataFrame | None = None,
-    seq_range: tuple[int, int] | None = None,
+    spark: SparkSession, t: Tables, job: str, cap: int, quota_state: DataFrame | None = None, with_pairs: bool = True
 ) -> JOB.ScoringOutputs:
-    """The scoring job over the whole dump; the updated records are written beside its outputs.
+    """The scoring job over the whole dump, with its outputs in a folder of their own.
 
-    Its batch id follows those in the score log, so that its scores count as the latest.
+    Scores reach the records through `write_back` of `operators.writeback`, which joins them by id.
     """
     run = new_run_dir(spark, job)
     place = lambda name: os.path.join(run, name)
-    last = t.score_log.agg(F.max("batch_id")).first()[0]
     return JOB.run_scoring_job(
-        t.notifications, t.needs, t.products, _model(t), place,
-        write_back=lambda scored: write_table(WB.write_back(t.needs, scored.dropDuplicates(["id"])), place("needs")),
-        cap=cap, quota_state=quota_state, seq_range=seq_range, batch_id=0 if last is None else last + 1, run_id=os.path.basename(run),
+        t.notifications, t.needs, t.products, _model(t), place, cap=cap, quota_state=quota_state, with_pairs=with_pairs
     )
 
 
@@ -370,25 +385,53 @@ def score_requests_resume(spark: SparkSession, base_dir: str, cap: int = DEFAULT
     return out.scored
 
 
+def _replays(spark: SparkSession, base_dir: str) -> str:
+    """Where the replays of a data folder are kept."""
+    digest = hashlib.sha256(os.path.normpath(base_dir).encode()).hexdigest()[:16]
+    return os.path.join(checkpoint_root(spark), "clientscore", "replays", digest)
+
+
 def replay_range_scoring(
     spark: SparkSession, base_dir: str, seq_from: int | None = None, seq_to: int | None = None, cap: int = DEFAULT_CAP
 ) -> DataFrame:
     """Rescore the requests admitted in [seq_from, seq_to].
 
-    A missing bound is the start or the end of the log. `replayed_scores` gives the scores of all
-    replays, where the newest replaces earlier ones, also if their ranges only overlap.
+    A missing bound is the start or the end of the log. Scores are stored by the message that asked for
+    them: in `replayed_scores` this replay takes the place of all earlier ones in its range.
     """
     t = Tables(spark, base_dir)
     if seq_from is None or seq_to is None:
         lo, hi = t.notifications.agg(F.min("seq"), F.max("seq")).first()
         seq_from = (lo or 0) if seq_from is None else seq_from
         seq_to = (hi or 0) if seq_to is None else seq_to
-    return _run_scoring_job(spark, t, "replay", cap, seq_range=(seq_from, seq_to)).scored
+    folder = _replays(spark, base_dir)
+    attempt = JOB.Attempt.begin(t.notifications.where(F.col("seq").between(seq_from, seq_to)))
+    run = attempt.progress_id
+    out = JOB.run_scoring_job(
+        t.notifications, t.needs, t.products, _model(t), lambda name: os.path.join(folder, name, f"run={run}"),
+        cap=cap, seq_range=(seq_from, seq_to), attempt=attempt,
+    )
+    # The range is noted last, so that a replay that fails changes nothing.
+    note = spark.createDataFrame([(run, seq_from, seq_to)], "run BIGINT, seq_from BIGINT, seq_to BIGINT")
+    write_table(note.coalesce(1), os.path.join(folder, "ranges"), mode="append")
+    return out.scored
 
 
-def replayed_scores(spark: SparkSession) -> DataFrame:
-    """The newest score of every record that any replay has scored."""
-    return WB.latest_scores(spark.read.parquet(os.path.join(checkpoint_root(spark), "clientscore", "replay", "*", "score_log")))
+def replayed_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The scores of all replays of a data folder, one for each record.
+
+    For every message only the last replay that covers it counts: a record that it could no longer
+    score is gone, whatever earlier replays said.
+    """
+    folder = _replays(spark, base_dir)
+    ranges = spark.read.parquet(os.path.join(folder, "ranges")).select("run", "seq_from", "seq_to")
+    admitted = spark.read.parquet(os.path.join(folder, "admitted")).select("run", "seq", "id")
+    # One row for each replay ever made, so the list of later ranges is short.
+    later = F.broadcast(ranges.select(F.col("run").alias("later"), "seq_from", "seq_to"))
+    covered = (F.col("later") > F.col("run")) & F.col("seq").between(F.col("seq_from"), F.col("seq_to"))
+    valid = admitted.join(F.broadcast(ranges.select("run")), "run").join(later, covered, "left_anti")
+    scored = spark.read.parquet(os.path.join(folder, "scored")).select("run", *PLAN.RESULT_COLUMNS)
+    return newest_rows(scored.join(valid.select("run", "id").distinct(), ["run", "id"]), "run").select(*PLAN.RESULT_COLUMNS)
 
 
 def rescore_all_records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -402,6 +445,30 @@ def rescore_all_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return result
 
 
+def rescore_changed_records(
+    spark: SparkSession, base_dir: str, since: dt.datetime | None = None, marks: str | None = None
+) -> DataFrame:
+    """Score the records that clients changed, as the change log left them.
+
+    Give `since` to take only changes with a later time. Or give a folder as `marks`, the same one each
+    time: a run then takes all that was committed after the run before, also changes whose time is
+    earlier than others that were scored already. Without both every change counts.
+    """
+    t = Tables(spark, base_dir)
+    run = new_run_dir(spark, "rescore_changed")
+    after = None
+    if marks is not None and path_exists(spark, marks):
+        after = spark.read.parquet(marks).agg(F.max("last_change")).first()[0]
+    current = write_table(CH.changed_records(t.needs_changes, since, after), os.path.join(run, "records"))
+    scored = PLAN.score_and_count(spread_for_cpu(current), _model(t), t.products)
+    result = write_table(scored, os.path.join(run, "scored"))
+    write_table(WB.write_back(current, result), os.path.join(run, "needs"))
+    write_table(R.reject_invalid_records(current), os.path.join(run, "record_rejects"))
+    mark = t.needs_changes.agg(F.max("change_id").alias("last_change"), F.max("updated_at").alias("last_time"))
+    write_table(mark, marks or os.path.join(run, "marks"), mode="append")
+    return result
+
+
 def _rescored(t: Tables) -> DataFrame:
     return PLAN.score_and_count(_records(t), _model(t), t.products)
 
@@ -439,7 +506,7 @@ def reject_counts_by_reason(spark: SparkSession, base_dir: str) -> DataFrame:
 def scoring_funnel(spark: SparkSession, base_dir: str, cap: int = DEFAULT_CAP) -> DataFrame:
     """Reconcile one run of the scoring job: how many messages survive each stage.
 
-    The job runs with all its outputs, and every figure is counted from what it wrote.
+    Every figure is counted from what the job wrote; pairs are the sum of the product counts.
     """
-    out = _run_scoring_job(spark, Tables(spark, base_dir), "scoring_funnel", cap)
-    return PLAN.funnel_from_outputs(out.classified, out.admitted, out.records, out.scored, out.pairs)
+    out = _run_scoring_job(spark, Tables(spark, base_dir), "scoring_funnel", cap, with_pairs=False)
+    return PLAN.funnel_from_outputs(out.classified, out.admitted, out.records, out.scored)

@@ -606,3 +606,62 @@ EXPECTED_SQL.update({
     "product_demand": PRODUCT_DEMAND_SQL,
     "capture_new_records": CAPTURE_NEW_RECORDS_SQL,
 })
+
+
+# --- changed records, outcomes, shortlists ---------------------------------------------------
+
+# The records after the newest change of each.
+CURRENT_CTE = r"""
+newest AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY change_id DESC) AS rk
+                   FROM (SELECT DISTINCT * FROM needs_changes)) WHERE rk = 1
+),
+current_needs AS (
+    SELECT * FROM needs WHERE id NOT IN (SELECT id FROM newest)
+    UNION ALL BY NAME
+    SELECT * EXCLUDE (change_id, deleted, updated_at, rk) FROM newest WHERE NOT deleted
+)
+"""
+
+SYNC_NEEDS_SQL = _with(CURRENT_CTE) + "SELECT * FROM current_needs"
+
+RESCORE_CHANGED_RECORDS_SQL = _with(
+    CURRENT_CTE, FEATURES_CTE.replace("FROM needs", "FROM current_needs WHERE id IN (SELECT id FROM newest)"), SCORES_CTE, COUNTS_CTE
+) + "SELECT s.id, s.client_id, s.risk_propensity, s.financial_status, c.n_products FROM scores s JOIN counts c USING (id)"
+
+SCORE_INTO_NEEDS_SQL = _with(MESSAGES_CTE, ADMITTED_CTE, FEATURES_CTE, SCORES_CTE) + """
+SELECT n.* REPLACE (
+    CASE WHEN s.id IS NULL THEN n.risk_propensity ELSE s.risk_propensity END AS risk_propensity,
+    CASE WHEN s.id IS NULL THEN n.financial_status ELSE s.financial_status END AS financial_status)
+FROM needs n LEFT JOIN (SELECT * FROM scores WHERE id IN (SELECT id FROM admitted)) s USING (id)
+"""
+
+REQUEST_OUTCOMES_SQL = _with(MESSAGES_CTE, ADMITTED_CTE, FEATURES_CTE) + """
+SELECT c.seq, c.id_or_null AS id, c.client_or_null AS client_id,
+    CASE WHEN c.reason IS NOT NULL THEN c.reason WHEN a.seq IS NULL THEN 'over_quota' WHEN f.id IS NULL THEN 'unknown_id'
+         ELSE coalesce(f.reason, 'scored') END AS outcome
+FROM (SELECT *, CASE WHEN reason IS NULL THEN id END AS id_or_null, CASE WHEN reason IS NULL THEN client_id END AS client_or_null FROM classified) c
+LEFT JOIN admitted a USING (seq) LEFT JOIN featured f ON f.id = c.id_or_null
+"""
+
+CLIENT_PRODUCT_SHORTLIST_SQL = _with(FEATURES_CTE, SCORES_CTE) + """
+SELECT client_id, rank::INTEGER AS rank, id, product_id, product_name, risk FROM (
+    SELECT s.client_id, s.id, p.product_id, p.product_name, p.risk,
+           row_number() OVER (PARTITION BY s.client_id ORDER BY p.risk DESC, p.product_id) AS rank
+    FROM (SELECT s.*, row_number() OVER (PARTITION BY s.client_id ORDER BY v.created_at DESC, s.id DESC) AS rk
+          FROM scores s JOIN valid v USING (id) WHERE s.client_id IS NOT NULL) s
+    JOIN products p ON (p.income = s.income_investment OR p.accumulation = s.accumulation_investment)
+        AND NOT isnan(p.risk) AND p.risk <= s.risk_propensity
+    WHERE s.rk = 1
+) WHERE rank <= 5
+"""
+
+EXPECTED_SQL.update(
+    {
+        "sync_needs_stream": SYNC_NEEDS_SQL,
+        "rescore_changed_records": RESCORE_CHANGED_RECORDS_SQL,
+        "score_into_needs_stream": SCORE_INTO_NEEDS_SQL,
+        "request_outcomes_stream": REQUEST_OUTCOMES_SQL,
+        "client_product_shortlist": CLIENT_PRODUCT_SHORTLIST_SQL,
+    }
+)

@@ -71,3 +71,19 @@ def capture_new_records_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 def write_back_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     log = SJ.file_stream(spark, stream_path(base_dir, "score_log"), "score_log")
     return SJ.run_write_back_stream(spark, _tables(spark, base_dir), log, _paths(spark, "write_back_stream"))
+
+
+def score_into_needs_stream(spark: SparkSession, base_dir: str, cap: int = DEFAULT_CAP) -> DataFrame:
+    """The client records after the scoring stream has written its scores to them."""
+    paths = _paths(spark, "scoring_stream")
+    SJ.run_scoring_stream(spark, _tables(spark, base_dir), _topic(spark, base_dir), paths, cap)
+    return SJ.read_records(spark, _tables(spark, base_dir), paths)
+
+
+def request_outcomes_stream(spark: SparkSession, base_dir: str, cap: int = DEFAULT_CAP) -> DataFrame:
+    return SJ.run_outcomes_stream(spark, _tables(spark, base_dir), _topic(spark, base_dir), _paths(spark, "outcomes_stream"), cap)
+
+
+def sync_needs_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    changes = SJ.file_stream(spark, stream_path(base_dir, "needs_changes"), "needs_changes")
+    return SJ.run_sync_stream(spark, _tables(spark, base_dir), changes, _paths(spark, "sync_stream"))

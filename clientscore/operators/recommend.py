@@ -17,12 +17,17 @@ matching risks, and the request counts them inside its own row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clientscore.config import MAX_BROADCAST_ROWS
 
 
+#: Products that a risk step of a large catalogue has on average, and steps at most.
+RISKS_IN_STEP = 1000
+MAX_RISK_STEPS = 100_000
+
+
 def usable_products(products: DataFrame) -> DataFrame:
     """Products whose risk can ever pass the test (not NULL, not NaN)."""
     return products.where(F.col("risk").isNotNull() & ~F.isnan("risk")).select(
@@ -48,7 +53,9 @@ class KeyedCatalogue:
         self.accumulations = [int(v) for v in values["a"]]
         # A product sits under at most |accumulations| + 1 keys through its income and
         # |incomes| + 1 through its accumulation: only a table of bounded size is broadcast.
-        self.is_small = values["n"] * (len(self.incomes) + len(self.accumulations) + 2) <= broadcast_rows
+        size = values["n"] * (len(self.incomes) + len(self.accumulations) + 2)
+        self.is_small = size <= broadcast_rows
+        self.steps = 1 if self.is_small else min(MAX_RISK_STEPS, size // RISKS_IN_STEP + 1)
         spark = products.sparkSession
         keys = spark.createDataFrame(
             [(i, a) for i in [*self.incomes, None] for a in [*self.accumulations, None]],
@@ -69,10 +76,26 @@ class KeyedCatalogue:
             "_k_acc", F.when(acc.isin(*self.accumulations), acc)
         )
 
+    def risk_step(self, risk: Column) -> Column:
+        """Which of the catalogue's risk steps a risk or score lies in; a greater risk never has a smaller step."""
+        last = F.lit(self.steps - 1)
+        return F.least(F.greatest(F.floor(risk.cast("double") * self.steps), F.lit(0)), last).cast("int")
+
     def risk_lists(self) -> DataFrame:
-        """One row per key with the different risks of its matching products and how many have each."""
-        counts = self.rows.groupBy("k_inc", "k_acc", "risk").agg(F.count(F.lit(1)).alias("n"))
-        return counts.groupBy("k_inc", "k_acc").agg(F.collect_list(F.struct("risk", "n")).alias("_risks"))
+        """For each key and risk step the different risks of its products with their numbers, and how many products lie below.
+
+        A small catalogue has one step, and its few lists can be broadcast.
+        """
+        counts = self.rows.groupBy("k_inc", "k_acc", self.risk_step(F.col("risk")).alias("step"), "risk").agg(F.count(F.lit(1)).alias("n"))
+        lists = counts.groupBy("k_inc", "k_acc", "step").agg(F.collect_list(F.struct("risk", "n")).alias("_risks"), F.sum("n").alias("n"))
+        if self.steps > 1:
+            steps = lists.select("k_inc", "k_acc").distinct().withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(self.steps - 1))))
+            lists = steps.unionByName(lists, allowMissingColumns=True).groupBy("k_inc", "k_acc", "step").agg(
+                F.first("_risks", ignorenulls=True).alias("_risks"), F.sum("n").alias("n")
+            )
+        lower = Window.partitionBy("k_inc", "k_acc").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
+        lists = lists.select("k_inc", "k_acc", "step", "_risks", F.coalesce(F.sum("n").over(lower), F.lit(0)).alias("_below"))
+        return F.broadcast(lists) if self.is_small else lists
 
 
 def _key_match(req: DataFrame, keyed: DataFrame):
@@ -112,12 +135,13 @@ def with_product_counts(requests: DataFrame, products: "DataFrame | KeyedCatalog
     """`requests` (id, income_investment, accumulation_investment, risk_propensity, ...) plus a
     count of matching products, 0 when none; every request is kept."""
     kc = as_keyed(products)
-    lists = F.broadcast(kc.risk_lists())
-    req = kc.request_keys(requests)
+    lists = kc.risk_lists()
     score = F.col("risk_propensity").cast("float")
-    joined = req.join(lists, _key_match(req, lists), "left")
-    n = F.coalesce(F.aggregate("_risks", F.lit(0).cast("bigint"), lambda a, r: a + F.when(r["risk"] <= score, r["n"]).otherwise(0)), F.lit(0))
-    return joined.withColumn(out, n).drop("_k_inc", "_k_acc", "k_inc", "k_acc", "_risks")
+    req = kc.request_keys(requests).withColumn("_step", kc.risk_step(score))
+    joined = req.join(lists, _key_match(req, lists) & (req["_step"] == lists["step"]), "left")
+    in_step = F.aggregate("_risks", F.lit(0).cast("bigint"), lambda a, r: a + F.when(r["risk"] <= score, r["n"]).otherwise(0))
+    n = F.coalesce("_below", F.lit(0)) + F.coalesce(in_step, F.lit(0))
+    return joined.withColumn(out, n.cast("bigint")).drop("_k_inc", "_k_acc", "k_inc", "k_acc", "_risks", "_below", "step", "_step")
 
 
 def product_counts(requests: DataFrame, products: DataFrame) -> DataFrame:
@@ -127,14 +151,17 @@ def product_counts(requests: DataFrame, products: DataFrame) -> DataFrame:
     ).select("id", "n_products")
 
 
-def product_demand(requests: DataFrame, products: DataFrame) -> DataFrame:
+def product_demand(requests: DataFrame, products: DataFrame, catalogue: KeyedCatalogue | None = None) -> DataFrame:
     """Per catalogue product, how many of the scored requests it is recommended to (0 when none).
 
     Requests are first counted by category pair and the greatest catalogue risk that their score
     reaches; a product then gets the requests of its pairs that reach its own risk or a greater one.
     """
-    kc = as_keyed(products)
-    lists = F.broadcast(kc.risk_lists())
+    kc = catalogue or KeyedCatalogue(products)
+    if not kc.is_small:
+        demand = recommend_products(requests, kc).groupBy("product_id").agg(F.count(F.lit(1)).alias("n_requests"))
+        return _with_all_products(demand, products)
+    lists = kc.risk_lists()
     req = kc.request_keys(requests)
     score = F.col("risk_propensity").cast("float")
     reached = F.array_max(F.filter(F.col("_risks")["risk"], lambda r: r <= score))
@@ -144,11 +171,41 @@ def product_demand(requests: DataFrame, products: DataFrame) -> DataFrame:
     at_least = Window.partitionBy("k_inc", "k_acc").orderBy(F.desc("risk"))
     demand = rungs.withColumn("n", F.sum("n").over(at_least)).where("product_id IS NOT NULL")
     demand = demand.groupBy("product_id").agg(F.sum("n").alias("n_requests"))
+    return _with_all_products(demand, products)
+
+
+def _with_all_products(demand: DataFrame, products: DataFrame) -> DataFrame:
     return products.select("product_id").join(demand, "product_id", "left").select(
         "product_id", F.coalesce("n_requests", F.lit(0).cast("bigint")).alias("n_requests")
     )
 
 
+def newest_of_clients(scored: DataFrame) -> DataFrame:
+    """The last created record of each client (of equally old ones that with the greatest id); no client, no row."""
+    others = [c for c in scored.columns if c not in ("client_id", "created_at", "id")]
+    newest = F.max(F.struct("created_at", "id", *others)).alias("_newest")
+    return scored.where(F.col("client_id").isNotNull()).groupBy("client_id").agg(newest).select("client_id", "_newest.*")
+
+
+def product_shortlists(requests: DataFrame, products: DataFrame, k: int = 5, catalogue: KeyedCatalogue | None = None) -> DataFrame:
+    """The `k` matching products of greatest risk for each request: client_id, rank, id, product_id, product_name, risk.
+
+    Equal risks go by product_id. The products of a category pair are numbered from the lowest risk up.
+    A request that n products match then takes those numbered n, n - 1 and so on, which a join by
+    number finds without making the other pairs.
+    """
+    kc = catalogue or KeyedCatalogue(products)
+    upward = Window.partitionBy("k_inc", "k_acc").orderBy("risk", F.desc("product_id"))
+    numbered = kc.rows.withColumn("number", F.row_number().over(upward))
+    named = numbered.join(products.select("product_id", "product_name"), "product_id")
+    named = F.broadcast(named) if kc.is_small else named
+    counted = kc.request_keys(with_product_counts(requests, kc)).where("n_products > 0")
+    listed = counted.withColumn("rank", F.explode(F.sequence(F.lit(1), F.least(F.lit(k), F.col("n_products")).cast("int"))))
+    listed = listed.withColumn("_number", F.col("n_products") - F.col("rank") + 1)
+    joined = listed.join(named, _key_match(listed, named) & (listed["_number"] == named["number"]))
+    return joined.select("client_id", "rank", "id", "product_id", "product_name", "risk")
+
+
 def product_catalogue_issues(products: DataFrame) -> DataFrame:
     """One row per (product, issue) that makes it never or only partly match."""
     checks = [

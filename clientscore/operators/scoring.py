@@ -18,8 +18,11 @@ from clientscore.functions import features as FX
 from clientscore.functions.network import (
     DenseNetwork,
     ModelError,
+    activate_sql,
     apply_network,
     apply_network_udf,
+    sql_double,
+    unit_sql,
 )
 from clientscore.runtime import use_jit_sized_methods
 
@@ -206,3 +209,24 @@ def score_risk(
         "financial_status",
         *[c for c in carry if c not in SCORE_KEEP],
     )
+
+
+def explain_scores(features: DataFrame, means: Sequence[float], scales: Sequence[float], net: DenseNetwork) -> DataFrame:
+    """How much each input moved a score away from an average client's: id, feature_index, contribution.
+
+    A contribution is the score less the score with that scaled input at 0, its mean. The sums of the
+    first layer are worked out once; leaving out one input takes one product away from each of them.
+    """
+    use_jit_sized_methods(features.sparkSession)
+    first, rest = net.layers[0], DenseNetwork(net.layers[0].units, net.layers[1:])
+    inputs, sums, hidden = SCALED_COLS, [f"_z{u}" for u in range(first.units)], [f"_h{u}" for u in range(first.units)]
+    activated = lambda values: [f"{activate_sql(v, first.activation)} AS {h}" for v, h in zip(values, hidden)]
+    scaled = scale_columns(features, means, scales)
+    summed = scaled.selectExpr("id", *inputs, *[f"{unit_sql(inputs, w, b, 'linear')} AS {z}" for w, b, z in zip(first.weights, first.biases, sums)])
+    carried = ["id", *inputs, *sums]
+    whole = apply_network(summed.selectExpr(*carried, *activated(sums)), rest, hidden, "_score", keep=carried)
+    each = whole.select("id", "_score", *sums, F.posexplode(F.array(*inputs)).alias("feature_index", "_x"))
+    weights = [f"element_at(array({', '.join(map(sql_double, w))}), feature_index + 1)" for w in first.weights]
+    without = each.selectExpr("id", "_score", "feature_index", *activated([f"({z} - {w} * _x)" for z, w in zip(sums, weights)]))
+    changed = apply_network(without, rest, hidden, "_without", keep=["id", "_score", "feature_index"])
+    return changed.select("id", "feature_index", (F.col("_score") - F.col("_without")).alias("contribution"))

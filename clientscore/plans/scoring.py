@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clientscore.config import DEFAULT_CAP, INCOME_LAMBDA, WEALTH_LAMBDA
+from clientscore.config import DEFAULT_CAP, INCOME_LAMBDA, MAX_MODEL_WEIGHTS, WEALTH_LAMBDA
 from clientscore.functions.network import DenseNetwork
 from clientscore.operators import messages as M
 from clientscore.operators import quota as Q
@@ -39,14 +39,17 @@ class RiskModel:
     method: str = S.EXPRESSIONS
 
     @classmethod
-    def load(cls, scaler_stats: DataFrame, model_weights: DataFrame, method: str = S.EXPRESSIONS) -> "RiskModel":
+    def load(
+        cls, scaler_stats: DataFrame, model_weights: DataFrame, method: str = S.EXPRESSIONS, max_weights: int = MAX_MODEL_WEIGHTS
+    ) -> "RiskModel":
         """Validate both tables and stop with an error when either is not usable.
 
         Both are parameters of the job, fetched once and validated with the rules of `validate_scaler`
-        and `validate_model`. `method` says how to score (see `operators.scoring.score_risk`).
+        and `validate_model`. `method` says how to score (see `operators.scoring.score_risk`), and
+        `max_weights` how large a network the executors can hold.
         """
         means, scales = S.load_scaler(scaler_stats)
-        return cls(tuple(means), tuple(scales), S.load_network(model_weights), method=method)
+        return cls(tuple(means), tuple(scales), S.load_network(model_weights, max_weights=max_weights), method=method)
 
 
 def score_records(needs: DataFrame, model: RiskModel, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -116,7 +119,7 @@ def reject_counts_by_reason(notifications: DataFrame, needs: DataFrame) -> DataF
 
 
 def funnel_from_outputs(
-    classified: DataFrame, admitted: DataFrame, records: DataFrame, scored: DataFrame, pairs: DataFrame
+    classified: DataFrame, admitted: DataFrame, records: DataFrame, scored: DataFrame
 ) -> DataFrame:
     """Stage counts from the scoring job's written tables (classified rows may hold copies)."""
     spark = classified.sparkSession
@@ -126,8 +129,7 @@ def funnel_from_outputs(
     n_messages, n_accepted = msg["messages"], int(msg["accepted"] or 0)
     n_admitted = admitted.count()
     found = records.count()
-    n_scored = scored.count()
-    n_pairs = pairs.count()
+    n_scored, n_pairs = scored.agg(F.count("*"), F.coalesce(F.sum("n_products"), F.lit(0))).first()
     rows = [
         ("messages", n_messages),
         ("accepted", n_accepted),

@@ -7,6 +7,8 @@ a restarted driver finds it again. Each run takes a fresh sub-folder; nothing is
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import time
 import uuid
 
@@ -16,10 +18,17 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; an error when the session names none."""
-    root = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None) or spark.conf.get(CHECKPOINT_CONF, None)
+    """The session's shared checkpoint folder.
+
+    A session on one machine that names none gets a temporary folder. On a cluster that is an error,
+    since the other machines could not read it.
+    """
+    context = spark.sparkContext
+    root = context.getConf().get(CHECKPOINT_CONF, None) or spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
-        current = spark.sparkContext._jsc.sc().getCheckpointDir()
+        if context._jsc.sc().getCheckpointDir().isEmpty() and re.match(r"local(\[|$)", context.master):
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        current = context._jsc.sc().getCheckpointDir()
         root = current.get() if current.isDefined() else None
     if not root:
         raise RuntimeError(
@@ -28,15 +37,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """The session's checkpoint folder; `fallback` is set only when the session names none."""
-    try:
-        return checkpoint_root(spark)
-    except RuntimeError:
-        spark.sparkContext.setCheckpointDir(fallback)
-        return checkpoint_root(spark)
-
-
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of `job` under the checkpoint root."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
@@ -58,6 +58,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(location)
 
 
+def numbered_folders(spark: SparkSession, path: str, name: str, after: int = -1) -> list[int]:
+    """The numbers n > `after` of the completely written tables `name`=n in the folder `path`, in order."""
+    if not path_exists(spark, path):
+        return []
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(location)
+    names = [status.getPath().getName() for status in found]
+    numbers = sorted(int(n.split("=")[1]) for n in names if n.startswith(f"{name}="))
+    return [n for n in numbers if n > after and path_exists(spark, os.path.join(path, f"{name}={n}", "_SUCCESS"))]
+
+
 def spread_for_cpu(df: DataFrame) -> DataFrame:
     """Spread a batch input over all cores before CPU-heavy per-row work.
 

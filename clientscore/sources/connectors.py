@@ -13,8 +13,8 @@ from clientscore.functions import payload as P
 from clientscore.operators.records import READ_COLUMNS
 from clientscore.sources.tables import NEEDS_COLUMNS
 
-#: More partitions than a topic can sensibly have.
-MAX_PARTITIONS = 1 << 20
+#: More messages than a partition of a topic will ever have; there is room for a million partitions.
+PARTITION_OFFSETS = 1 << 43
 
 
 def read_needs_jdbc(
@@ -85,27 +85,34 @@ def write_back_jdbc(
 
 
 def kafka_topic_stream(spark: SparkSession, servers: str, topic: str) -> DataFrame:
-    """The topic as a stream with the dump's columns.
-
-    Kafka has no global log position. `seq` is made of the offset and then the partition: it names one
-    message of the topic, and follows the order within each partition. Publishing keyed by client (see
-    `publish_kafka`) keeps each client's requests in one partition, so admission order per client holds.
-    """
-    raw = (
+    """The topic as a stream with the dump's columns."""
+    return topic_messages(
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
         .option("startingOffsets", "earliest")
         .load()
     )
-    return raw.select(
-        (F.col("offset") * MAX_PARTITIONS + F.col("partition")).alias("seq"),
+
+
+def topic_messages(broker_rows: DataFrame) -> DataFrame:
+    """Messages as a broker delivers them (partition, offset, key, value, and more) with the dump's columns.
+
+    A broker knows no position across partitions. `seq` is made of the partition and then the offset: it
+    names one message, and consecutive messages of a partition have consecutive numbers, so that the
+    quota ranks them in blocks. Publishing keyed by client (see `publish_kafka`) keeps each client's
+    requests in one partition, so the order in which they are admitted holds.
+    """
+    given = set(broker_rows.columns)
+    optional = lambda name, kind: F.col(name) if name in given else F.lit(None).cast(kind)
+    return broker_rows.select(
+        (F.col("partition").cast("bigint") * PARTITION_OFFSETS + F.col("offset")).alias("seq"),
         F.col("key").alias("msg_key"),
         "value",
-        "topic",
+        optional("topic", "string").alias("topic"),
         F.col("partition").alias("partition_id"),
         F.col("offset").alias("log_offset"),
-        F.col("timestamp").alias("published_at"),
+        optional("timestamp", "timestamp").alias("published_at"),
     )
 
 

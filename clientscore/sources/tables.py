@@ -28,6 +28,11 @@ SCHEMAS = {
         "ended_at TIMESTAMP, input_rows BIGINT, output_rows BIGINT"
     ),
     "quota_state": "client_id BIGINT, admitted INT, last_batch_id BIGINT, updated_at TIMESTAMP",
+    "needs_changes": (
+        "change_id BIGINT, id BIGINT, deleted BOOLEAN, updated_at TIMESTAMP, age INT, gender INT, family_members INT, "
+        "financial_education FLOAT, risk_propensity FLOAT, income FLOAT, wealth FLOAT, income_investment INT, "
+        "accumulation_investment INT, financial_status FLOAT, client_id BIGINT, created_at TIMESTAMP"
+    ),
     "products": "product_id BIGINT, product_name STRING, income INT, accumulation INT, risk FLOAT",
     "scaler_stats": "feature_index INT, feature STRING, mean DOUBLE, scale DOUBLE",
     "model_weights": "layer INT, unit INT, source INT, weight DOUBLE, activation STRING",

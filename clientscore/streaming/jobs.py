@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from clientscore.config import DEFAULT_CAP
 from clientscore.functions import payload as P
 from clientscore.operators import capture as CAP
+from clientscore.operators import changes as CH
 from clientscore.operators import messages as M
+from clientscore.operators import records as R
 from clientscore.operators import writeback as WB
 from clientscore.plans import job as JOB
 from clientscore.plans import scoring as PLAN
@@ -70,7 +72,10 @@ def _run(
 
 
 def _read_batches(spark: SparkSession, paths: StreamPaths, name: str, schema: str) -> DataFrame:
-    path = os.path.join(paths.output, name)
+    return _read_all(spark, os.path.join(paths.output, name), schema)
+
+
+def _read_all(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     names = [part.strip().split(" ")[0] for part in schema.split(",")]
@@ -112,28 +117,35 @@ def run_scoring_stream(
     cap: int = DEFAULT_CAP,
     available_now: bool = True,
     write_back: Callable[[DataFrame, int], None] | None = None,
+    with_outcomes: bool = False,
 ) -> DataFrame:
     """Run the scoring job on every micro-batch until the source is drained; returns all scored rows so far.
 
     `tables` opens the other tables, anew for each micro-batch; anything with the attributes needs,
     products, scaler_stats and model_weights will do. `write_back` updates the records from scored
     rows and the batch id, and must bear being called twice with the same batch. Without it the scores
-    go to a copy of `needs`, which `read_records` returns.
+    stay beside the records, and `read_records` returns both together. `with_outcomes` also writes what
+    became of each message (`read_outcomes`).
     """
     first = tables()
     model = PLAN.RiskModel.load(first.scaler_stats, first.model_weights)
-    update = write_back or STATE.StoredRecords(lambda: tables().needs, paths.output).update
+    scores = STATE.newest_scores(paths.output)
     run_id = uuid.uuid4().hex
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        now = tables()
+        now, spark = tables(), batch.sparkSession
+        messages = STATE.new_messages(batch, paths.state, batch_id)
+        attempt = JOB.Attempt.begin(messages, run_id, batch_id)
+        attempt.log(spark, os.path.join(paths.output, "attempts"))
+        place = lambda name: batch_dir(paths.output, name, batch_id)
         out = JOB.run_scoring_job(
-            STATE.new_messages(batch, paths.state, batch_id), now.needs, now.products, model,
-            place=lambda name: batch_dir(paths.output, name, batch_id),
-            write_back=lambda scored: update(scored, batch_id),
-            cap=cap, quota_state=STATE.admitted_before(batch.sparkSession, paths.state, batch_id),
-            batch_id=batch_id, run_id=run_id,
+            messages, now.needs, now.products, model, place,
+            write_back=write_back and (lambda scored: write_back(scored, batch_id)),
+            cap=cap, quota_state=STATE.admitted_before(spark, paths.state, batch_id), attempt=attempt,
         )
+        scores.fold(spark, batch_id)
+        if with_outcomes:
+            write_table(JOB.request_outcomes(out.classified, out.admitted, out.records), place("outcomes"))
         STATE.save_admitted(out.admitted, paths.state, batch_id)
         STATE.save_positions(out.classified, paths.state, batch_id)
 
@@ -152,8 +164,14 @@ def read_pairs(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 
 def read_records(spark: SparkSession, tables: Callable[[], Tables], paths: StreamPaths) -> DataFrame:
-    """The records with the scores that the stream wrote to them."""
-    return STATE.StoredRecords(lambda: tables().needs, paths.output).read(spark)
+    """The records with the newest score that the stream gave them; all else is as stored."""
+    return WB.write_back(tables().needs, STATE.newest_scores(paths.output).read(spark))
+
+
+def read_request_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """The scored rows, each with n_requests, the number of admitted messages that named it."""
+    requests = read_admitted(spark, paths).groupBy("id").agg(F.count("*").alias("n_requests"))
+    return requests.join(read_scored(spark, paths), "id")
 
 
 def read_metrics(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -165,11 +183,64 @@ def read_metrics(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 
 def read_progress(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """The stream's finished micro-batches in the form of `batch_runs`, for the reports on it."""
-    rows = _read_batches(spark, paths, "metrics", JOB.METRICS)
-    return rows.select(
-        F.col("batch_id").alias("progress_id"), "run_id", "batch_id", "started_at", "ended_at", "input_rows", F.col("scored").alias("output_rows")
-    )
+    """All attempts at micro-batches in the form of `batch_runs`; failed ones have no end and no output."""
+    attempts = _read_all(spark, os.path.join(paths.output, "attempts"), JOB.ATTEMPT)
+    done = _read_batches(spark, paths, "metrics", JOB.METRICS).select("progress_id", "ended_at", F.col("scored").alias("output_rows"))
+    return attempts.join(done, "progress_id", "left").select(*[c.split()[0] for c in SCHEMAS["batch_runs"].split(", ")])
+
+
+# --- outcomes of all messages ---------------------------------------------------------------
+
+
+def run_outcomes_stream(
+    spark: SparkSession, tables: Callable[[], Tables], source: DataFrame, paths: StreamPaths, cap: int = DEFAULT_CAP, available_now: bool = True
+) -> DataFrame:
+    """Tell what becomes of every message of the topic, without scoring any; returns `read_outcomes`."""
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        place = lambda name: batch_dir(paths.output, name, batch_id)
+        before = STATE.admitted_before(batch.sparkSession, paths.state, batch_id)
+        classified, admitted = JOB.admit_messages(STATE.new_messages(batch, paths.state, batch_id), place, cap, before)
+        records = R.features_with_reason(R.lookup_needs(admitted, tables().needs)).select("id", "reason")
+        write_table(JOB.request_outcomes(classified, admitted, records), place("outcomes"))
+        STATE.save_admitted(admitted, paths.state, batch_id)
+        STATE.save_positions(classified, paths.state, batch_id)
+
+    _run(source, sink, paths, "outcomes", available_now)
+    return read_outcomes(spark, paths)
+
+
+def read_outcomes(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """One row for each message so far: seq, id, client_id and outcome."""
+    return _read_batches(spark, paths, "outcomes", "seq BIGINT, id BIGINT, client_id BIGINT, outcome STRING")
+
+
+# --- change log -----------------------------------------------------------------------------
+
+
+def _changes(paths: StreamPaths) -> STATE.NewestRows:
+    return STATE.NewestRows(paths.output, "changes", SCHEMAS["needs_changes"], ("change_id",))
+
+
+def run_sync_stream(
+    spark: SparkSession, tables: Callable[[], Tables], changes: DataFrame, paths: StreamPaths, available_now: bool = True
+) -> DataFrame:
+    """Follow the change log of the records, in any order; returns the records after all changes so far.
+
+    The newest change of each record is remembered, deletions too, so an older one that comes later
+    has no effect.
+    """
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        _changes(paths).write(CH.newest_changes(batch), batch_id)
+
+    _run(changes, sink, paths, "sync", available_now)
+    return read_synced_records(spark, tables, paths)
+
+
+def read_synced_records(spark: SparkSession, tables: Callable[[], Tables], paths: StreamPaths) -> DataFrame:
+    """`needs` with the changes that the stream has seen."""
+    return CH.apply_changes(tables().needs, _changes(paths).read(spark))
 
 
 # --- per-minute load ------------------------------------------------------------------------
@@ -230,11 +301,10 @@ def run_write_back_stream(
     """
     valid = log_stream.where(F.col("risk_propensity").isNotNull() & ~F.isnan("risk_propensity"))
     current = valid.groupBy("id").agg(F.max(F.struct(*WB.ORDER_FIELDS)).alias("_best"))
-    records = STATE.StoredRecords(lambda: tables().needs, paths.output)
+    scores = STATE.newest_scores(paths.output, "latest")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        latest = write_table(batch.select("id", "_best.*"), batch_dir(paths.output, "latest", batch_id))
-        records.update(latest, batch_id)
+        scores.write(batch.select("id", "_best.risk_propensity", "_best.financial_status"), batch_id)
 
     _run(current, sink, paths, "write_back", available_now, mode="update")
-    return records.read(spark)
+    return WB.write_back(tables().needs, scores.read(spark))

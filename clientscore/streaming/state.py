@@ -6,22 +6,21 @@ replayed micro-batch therefore starts from the same state and replaces what it w
 
 from __future__ import annotations
 
+import math
 import os
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientscore.operators.writeback import write_back
-from clientscore.runtime import path_exists, write_table
-from clientscore.sources.tables import NEEDS_COLUMNS, SCHEMAS
+from clientscore.operators.changes import newest_rows
+from clientscore.runtime import numbered_folders, write_table
 
 POSITIONS = "partition_id INT, last_offset BIGINT"
 COUNTS = "client_id BIGINT, admitted BIGINT"
 #: Counts are added up after this many micro-batches, so that none reads more tables than that.
 ADDED_UP_EVERY = 50
-#: Records in a block of the stored record table.
-BLOCK_IDS = 1_000_000
+#: The newest rows are gathered after this many micro-batches.
+FOLDED_EVERY = 50
 
 
 def batch_dir(root: str, name: str, batch_id: int) -> str:
@@ -75,41 +74,50 @@ def save_admitted(admitted: DataFrame, root: str, batch_id: int) -> None:
         write_table(totals, batch_dir(root, "client_totals", batch_id))
 
 
-class StoredRecords:
-    """The record table as a stream keeps it: a copy of `needs` that takes scores by id.
+class NewestRows:
+    """The newest row of each id that a stream has written, kept beside the table that these rows change.
 
-    It is cut into blocks of ids, and an update rewrites only the blocks with its ids. Records inserted
-    into the source later join their block when it is next rewritten. New blocks are written aside
-    before they replace the old ones, so that an update that was cut short can be finished.
+    A micro-batch writes its own rows and nothing else, so its cost doesn't grow with the table. After
+    every `FOLDED_EVERY` micro-batches the newest rows so far are gathered in one table; reading takes
+    that and the few micro-batches after it. `order` names the columns that tell which row is newer;
+    `batch_id`, the number of the micro-batch, can be one of them.
     """
 
-    def __init__(self, source: Callable[[], DataFrame], root: str):
-        self.source = source
-        self.root = root
-        self.path = os.path.join(root, "needs")
-
-    def update(self, scores: DataFrame, batch_id: int) -> None:
-        """Set risk_propensity and financial_status of the records in `scores`; others are ignored."""
-        spark = scores.sparkSession
-        aside = batch_dir(self.root, "needs_updates", batch_id)
-        if not path_exists(spark, os.path.join(aside, "_SUCCESS")):
-            block = F.floor(F.col("id") / BLOCK_IDS).cast("bigint")
-            records = self.source().withColumn("block", block)
-            if path_exists(spark, self.path):
-                # One number for a million records.
-                touched = [r.block for r in scores.select(block.alias("block")).distinct().collect()]
-                stored = self._stored(spark).where(F.col("block").isin(touched))
-                inserted = records.where(F.col("block").isin(touched)).join(stored.select("id"), "id", "left_anti")
-                records = stored.unionByName(inserted)
-            merged = write_back(records, scores).withColumn("block", block).repartition("block")
-            merged.write.mode("overwrite").partitionBy("block").parquet(aside)
-        updated = spark.read.schema(f"{SCHEMAS['needs']}, block BIGINT").parquet(aside).repartition("block")
-        updated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("block").parquet(self.path)
-
-    def _stored(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(f"{SCHEMAS['needs']}, block BIGINT").parquet(self.path)
+    def __init__(self, root: str, name: str, schema: str, order: tuple[str, ...]):
+        self.root, self.name, self.schema, self.order = root, name, f"{schema}, batch_id BIGINT", order
+        self.folded = os.path.join(root, f"{name}_folded")
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Write the rows of a micro-batch in place of those of an earlier try at it."""
+        write_table(rows, batch_dir(self.root, self.name, batch_id))
+        self.fold(rows.sparkSession, batch_id)
+
+    def fold(self, spark: SparkSession, batch_id: int) -> None:
+        """Gather the newest rows if it is time to, after `batch_id` has been written."""
+        if (batch_id + 1) % FOLDED_EVERY == 0:
+            write_table(self._read(spark, batch_id - 1, batch_id), os.path.join(self.folded, f"upto={batch_id}"))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """All records with the scores written so far."""
-        records = self._stored(spark) if path_exists(spark, self.path) else self.source()
-        return records.select(*NEEDS_COLUMNS)
+        """The newest row of each id."""
+        return self._read(spark)
+
+    def _read(self, spark: SparkSession, last_fold: float = math.inf, last_batch: float = math.inf) -> DataFrame:
+        folds = [n for n in numbered_folders(spark, self.folded, "upto") if n <= last_fold]
+        start = folds[-1] if folds else -1
+        path = os.path.join(self.root, self.name)
+        batches = [n for n in numbered_folders(spark, path, "batch_id", after=start) if n <= last_batch]
+        rows = spark.createDataFrame([], self.schema)
+        if folds:
+            rows = rows.union(spark.read.schema(self.schema).parquet(os.path.join(self.folded, f"upto={start}")))
+        if batches:
+            tables = spark.read.schema(self.schema).option("basePath", path).parquet(*[batch_dir(self.root, self.name, n) for n in batches])
+            rows = rows.unionByName(tables)
+        return newest_rows(rows, *self.order)
+
+
+SCORES = "id BIGINT, risk_propensity FLOAT, financial_status FLOAT"
+
+
+def newest_scores(root: str, name: str = "scored") -> NewestRows:
+    """The scores that a stream writes to its output `name`; a later micro-batch has the newer ones."""
+    return NewestRows(root, name, SCORES, ("batch_id",))

@@ -8,7 +8,7 @@ from clientscore.jobs.expected_sql import EXPECTED_SQL
 from compare import compare_frames, duckdb_connection
 from conftest import data_dir
 
-STREAM_QUERIES = {"quota_admit_stream", "score_requests_stream", "requests_per_minute_stream", "write_back_stream"}
+STREAM_QUERIES = {name for name in EXPECTED_SQL if name.endswith("_stream")}
 BATCH_QUERIES = sorted(set(EXPECTED_SQL) - STREAM_QUERIES)
 
 
@@ -31,7 +31,10 @@ def test_stream_matches_sql_small(spark, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["parse_notifications", "quarantine_bad_messages", "quota_admit", "score_requests_batch", "write_back_scores"]
+    "name", [
+        "parse_notifications", "quarantine_bad_messages", "quota_admit", "score_requests_batch", "write_back_scores",
+        "sync_needs_stream", "rescore_changed_records", "request_outcomes_stream", "client_product_shortlist",
+    ]
 )
 def test_query_matches_sql_odd_rows(spark, name):
     import os

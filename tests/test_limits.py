@@ -9,15 +9,21 @@ from clientscore.streaming.jobs import StreamPaths, _read_batches
 from conftest import data_dir
 
 
-def test_catalogue_too_large_to_broadcast(spark):
+def test_catalogue_too_large_to_broadcast(spark, monkeypatch):
     products = spark.range(500).selectExpr("id AS product_id", "'p' AS product_name", "int(id % 2) AS income", "int(id % 3) AS accumulation", "float(id % 20 / 20) AS risk")
     requests = spark.range(40).selectExpr("id", "int(id % 2) AS income_investment", "int(id % 5) AS accumulation_investment", "float(id / 40) AS risk_propensity")
     small = recommend.recommend_products(requests, products)
     large = recommend.recommend_products(requests, recommend.KeyedCatalogue(products, broadcast_rows=10))
     assert small.count() == large.count() > 0 and small.exceptAll(large).count() == 0
-    counts = {r.id: r.n_products for r in recommend.product_counts(requests, products).collect()}
     pairs = {r.id: r["count"] for r in small.groupBy("id").count().collect()}
-    assert counts == {i: pairs.get(i, 0) for i in range(40)}
+    demand = {r.product_id: r.n_requests for r in recommend.product_demand(requests, products).collect()}
+    monkeypatch.setattr(recommend, "RISKS_IN_STEP", 100)
+    for rows in (10, 100_000):
+        catalogue = recommend.KeyedCatalogue(products, broadcast_rows=rows)
+        counts = {r.id: r.n_products for r in recommend.with_product_counts(requests, catalogue).collect()}
+        assert counts == {i: pairs.get(i, 0) for i in range(40)} and (catalogue.steps > 1) == (rows == 10)
+    large = recommend.KeyedCatalogue(products, broadcast_rows=10)
+    assert {r.product_id: r.n_requests for r in recommend.product_demand(requests, products, large).collect()} == demand
 
 
 def test_replay_without_bounds_covers_the_log(spark):
@@ -29,7 +35,7 @@ def test_overlapping_replays_leave_one_score_for_each_record(spark):
     base = data_dir("sf0.001")
     first = batch.replay_range_scoring(spark, base, 0, 400).select("id")
     second = batch.replay_range_scoring(spark, base, 200, 600).select("id")
-    scores = batch.replayed_scores(spark)
+    scores = batch.replayed_scores(spark, base)
     assert first.intersect(second).count() > 0
     assert scores.count() == scores.select("id").distinct().count()
     assert first.union(second).join(scores, "id", "left_anti").count() == 0

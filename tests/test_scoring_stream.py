@@ -2,12 +2,17 @@
 
 import json
 import os
+from types import SimpleNamespace
 
+import pytest
 from pyspark.sql import functions as F
 
+from clientscore.operators import quota as Q
+from clientscore.operators import records as R
 from clientscore.operators import runs
 from clientscore.plans import scoring as PLAN
 from clientscore.operators import writeback as WB
+from clientscore.sources.connectors import topic_messages
 from clientscore.sources.tables import SCHEMAS, Tables
 from clientscore.streaming import jobs as SJ
 from clientscore.streaming import state as STATE
@@ -28,10 +33,11 @@ def _parts(spark, base, folder):
         yield
 
 
-def test_scores_reach_the_records_across_restarts_and_replays(spark, scratch_dir):
+def test_scores_reach_the_records_across_restarts_and_replays(spark, scratch_dir, monkeypatch):
     base, cap = data_dir("sf0.001"), 20
     topic, paths = os.path.join(scratch_dir, "topic"), SJ.StreamPaths.under(os.path.join(scratch_dir, "job"))
     tables = lambda: Tables(spark, base)
+    monkeypatch.setattr(STATE, "FOLDED_EVERY", 2)
     for _ in _parts(spark, base, topic):  # each file meets a newly started stream
         stream = SJ.file_stream(spark, topic + "/*", "notifications", max_files_per_trigger=1)
         scored = SJ.run_scoring_stream(spark, tables, stream, paths, cap)
@@ -47,9 +53,14 @@ def test_scores_reach_the_records_across_restarts_and_replays(spark, scratch_dir
     assert len(metrics) == 3 and all(m.written_back == m.scored > 0 for m in metrics)
     assert runs.batch_throughput(SJ.read_progress(spark, paths)).count() == 3
 
-    last = spark.read.parquet(STATE.batch_dir(paths.output, "scored", 2))
-    STATE.StoredRecords(lambda: tables().needs, paths.output).update(last, 2)
+    # Without the note that the last micro-batch ended, the next start processes it again.
+    for name in (os.path.join(paths.checkpoint, "scoring", "commits", n) for n in ("2", ".2.crc")):
+        os.remove(name)
+    again = SJ.run_scoring_stream(spark, tables, stream, paths, cap)
+    assert _rows(again.select("id", "n_products")) == _rows(expected.select("id", "n_products"))
     assert _rows(SJ.read_records(spark, tables, paths)) == records
+    summary = runs.run_summary(SJ.read_progress(spark, paths)).collect()
+    assert len(summary) == 4 and sum(r.failed for r in summary) == 1
 
 
 def test_offsets_that_repeat_across_partitions_lose_nothing(spark, scratch_dir):
@@ -66,6 +77,56 @@ def test_offsets_that_repeat_across_partitions_lose_nothing(spark, scratch_dir):
     assert [(r.n_messages, r.n_clients) for r in minutes.collect()] == [(5, 1)]
 
 
+def test_attempts_that_fail_stay_in_the_log(spark, scratch_dir):
+    base, topic = data_dir("sf0.001"), os.path.join(scratch_dir, "topic")
+    next(_parts(spark, base, topic))
+    paths = SJ.StreamPaths.under(os.path.join(scratch_dir, "job"))
+    source = lambda: SJ.file_stream(spark, topic + "/*", "notifications")
+    broken = SimpleNamespace(**{t: getattr(Tables(spark, base), t) for t in ("needs", "scaler_stats", "model_weights")}, products=spark.range(1))
+    with pytest.raises(Exception):
+        SJ.run_scoring_stream(spark, lambda: broken, source(), paths)
+    SJ.run_scoring_stream(spark, lambda: Tables(spark, base), source(), paths)
+    progress = SJ.read_progress(spark, paths)
+    failed, done = sorted(progress.collect(), key=lambda r: r.progress_id)
+    assert failed.ended_at is None and failed.output_rows is None and failed.input_rows == done.input_rows > 0
+    assert done.ended_at >= done.started_at and failed.batch_id == done.batch_id == 0
+    counted = runs.batch_row_counts(progress).first()
+    assert (counted.attempts, counted.completed, counted.output_rows) == (2, True, done.output_rows)
+
+
+def test_outcomes_over_restarts(spark, scratch_dir):
+    base, cap = data_dir("sf0.001"), 20
+    topic, paths = os.path.join(scratch_dir, "topic"), SJ.StreamPaths.under(os.path.join(scratch_dir, "job"))
+    tables = lambda: Tables(spark, base)
+    for _ in _parts(spark, base, topic):
+        outcomes = SJ.run_outcomes_stream(spark, tables, SJ.file_stream(spark, topic + "/*", "notifications"), paths, cap)
+    whole = SJ.StreamPaths.under(os.path.join(scratch_dir, "whole"))
+    SJ.run_scoring_stream(spark, tables, SJ.file_stream(spark, topic + "/part-[02]", "notifications"), whole, cap, with_outcomes=True)
+    rows = _rows(outcomes)
+    assert len(rows) == tables().notifications.select("seq").distinct().count() == len({r[0] for r in rows})
+    in_both = {r[0] for r in _rows(SJ.read_outcomes(spark, whole))}
+    assert in_both < {r[0] for r in rows}
+    assert {"over_quota", "scored", "unknown_id", "not_json"} <= {r[3] for r in rows}
+    scored = PLAN.admitted_requests(tables().notifications, cap).join(R.prepare_features(tables().needs), "id", "left_semi")
+    assert {r[0] for r in rows if r[3] == "scored"} == {r.seq for r in scored.collect()}
+
+
+def test_topic_known_by_partition_and_offset(spark, scratch_dir):
+    topic, cap = os.path.join(scratch_dir, "topic"), 3
+    # (partition, offset, id, client); clients keep to a partition, and the last file repeats an offset.
+    parts = [[(0, 0, 1, 7), (0, 1, 2, 7), (1, 0, 9, 8)], [(1, 1, 9, 8), (0, 2, 1, 7), (0, 3, 4, 7)], [(0, 3, 4, 7), (0, 4, 5, 7), (1, 2, 3, 8), (1, 3, 1, 8)]]
+    schema = "partition INT, offset BIGINT, key BINARY, value BINARY"
+    for k, rows in enumerate(parts):
+        data = [(p, o, str(c).encode(), json.dumps({"id": i, "client_id": c}).encode()) for p, o, i, c in rows]
+        spark.createDataFrame(data, schema).coalesce(1).write.parquet(os.path.join(topic, f"part-{k}"))
+    for per_batch in (1, 3):
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch).parquet(topic + "/*")
+        admitted = SJ.run_quota_stream(spark, topic_messages(stream), SJ.StreamPaths.under(os.path.join(scratch_dir, f"job{per_batch}")), cap)
+        assert sorted(r.id for r in admitted.collect()) == [1, 1, 2, 3, 9, 9]
+    seqs = topic_messages(spark.read.schema(schema).parquet(topic + "/*")).select((F.col("seq") / Q.BLOCK_SEQS).cast("bigint")).distinct().count()
+    assert seqs == 2
+
+
 def test_counts_are_added_up_now_and_then(spark, scratch_dir, monkeypatch):
     monkeypatch.setattr(STATE, "ADDED_UP_EVERY", 2)
     one = spark.sql("SELECT 7L AS client_id UNION ALL SELECT NULL")
