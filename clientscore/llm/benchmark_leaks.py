@@ -15,11 +15,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientscore.llm.tables import read_corpus, ship_package
+from clientscore.llm.tables import keep, read_corpus, ship_package
+from clientscore.runtime import new_run_dir, write_table
 
 #: Edits allowed, as a share of the item's length.
 ERROR_SHARE = 0.05
-#: Shorter items are found everywhere by chance and are not searched for.
+#: Shorter items must be found unchanged and as whole words.
 MIN_CHARS = 25
 #: Characters of items that one pass over the documents searches for.
 BLOCK_CHARS = 5_000_000
@@ -59,7 +60,7 @@ class LeakFinder:
     def __init__(self, items: list[tuple[int, str]], error_share: float):
         import ahocorasick
 
-        self.items = [(i, text, math.floor(error_share * len(text))) for i, text in items]
+        self.items = [(i, text, math.floor(error_share * len(text)) if len(text) >= MIN_CHARS else 0) for i, text in items]
         pieces: dict[str, list[tuple[int, int]]] = {}
         for n, (_, text, errors) in enumerate(self.items):
             cuts = [len(text) * k // (errors + 1) for k in range(errors + 2)]
@@ -73,10 +74,14 @@ class LeakFinder:
     def search(self, text: str) -> list[tuple[int, int]]:
         """(item_id, distance) of each item found in the text, in order of item_id."""
         starts: dict[int, set[int]] = {}
+        short: set[int] = set()
         for end, uses in self.automaton.iter(text):
             for n, place in uses:
-                starts.setdefault(n, set()).add(end + 1 - place)
-        found = []
+                if len(self.items[n][1]) >= MIN_CHARS:
+                    starts.setdefault(n, set()).add(end + 1 - place)
+                elif n not in short and not (text[end - place : end + 1 - place].isalnum() or text[end + 1 : end + 2].isalnum()):
+                    short.add(n)
+        found = [(self.items[n][0], 0) for n in short]
         for n, places in starts.items():
             item, pattern, errors = self.items[n]
             best, done = errors + 1, -1
@@ -93,7 +98,7 @@ class LeakFinder:
         return sorted(found)
 
 
-@functools.cache
+@functools.lru_cache(maxsize=1)
 def _finder(items: tuple[tuple[int, str], ...], error_share: float) -> LeakFinder:
     return LeakFinder(list(items), error_share)
 
@@ -109,28 +114,49 @@ def _search(block: tuple[tuple[int, str], ...], error_share: float):
     return find
 
 
-def leaks(text: Column, benchmark: DataFrame, error_share: float = ERROR_SHARE) -> Column:
-    """The items of `benchmark` (item_id, text) that a text holds: an array of item_id and distance.
+def item_blocks(benchmark: DataFrame, min_chars: int = 1) -> Iterator[tuple[tuple[int, str], ...]]:
+    """The items of `benchmark` (item_id, text) in blocks of bounded size, each fetched when it is needed.
 
-    A NULL or empty text holds none. Items without id, NULL or shorter than MIN_CHARS are not looked
-    for. The items are sent to the executors in blocks of bounded size, each searched for in turn.
+    Items without id or text, and those with fewer than `min_chars` characters, are left out.
     """
-    ship_package(benchmark.sparkSession)
     items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select(F.col("item_id").cast("bigint"), "text")
     blocks = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS
-    kind = "array<struct<item_id: bigint, distance: int>>"
-    columns = []
     for k in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == k).distinct().collect()
-        block = tuple(sorted((i, n) for i, t in rows if len(n := normal_form(t)) >= MIN_CHARS))
-        columns.append(F.pandas_udf(_search(block, error_share), kind)(text))
-    return columns[0] if blocks == 1 else F.concat(*columns)
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).distinct().collect()
+        yield tuple(sorted((i, n) for i, t in rows if len(n := normal_form(t)) >= min_chars))
+
+
+def leaks(text: Column, block: tuple[tuple[int, str], ...], error_share: float = ERROR_SHARE) -> Column:
+    """The items of a block that a text holds: an array of item_id and distance. NULL and empty texts hold none."""
+    return F.pandas_udf(_search(block, error_share), "array<struct<item_id: bigint, distance: int>>")(text)
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, error_share: float = ERROR_SHARE) -> DataFrame:
-    """Each pair of a document and a benchmark item in it: doc_id, item_id and distance (edits)."""
-    found = documents.select("doc_id", F.explode(leaks(F.col("text"), benchmark, error_share)).alias("leak"))
-    return found.select("doc_id", "leak.item_id", "leak.distance")
+    """Each pair of a document and a benchmark item in it: doc_id, item_id and distance (edits).
+
+    Items of fewer than `MIN_CHARS` characters count only where they stand unchanged, as whole words.
+    Each block of items is searched for in a pass of its own, which is written before the next begins.
+    """
+    spark = documents.sparkSession
+    ship_package(spark)
+    rows = documents.select(F.col("doc_id").cast("bigint"), "text")
+    path = new_run_dir(spark, "leaks")
+    result = write_table(spark.createDataFrame([], "doc_id bigint, item_id bigint, distance int"), path)
+    for block in item_blocks(benchmark):
+        found = rows.select("doc_id", F.explode(leaks(F.col("text"), block, error_share)).alias("leak"))
+        result = write_table(found.select("doc_id", "leak.item_id", "leak.distance"), path, mode="append")
+    return result
+
+
+def without_leaks(documents: DataFrame, benchmark: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+    """The documents that hold no item of `benchmark`.
+
+    Items shorter than `min_chars` stand in ordinary texts by chance and reject none.
+    """
+    ship_package(documents.sparkSession)
+    for k, block in enumerate(item_blocks(benchmark, min_chars)):
+        documents = (keep(documents, "without_leaks") if k else documents).where(F.size(leaks(F.col("text"), block)) == 0)
+    return documents
 
 
 def document_leaks(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -149,10 +149,10 @@ def is_held_out(doc_id: Column) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))) % 4 == 2
 
 
-def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
-    """About `size` rows, or all if there are fewer; the same ones in every run."""
-    share = min(1.0, size / max(1, rows.count()))
-    return rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)))
+def bounded_sample(rows: DataFrame, size: int, n_rows: int | None = None) -> DataFrame:
+    """About `size` of `n_rows` rows (counted if not given), or all if there are fewer; the same ones in every run."""
+    share = min(1.0, size / max(1, rows.count() if n_rows is None else n_rows))
+    return rows.where(F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1) <= int(share * (2**63 - 1024)))
 
 
 def learned_from(documents: DataFrame) -> pd.DataFrame:

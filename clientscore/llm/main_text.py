@@ -3,8 +3,12 @@
 The standard library's parser streams each page into lines, one for each block of text, and drops
 what can't be article text by its element (menus, forms, scripts, adverts, comments and so on).
 Each line has a ratio of text to tags; the ratios are smoothed with a Gaussian and split at a
-threshold into content and the rest. The container that holds most of the content by length is
-the content region, and all its lines are returned, so that headings and short paragraphs stay.
+threshold into content and the rest. The container that holds most of the content by length lies in
+the content region: the article around it, or else the container with the content lines and headings
+next to it. All lines of the region are returned, so that headings and short paragraphs stay.
+
+Class and id words such as "sidebar" are only a hint. An element that has one is dropped unless it
+holds the article, or stands in the article and reads like text by its ratio.
 """
 
 from __future__ import annotations
@@ -32,81 +36,144 @@ DROPPED = frozenset(
 )
 CONTAINERS = frozenset("article main section div td body html".split())
 CLOSES_P = BLOCKS - {"html", "body", "head"}
+_WORD = r"(?:^|[\s_-])(?:{})(?:$|[\s_-])"
+#: Elements with these words hold prose that isn't the article's, wherever they stand.
+FOREIGN = re.compile(
+    _WORD.format(
+        r"ads?|advert\w*|comments?|cookies?|consent|disqus|modal|newsletter|notice|popup|promo|replies|share|sharing|sidebar|"
+        r"social|sponsor\w*|subscribe"
+    ),
+    re.IGNORECASE,
+)
+#: Elements with these words are furniture unless they read like text.
 FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|masthead|menu|modal|"
-    r"nav|navbar|navigation|newsletter|notice|pager|pagination|popup|promo|related|replies|share|sharing|sidebar|"
-    r"skip|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
+    _WORD.format(
+        r"banner|breadcrumbs?|footer|header|masthead|menu|nav|navbar|navigation|pager|pagination|related|skip|toolbar|widget"
+    ),
     re.IGNORECASE,
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+ARTICLES = frozenset(["article", "main"])
+#: Characters for each tag from which an element in the article reads like text.
+TEXT_RATIO = 20
 ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu menubar toolbar".split())
 
 
+class _Element:
+    """An open or closed element: its tag, what it lies in, and the text and tags that it holds."""
+
+    def __init__(self, tag: str, parent: "_Element | None", dropped: bool, hint: str | None):
+        self.tag, self.parent, self.dropped, self.hint = tag, parent, dropped, hint
+        self.article = tag in ARTICLES or parent is not None and parent.article
+        self.holds_article = self.heads = False
+        self.length = self.tags = 0
+
+    def path(self) -> Iterator["_Element"]:
+        """The element and all around it, from the inside out."""
+        element = self
+        while element is not None:
+            yield element
+            element = element.parent
+
+    def is_furniture(self, total: int) -> bool:
+        """Whether the class words of the element are right about it, on a page with `total` characters of text."""
+        if self.hint is None or self.holds_article:
+            return False
+        if self.hint == "foreign":
+            return not (self.heads and 2 * self.length > total)
+        if self.article:
+            return not (self.heads or self.length >= TEXT_RATIO * self.tags)
+        return 2 * self.length <= total
+
+
 class _Lines(HTMLParser):
-    """Collects (text, tags in it, container) for each block of a page."""
+    """Collects (text, tags in it, element) for each block of a page."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
-        self.stack: list[tuple[str, bool, int]] = []  # tag, dropped, number of the element
+        self.lines: list[tuple[str, int, _Element | None]] = []
+        self.stack: list[_Element] = []
         self.text: list[str] = []
-        self.tags = self.count = 0
+        self.tags = 0
 
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            path = tuple(n for tag, _, n in self.stack if tag in CONTAINERS)
-            self.lines.append((text, self.tags, path))
+            element = self.stack[-1] if self.stack else None
+            self.lines.append((text, self.tags, element))
+            if element is not None:
+                element.length += len(text)
             self.tags = 0
         self.text = []
 
     def pop_to(self, k: int) -> None:
-        if any(tag in BLOCKS for tag, _, _ in self.stack[k:]):
+        if any(e.tag in BLOCKS for e in self.stack[k:]):
             self.end_line()
-        del self.stack[k:]
+        while len(self.stack) > k:
+            element = self.stack.pop()
+            if element.parent is not None:
+                element.parent.length += element.length
+                element.parent.tags += element.tags
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.tags += 1
+        self.count_tag()
         if tag == "br":
             self.text.append(" ")
         if tag in CLOSES_P:
             self.end_line()
             for k in range(len(self.stack) - 1, -1, -1):
-                if self.stack[k][0] == "p":
+                if self.stack[k].tag == "p":
                     # An unclosed paragraph ends here; what it left open inside (such as bold) ends with it.
                     self.pop_to(k)
                     break
-                if self.stack[k][0] in CONTAINERS:
+                if self.stack[k].tag in CONTAINERS:
                     break
         if tag in VOID:
             return
-        self.count += 1
-        dropped = bool(self.stack) and self.stack[-1][1] or self.is_furniture(tag, dict(attrs))
-        self.stack.append((tag, dropped, self.count))
+        around = self.stack[-1] if self.stack else None
+        dropped, hint = around is not None and around.dropped, None
+        if not dropped:
+            dropped, hint = self.judge(tag, dict(attrs), around)
+        element = _Element(tag, around, dropped, hint)
+        self.stack.append(element)
+        if not dropped and (tag in ARTICLES or tag == "h1"):
+            for outer in element.path():
+                outer.heads = True
+                outer.holds_article |= tag in ARTICLES
+
+    def count_tag(self) -> None:
+        self.tags += 1
+        if self.stack:
+            self.stack[-1].tags += 1
 
-    def is_furniture(self, tag: str, attrs: dict[str, str | None]) -> bool:
+    @staticmethod
+    def judge(tag: str, attrs: dict[str, str | None], around: _Element | None) -> tuple[bool, str | None]:
+        """Whether an element can't hold article text, and what its class words say of it."""
         if tag in DROPPED:
-            return True
-        inside_article = any(t in ("article", "main") for t, _, _ in self.stack)
+            return True, None
         if tag == "header":
-            return not inside_article
-        if tag in ("html", "body", "article", "main"):
-            return False
+            return not (around is not None and around.article), None
+        names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}"
+        foreign = "foreign" if FOREIGN.search(names) else None
+        if tag in ("html", "body", "main"):
+            return False, None
+        if tag == "article":  # each comment of a page can be an article of its own
+            return bool(foreign and around is not None and around.hint == "foreign"), None
         hidden = "hidden" in attrs or attrs.get("aria-hidden") == "true"
         hidden |= "display:none" in (attrs.get("style") or "").replace(" ", "").lower()
-        names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}"
-        return hidden or attrs.get("role") in ROLES or bool(FURNITURE.search(names))
+        return hidden or attrs.get("role") in ROLES, foreign or ("furniture" if FURNITURE.search(names) else None)
 
     def handle_endtag(self, tag: str) -> None:
-        self.tags += 1
+        self.count_tag()
         for k in range(len(self.stack) - 1, -1, -1):
-            if self.stack[k][0] == tag:
+            if self.stack[k].tag == tag:
                 self.pop_to(k)
                 return
-            if self.stack[k][0] in CONTAINERS and tag not in CONTAINERS:
+            if self.stack[k].tag in CONTAINERS and tag not in CONTAINERS:
                 return
 
     def handle_data(self, data: str) -> None:
-        if not (self.stack and self.stack[-1][1]):
+        if not (self.stack and self.stack[-1].dropped):
             self.text.append(data)
 
 
@@ -123,20 +190,37 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     parser.feed(html)
     parser.close()
     parser.end_line()
-    lines = parser.lines
+    parser.pop_to(0)
+    total = sum(len(text) for text, _, _ in parser.lines)
+    paths = [list(element.path()) if element else [] for _, _, element in parser.lines]
+    furniture = {e for path in paths for e in path if e.is_furniture(total)}
+    lines = [(text, tags, path) for (text, tags, _), path in zip(parser.lines, paths) if furniture.isdisjoint(path)]
     if not lines:
         return ""
     length = np.array([len(text) for text, _, _ in lines], float)
     ratio = smoothed(length / np.maximum([tags for _, tags, _ in lines], 1), sigma)
     content = ratio >= min(ratio.std(), ratio.max())
-    # The content region is the innermost container that still holds nearly all text of the content lines.
-    held: dict[int, float] = {}
+    # The innermost container that still holds nearly all text of the content lines.
+    held: dict[_Element, float] = {}
     for n, (_, _, path), good in zip(length, lines, content):
-        for container in path if good else ():
-            held[container] = held.get(container, 0) + n
+        for element in path if good else ():
+            held[element] = held.get(element, 0) + n
     enough = 0.9 * length[content].sum()
-    region = max((c for c, n in held.items() if n >= enough), default=None)
-    return "\n\n".join(text for text, _, path in lines if region is None or region in path)
+    region = min((e for e, n in held.items() if n >= enough and e.tag in CONTAINERS), key=lambda e: held[e] - len(list(e.path())) * 1e-6, default=None)
+    if region is None:
+        return "\n\n".join(text for text, _, _ in lines)
+    article = [e for e in region.path() if e.tag == "article"] or [e for e in region.path() if e.tag == "main"]
+    chosen = np.array([(article[-1] if article else region) in path for _, _, path in lines])
+    if not article:
+        dense = [len(text) >= TEXT_RATIO * tags or any(e.tag in HEADINGS for e in path) for text, tags, path in lines]
+        beside = np.array(dense)
+        first, last = np.flatnonzero(chosen)[[0, -1]]
+        while first and beside[first - 1]:
+            first -= 1
+        while last + 1 < len(lines) and beside[last + 1]:
+            last += 1
+        chosen[first : last + 1] = True
+    return "\n\n".join(text for (text, _, _), good in zip(lines, chosen) if good)
 
 
 def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:

@@ -17,6 +17,31 @@ def test_page_without_furniture():
     assert main_text.main_text(html) == f"Head & line\n\n{PROSE.strip()}\n\nShort bold text"
 
 
+def test_article_is_kept_whole():
+    # Made-up layouts; each article is written as its lines, P standing for the prose.
+    body, other = f"<p>{PROSE}</p>", f"<p>{PROSE * 3}</p>"
+    layouts = {
+        f"<article><h1>Head</h1><div>{body}</div></article>": "Head P",
+        f"<div class='layout has-sidebar'><div class=sidebar>Side</div><h1>Head</h1>{body}</div>": "Head P",
+        f"<div class='layout has-sidebar'><article><h1>Head</h1>{body}</article><div class=sidebar>{other}</div></div>": "Head P",
+        f"<article><div class='post-header'><h1>Head</h1></div>{body}<section id='related-work'><h2>Work</h2>{body}</section>"
+        f"<section><p>End</p></section><div class=related><ul><li><a>One</a><li><a>Two</a></ul></div></article>": "Head P Work P End",
+        f"<main><article>{body}</article></main><div id=comments><article class=comment>{other}</article></div>": "P",
+        f"<div><h2>Head</h2><div>{body}{body}</div></div><div><a>x</a> <a>y</a></div><div class=comments>{other}</div>": "Head P P",
+    }
+    for html, lines in layouts.items():
+        assert main_text.main_text(html) == "\n\n".join(PROSE.strip() if x == "P" else x for x in lines.split())
+    assert main_text.main_text("<div><b>" * 5000 + "deep").endswith("deep")
+
+
+def test_sample_of_a_very_large_table(spark):
+    rows = spark.range(200_000).selectExpr("id AS doc_id", "'same text' AS text", "'en' AS lang")
+    found = language.bounded_sample(rows, 8000, n_rows=9_000_000_000 // 50_000)
+    assert 7000 < found.count() < 10_000
+    assert language.bounded_sample(rows, 8000, n_rows=9_000_000_000).count() < 10
+    assert language.bounded_sample(rows.limit(100), 8000).count() == 100
+
+
 def test_pages_keep_their_rows(spark):
     rows = [(1, "u", None), (1, "u", None), (2, None, ""), (None, "v", "<p>a"), (3, "w", "<<<>&lt;</p></div>"), (4, "x", "<p>" + "long " * 100_000)]
     pages = spark.createDataFrame(rows, "page_id bigint, url string, html string").selectExpr("*", "1 AS text", "2 AS n_chars")
