@@ -4,8 +4,10 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from clientscore.llm import quality, repeated_passages, similar_texts
+from pyspark.sql import functions as F
 
 
 def made_texts() -> list[tuple[int | None, str | None]]:
@@ -120,7 +122,46 @@ def test_quality_rules(texts, spark):
         r = out[i]
         assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == want
         assert r.base_failed == (len(own) < 20 or 100 * repeated > 30 * len(own))
-        assert r.kept == (not r.base_failed and i < 2000)
+        assert not r.kept or not r.base_failed and i < 2000
+
+
+def plain_distances(x):
+    """Squared distances to a minimum-covariance-determinant fit, in NumPy."""
+    share, size = quality.SUPPORT, x.shape[1]
+    inflate = share / quality.chi_square_share(quality.chi_square_bound(share, size), size + 2)
+    quantile = lambda v, q: np.quantile(v, q, axis=0, method="inverted_cdf")
+    middle = quantile(x, 0.5)
+    spread = np.diag(np.maximum((quantile(x, 0.75) - quantile(x, 0.25)) / 1.349, quality.LEAST_DEVIATION) ** 2)
+    for _ in range(quality.STEPS):
+        far = (((x - middle) @ np.linalg.inv(spread)) * (x - middle)).sum(1)
+        near = x[far <= quantile(far, share)]
+        middle = near.mean(0)
+        spread = np.cov(near.T, bias=True) * inflate + np.eye(size) * quality.LEAST_DEVIATION**2
+    return (((x - middle) @ np.linalg.inv(spread)) * (x - middle)).sum(1)
+
+
+def test_outliers_against_plain_version(spark, monkeypatch):
+    draw = random.Random(4)
+    words = ["".join(draw.choice("abcdefgh") for _ in range(draw.randrange(1, 9))) + draw.choice(["", "", "", ",", "."]) for _ in range(2000)]
+    text = lambda n: " ".join(draw.choice(words) for _ in range(n))
+    junk = lambda n: " ".join(draw.choice(words) + "##%" for _ in range(n))
+    # Two languages of their own, one with small sources, and two that are too small alone.
+    rows = [(k, text(draw.randrange(40, 400)), "en", "a") for k in range(300)] + [(k, text(90), "de", f"s{k % 9}") for k in range(300, 500)]
+    rows += [(k, text(80), f"l{k % 2}", None) for k in range(500, 520)] + [(k, junk(100), lang, "a") for k, lang in enumerate(["en"] * 9 + ["de", "l0", "l1"], 600)]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
+    out = {r.doc_id: r for r in quality.quality_verdicts(documents).collect()}
+    counted = quality.base_counts(documents).select("doc_id", F.array(*quality._statistics().values()).alias("x")).collect()
+    x = {r.doc_id: r.x for r in counted}
+    groups = {"en": [r[0] for r in rows if r[2] == "en"], "de": [r[0] for r in rows if r[2] == "de"], "all": [r[0] for r in rows]}
+    for name, ids in groups.items():
+        judged = [k for k, i in enumerate(ids) if name != "all" or 500 <= i < 520 or i >= 610]
+        want = plain_distances(np.array([x[i] for i in ids]))[judged]
+        assert np.allclose(want, [out[ids[k]].distance for k in judged], rtol=1e-4), name
+    assert sum(not out[i].kept for i in range(520)) <= 5 and not any(out[i].kept for i in range(600, 612))
+    # The covariance matters: without it other texts would be kept.
+    monkeypatch.setattr(quality.F, "covar_pop", lambda a, b: F.lit(0.0))
+    flat = quality.quality_verdicts(documents).where("kept").count()
+    assert flat < sum(r.kept for r in out.values())
 
 
 @pytest.mark.parametrize("operator", [similar_texts.similar_texts, repeated_passages.remove_repeats, quality.quality_verdicts])
