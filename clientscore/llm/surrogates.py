@@ -145,21 +145,27 @@ def _entity_pattern(text: Column) -> Column:
 
 
 def _replaced(documents: DataFrame, key: str) -> DataFrame:
-    """For each row of `documents` the whole row, its entities, their surrogates, and the new text."""
-    parts = documents.select(F.struct("*").alias("row"), F.col("text").cast("string").alias("text"))
+    """For each row of `documents` its new text, digests of the originals, their surrogates, and the other columns.
+
+    The other columns lie in `row` by their place, so that no name can clash. Originals are not kept.
+    """
+    others = [F.lit(None).cast("int") if c.lower() == "text" else F.col(f"`{c}`") for c in documents.columns]
+    row = F.struct(*[c.alias(f"c{k}") for k, c in enumerate(others)])
+    parts = documents.select(row.alias("row"), F.col("text").cast("string").alias("text"))
     parts = parts.withColumn("pattern", _entity_pattern(F.col("text")))
     parts = parts.withColumn("found", F.regexp_extract_all("text", F.col("pattern"), F.lit(0)))
     parts = parts.withColumn("between", F.when(F.size("found") > 0, F.split("text", F.col("pattern"), -1)))
     parts = parts.withColumn("made", F.transform("found", lambda v: surrogate(v, key)))
     woven = F.transform("between", lambda t, i: F.concat(t, F.coalesce(F.get("made", i), F.lit(""))))
-    return parts.select("row", "found", "made", F.coalesce(F.array_join(woven, ""), F.col("text")).alias("text"))
+    digests = F.transform("found", lambda v: F.xxhash64(v))
+    return parts.select("row", digests.alias("found"), "made", F.coalesce(F.array_join(woven, ""), F.col("text")).alias("text"))
 
 
 def collisions(replaced: DataFrame) -> DataFrame:
     """Surrogates that stand for more than one original, in any texts."""
     pairs = replaced.select(F.explode(F.arrays_zip("found", "made")).alias("pair"))
-    original = F.xxhash64("pair.found")
-    return pairs.groupBy("pair.made").agg(F.min(original).alias("least"), F.max(original).alias("greatest")).where("least < greatest")
+    found = pairs.groupBy("pair.made").agg(F.min("pair.found").alias("least"), F.max("pair.found").alias("greatest"))
+    return found.where("least < greatest")
 
 
 def replace_private(documents: DataFrame, key: str) -> DataFrame:
@@ -174,7 +180,8 @@ def replace_private(documents: DataFrame, key: str) -> DataFrame:
     for k in range(TRIES):
         replaced = keep(_replaced(documents, f"{key}/{k}" if k else key), "surrogates")
         if collisions(replaced).isEmpty():
-            return replaced.select(*[F.col("text").alias(c) if c.lower() == "text" else F.col("row")[c].alias(c) for c in documents.columns])
+            columns = [F.col("text") if c.lower() == "text" else F.col(f"row.c{k}") for k, c in enumerate(documents.columns)]
+            return replaced.select(*[value.alias(c) for value, c in zip(columns, documents.columns)])
     raise RuntimeError(f"different originals share a surrogate under {TRIES} keys")
 
 
