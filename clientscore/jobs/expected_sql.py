@@ -665,3 +665,91 @@ EXPECTED_SQL.update(
         "client_product_shortlist": CLIENT_PRODUCT_SHORTLIST_SQL,
     }
 )
+
+
+# --- reviews of decisions and stored data ----------------------------------------------------
+
+REBUILD_LOGGED_SCORES_SQL = _with(
+    """
+dated AS (
+    SELECT *, row_number() OVER (ORDER BY id, batch_id, scored_at) AS row_id FROM (
+        SELECT DISTINCT id, batch_id, scored_at, risk_propensity AS logged_risk, financial_status AS logged_status FROM score_log)
+),
+used AS (
+    SELECT d.row_id, max(c.change_id) AS change_id FROM dated d JOIN needs_changes c ON c.id = d.id AND c.updated_at <= d.scored_at
+    GROUP BY d.row_id
+),
+changed AS (SELECT DISTINCT * FROM needs_changes),
+then_needs AS (
+    SELECT u.row_id AS id, c.* EXCLUDE (id, change_id, deleted, updated_at) FROM used u JOIN changed c USING (change_id) WHERE NOT c.deleted
+    UNION ALL BY NAME
+    SELECT d.row_id AS id, n.* EXCLUDE (id) FROM dated d JOIN needs n USING (id) WHERE d.row_id NOT IN (SELECT row_id FROM used)
+)
+""",
+    FEATURES_CTE.replace("FROM needs", "FROM then_needs"),
+    SCORES_CTE,
+) + """
+SELECT d.id, d.batch_id, d.scored_at, u.change_id,
+    CASE WHEN c.deleted THEN 'deleted' WHEN f.id IS NULL THEN 'unknown_id' ELSE coalesce(f.reason, 'rebuilt') END AS outcome,
+    d.logged_risk, d.logged_status, s.risk_propensity AS rebuilt_risk, s.financial_status AS rebuilt_status
+FROM dated d LEFT JOIN used u USING (row_id) LEFT JOIN changed c ON c.change_id = u.change_id
+LEFT JOIN featured f ON f.id = d.row_id LEFT JOIN scores s ON s.id = d.row_id
+"""
+
+# Every record twice, under its id doubled and, with the other gender, that plus one.
+GENDER_FAIRNESS_REPORT_SQL = _with(
+    """
+both_genders AS (
+    SELECT * REPLACE (2 * id AS id) FROM needs WHERE gender IS NULL OR gender IN (0, 1)
+    UNION ALL
+    SELECT * REPLACE (2 * id + 1 AS id, 1 - coalesce(gender, 0) AS gender) FROM needs WHERE gender IS NULL OR gender IN (0, 1)
+)
+""",
+    FEATURES_CTE.replace("FROM needs", "FROM both_genders"),
+    SCORES_CTE,
+    COUNTS_CTE,
+) + """
+, one AS (SELECT s.id, s.risk_propensity::DOUBLE AS risk, c.n_products AS n FROM scores s JOIN counts c USING (id))
+SELECT r.gender, count(*) AS n, avg(a.risk) AS mean_risk, avg(b.risk) AS swapped_mean_risk, avg(a.n) AS mean_products,
+    avg(b.n) AS swapped_mean_products, count(*) FILTER (a.n < b.n) AS n_fewer, count(*) FILTER (a.n > b.n) AS n_more
+FROM needs r JOIN one a ON a.id = 2 * r.id JOIN one b ON b.id = 2 * r.id + 1 GROUP BY r.gender
+"""
+
+# Records before the changes have their id doubled, those after them that plus one.
+RECOMMENDATION_CHANGES_SQL = _with(
+    CURRENT_CTE,
+    """
+both_times AS (
+    SELECT * REPLACE (2 * id AS id) FROM needs UNION ALL BY NAME SELECT * REPLACE (2 * id + 1 AS id) FROM current_needs
+)
+""",
+    FEATURES_CTE.replace("FROM needs", "FROM both_times"),
+    SCORES_CTE,
+) + """
+, pairs AS (
+    SELECT s.id // 2 AS id, s.id % 2 AS side, p.product_id FROM scores s JOIN products p
+      ON (p.income = s.income_investment OR p.accumulation = s.accumulation_investment)
+     AND NOT isnan(p.risk) AND p.risk <= s.risk_propensity
+),
+net AS (SELECT id, product_id, max(side) AS side FROM pairs GROUP BY id, product_id HAVING count(*) = 1)
+SELECT x.id, x.product_id, CASE WHEN side = 1 THEN 'add' ELSE 'withdraw' END AS action,
+    CASE WHEN c.id IS NULL THEN n.client_id ELSE c.client_id END AS client_id
+FROM net x LEFT JOIN current_needs c ON c.id = x.id LEFT JOIN needs n ON n.id = x.id
+"""
+
+ERASE_DELETED_RECORDS_SQL = _with(MESSAGES_CTE, CURRENT_CTE) + """
+, gone AS (SELECT id, change_id FROM newest WHERE deleted)
+SELECT 'needs' AS table_name, id, count(*) AS n_rows FROM needs WHERE id IN (SELECT id FROM gone) GROUP BY id
+UNION ALL SELECT 'score_log', id, count(*) FROM score_log WHERE id IN (SELECT id FROM gone) GROUP BY id
+UNION ALL SELECT 'needs_changes', c.id, count(*) FROM needs_changes c JOIN gone g ON g.id = c.id AND g.change_id != c.change_id GROUP BY c.id
+UNION ALL SELECT 'notifications', r.id, count(*) FROM requests r JOIN notifications n USING (seq) WHERE r.id IN (SELECT id FROM gone) GROUP BY r.id
+"""
+
+EXPECTED_SQL.update(
+    {
+        "rebuild_logged_scores": REBUILD_LOGGED_SCORES_SQL,
+        "gender_fairness_report": GENDER_FAIRNESS_REPORT_SQL,
+        "recommendation_changes": RECOMMENDATION_CHANGES_SQL,
+        "erase_deleted_records": ERASE_DELETED_RECORDS_SQL,
+    }
+)

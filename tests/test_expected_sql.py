@@ -2,6 +2,7 @@
 
 import pytest
 
+from clientscore.jobs import audits as A
 from clientscore.jobs import batch as B
 from clientscore.jobs import streams as ST
 from clientscore.jobs.expected_sql import EXPECTED_SQL
@@ -13,7 +14,7 @@ BATCH_QUERIES = sorted(set(EXPECTED_SQL) - STREAM_QUERIES)
 
 
 def _check(spark, name, base):
-    fn = getattr(B, name, None) or getattr(ST, name)
+    fn = next(getattr(jobs, name) for jobs in (B, A, ST) if hasattr(jobs, name))
     got = fn(spark, base).toPandas()
     expected = duckdb_connection(base).execute(EXPECTED_SQL[name]).fetchdf()
     problems = compare_frames(got, expected)
@@ -34,6 +35,7 @@ def test_stream_matches_sql_small(spark, name):
     "name", [
         "parse_notifications", "quarantine_bad_messages", "quota_admit", "score_requests_batch", "write_back_scores",
         "sync_needs_stream", "rescore_changed_records", "request_outcomes_stream", "client_product_shortlist",
+        "rebuild_logged_scores", "gender_fairness_report", "recommendation_changes", "erase_deleted_records",
     ]
 )
 def test_query_matches_sql_odd_rows(spark, name):
