@@ -46,7 +46,10 @@ class ModelStore:
             return None
         return self.spark.read.schema(PROMOTIONS).parquet(path).agg(F.max_by("version", "promoted_at")).first()[0]
 
+    def weights(self, version: int) -> DataFrame:
+        return self.spark.read.schema(SCHEMAS["model_weights"]).parquet(self._version(version))
+
     def current_weights(self, default: DataFrame) -> DataFrame:
         """The weights of the version in use, `default` if there is none."""
         version = self.current_version()
-        return default if version is None else self.spark.read.schema(SCHEMAS["model_weights"]).parquet(self._version(version))
+        return default if version is None else self.weights(version)

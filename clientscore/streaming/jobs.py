@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from clientscore.config import DEFAULT_CAP
 from clientscore.functions import payload as P
@@ -28,7 +29,9 @@ from clientscore.operators import writeback as WB
 from clientscore.plans import job as JOB
 from clientscore.plans import scoring as PLAN
 from clientscore.runtime import path_exists, spread_for_cpu, write_table
+from clientscore.sources.models import ModelStore
 from clientscore.sources.tables import SCHEMAS, Tables
+from clientscore.streaming import models as MODELS
 from clientscore.streaming import state as STATE
 from clientscore.streaming.state import batch_dir
 
@@ -58,11 +61,15 @@ class StreamPaths:
         return os.path.join(self.checkpoint, "state")
 
 
+def _writer(stream: DataFrame, sink: Callable[[DataFrame, int], None], paths: StreamPaths, name: str, mode: str = "append"):
+    return stream.writeStream.foreachBatch(sink).outputMode(mode).option("checkpointLocation", os.path.join(paths.checkpoint, name))
+
+
 def _run(
     stream: DataFrame, sink: Callable[[DataFrame, int], None], paths: StreamPaths, name: str, available_now: bool, mode: str = "append"
 ) -> None:
     """Give every micro-batch to `sink` until the source is drained."""
-    writer = stream.writeStream.foreachBatch(sink).outputMode(mode).option("checkpointLocation", os.path.join(paths.checkpoint, name))
+    writer = _writer(stream, sink, paths, name, mode)
     if available_now:
         writer.trigger(availableNow=True).start().awaitTermination()
     else:
@@ -118,6 +125,7 @@ def run_scoring_stream(
     available_now: bool = True,
     write_back: Callable[[DataFrame, int], None] | None = None,
     with_outcomes: bool = False,
+    models: ModelStore | None = None,
 ) -> DataFrame:
     """Run the scoring job on every micro-batch until the source is drained; returns all scored rows so far.
 
@@ -125,10 +133,34 @@ def run_scoring_stream(
     products, scaler_stats and model_weights will do. `write_back` updates the records from scored
     rows and the batch id, and must bear being called twice with the same batch. Without it the scores
     stay beside the records, and `read_records` returns both together. `with_outcomes` also writes what
-    became of each message (`read_outcomes`).
+    became of each message (`read_outcomes`). With `models` each micro-batch takes the version of the network
+    that is in use when it starts (`read_scored_requests` tells which), otherwise all take `model_weights`.
     """
-    first = tables()
-    model = PLAN.RiskModel.load(first.scaler_stats, first.model_weights)
+    _run(source, _scoring_sink(tables, paths, cap, write_back, with_outcomes, models), paths, "scoring", available_now)
+    return read_scored(spark, paths)
+
+
+def start_scoring_stream(
+    tables: Callable[[], Tables], source: DataFrame, paths: StreamPaths, cap: int = DEFAULT_CAP, models: ModelStore | None = None
+) -> StreamingQuery:
+    """Start the scoring stream and return the running query, which goes on until it is stopped."""
+    return _writer(source, _scoring_sink(tables, paths, cap, models=models), paths, "scoring").start()
+
+
+def _scoring_sink(
+    tables: Callable[[], Tables],
+    paths: StreamPaths,
+    cap: int,
+    write_back: Callable[[DataFrame, int], None] | None = None,
+    with_outcomes: bool = False,
+    models: ModelStore | None = None,
+) -> Callable[[DataFrame, int], None]:
+    """The scoring job for one micro-batch."""
+    if models is None:
+        first = tables()
+        stored = PLAN.RiskModel.load(first.scaler_stats, first.model_weights)
+    else:
+        versions = MODELS.ModelsOfBatches(models, paths.output)
     scores = STATE.newest_scores(paths.output)
     run_id = uuid.uuid4().hex
 
@@ -137,6 +169,7 @@ def run_scoring_stream(
         messages = STATE.new_messages(batch, paths.state, batch_id)
         attempt = JOB.Attempt.begin(messages, run_id, batch_id)
         attempt.log(spark, os.path.join(paths.output, "attempts"))
+        model = stored if models is None else versions.take(now.scaler_stats, batch_id)
         place = lambda name: batch_dir(paths.output, name, batch_id)
         out = JOB.run_scoring_job(
             messages, now.needs, now.products, model, place,
@@ -149,8 +182,7 @@ def run_scoring_stream(
         STATE.save_admitted(out.admitted, paths.state, batch_id)
         STATE.save_positions(out.classified, paths.state, batch_id)
 
-    _run(source, sink, paths, "scoring", available_now)
-    return read_scored(spark, paths)
+    return sink
 
 
 def read_scored(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -174,6 +206,15 @@ def read_request_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return requests.join(read_scored(spark, paths), "id")
 
 
+def read_scored_requests(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Each scored request with the version of the network that scored it: seq, id, model_version, risk_propensity."""
+    requests = _read_batches(spark, paths, "admitted", "seq BIGINT, id BIGINT, batch_id BIGINT")
+    scores = _read_batches(spark, paths, "scored", "id BIGINT, risk_propensity FLOAT, batch_id BIGINT")
+    versions = _read_batches(spark, paths, MODELS.NAME, f"{MODELS.VERSIONS}, batch_id BIGINT")  # one row for each micro-batch
+    joined = requests.join(scores, ["batch_id", "id"]).join(versions, "batch_id")
+    return joined.select("seq", "id", F.col("version").alias("model_version"), "risk_propensity")
+
+
 def read_metrics(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     schema = (
         "batch_id BIGINT, admitted BIGINT, scored BIGINT, written_back BIGINT, pairs BIGINT, "

@@ -13,6 +13,7 @@ from clientscore.operators import runs
 from clientscore.plans import scoring as PLAN
 from clientscore.operators import writeback as WB
 from clientscore.sources.connectors import topic_messages
+from clientscore.sources.models import ModelStore
 from clientscore.sources.tables import SCHEMAS, Tables
 from clientscore.streaming import jobs as SJ
 from clientscore.streaming import state as STATE
@@ -63,6 +64,25 @@ def test_scores_reach_the_records_across_restarts_and_replays(spark, scratch_dir
     assert len(summary) == 4 and sum(r.failed for r in summary) == 1
 
 
+def test_unusable_versions_are_passed_over_and_replays_keep_theirs(spark, scratch_dir):
+    base = data_dir("sf0.001")
+    topic, paths = os.path.join(scratch_dir, "topic"), SJ.StreamPaths.under(os.path.join(scratch_dir, "job"))
+    store, weights = ModelStore(spark, os.path.join(scratch_dir, "models")), Tables(spark, base).model_weights
+    versions = [weights, weights.where("layer != 2"), weights.withColumn("weight", -F.col("weight"))]
+    run = lambda: SJ.run_scoring_stream(spark, lambda: Tables(spark, base), SJ.file_stream(spark, topic + "/*", "notifications"), paths, models=store)
+    used = lambda: {(r.batch_id, r.version) for r in spark.read.parquet(os.path.join(paths.output, "model_versions")).collect()}
+    for k, _ in enumerate(_parts(spark, base, topic)):  # the second version lacks a layer
+        store.promote(store.save(versions[k]))
+        run()
+    assert used() == {(0, 1), (1, 1), (2, 3)}
+    before = _rows(SJ.read_scored_requests(spark, paths))
+    store.promote(1)
+    for name in (os.path.join(paths.checkpoint, "scoring", "commits", n) for n in ("2", ".2.crc")):
+        os.remove(name)
+    run()
+    assert used() == {(0, 1), (1, 1), (2, 3)} and _rows(SJ.read_scored_requests(spark, paths)) == before
+
+
 def test_offsets_that_repeat_across_partitions_lose_nothing(spark, scratch_dir):
     topic = os.path.join(scratch_dir, "topic")
     # (seq, partition, offset, id); the third file repeats a message of the first.
