@@ -745,8 +745,19 @@ UNION ALL SELECT 'needs_changes', c.id, count(*) FROM needs_changes c JOIN gone
 UNION ALL SELECT 'notifications', r.id, count(*) FROM requests r JOIN notifications n USING (seq) WHERE r.id IN (SELECT id FROM gone) GROUP BY r.id
 """
 
+OVERDUE_REQUESTS_SQL = _with(MESSAGES_CTE, ADMITTED_CTE) + """
+, answered AS (
+    SELECT a.seq, a.id, a.client_id, r.published_at, min(s.scored_at) AS answered_at
+    FROM admitted a JOIN requests r USING (seq) LEFT JOIN score_log s
+      ON s.id = a.id AND s.scored_at >= r.published_at AND s.risk_propensity IS NOT NULL AND NOT isnan(s.risk_propensity)
+    GROUP BY ALL
+)
+SELECT * FROM answered WHERE answered_at IS NULL OR answered_at > published_at + INTERVAL 24 HOUR
+"""
+
 EXPECTED_SQL.update(
     {
+        "overdue_requests_stream": OVERDUE_REQUESTS_SQL,
         "rebuild_logged_scores": REBUILD_LOGGED_SCORES_SQL,
         "gender_fairness_report": GENDER_FAIRNESS_REPORT_SQL,
         "recommendation_changes": RECOMMENDATION_CHANGES_SQL,

@@ -14,6 +14,7 @@ from clientscore.config import DEFAULT_CAP
 from clientscore.runtime import new_run_dir
 from clientscore.sources.tables import Tables, table_path
 from clientscore.streaming import jobs as SJ
+from clientscore.streaming import overdue as OVERDUE
 
 
 def _paths(spark: SparkSession, job: str) -> SJ.StreamPaths:
@@ -87,3 +88,8 @@ def request_outcomes_stream(spark: SparkSession, base_dir: str, cap: int = DEFAU
 def sync_needs_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     changes = SJ.file_stream(spark, stream_path(base_dir, "needs_changes"), "needs_changes")
     return SJ.run_sync_stream(spark, _tables(spark, base_dir), changes, _paths(spark, "sync_stream"))
+
+
+def overdue_requests_stream(spark: SparkSession, base_dir: str, cap: int = DEFAULT_CAP) -> DataFrame:
+    log = SJ.file_stream(spark, stream_path(base_dir, "score_log"), "score_log")
+    return OVERDUE.run_overdue_stream(spark, _topic(spark, base_dir), log, _paths(spark, "overdue_stream"), cap)

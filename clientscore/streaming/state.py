@@ -101,6 +101,10 @@ class NewestRows:
         """The newest row of each id."""
         return self._read(spark)
 
+    def read_before(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The newest row of each id as the micro-batch `batch_id` found it."""
+        return self._read(spark, batch_id - 1, batch_id - 1)
+
     def _read(self, spark: SparkSession, last_fold: float = math.inf, last_batch: float = math.inf) -> DataFrame:
         folds = [n for n in numbered_folders(spark, self.folded, "upto") if n <= last_fold]
         start = folds[-1] if folds else -1

@@ -35,7 +35,7 @@ def test_stream_matches_sql_small(spark, name):
     "name", [
         "parse_notifications", "quarantine_bad_messages", "quota_admit", "score_requests_batch", "write_back_scores",
         "sync_needs_stream", "rescore_changed_records", "request_outcomes_stream", "client_product_shortlist",
-        "rebuild_logged_scores", "gender_fairness_report", "recommendation_changes", "erase_deleted_records",
+        "rebuild_logged_scores", "gender_fairness_report", "recommendation_changes", "erase_deleted_records", "overdue_requests_stream",
     ]
 )
 def test_query_matches_sql_odd_rows(spark, name):
