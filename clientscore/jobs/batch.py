@@ -469,18 +469,16 @@ def rescore_changed_records(
     return result
 
 
-def _rescored(t: Tables) -> DataFrame:
-    return PLAN.score_and_count(_records(t), _model(t), t.products)
-
-
 def daily_score_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    return REP.daily_score_summary(_rescored(t), t.needs)
+    return REP.daily_score_summary(PLAN.score_and_count(_records(t), _model(t), t.products, keep=("created_at",)))
 
 
 def score_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fresh and stored score of the records that have a stored one; no other record is scored."""
     t = Tables(spark, base_dir)
-    return REP.score_changes(_rescored(t), t.needs)
+    stored = t.needs.where("risk_propensity IS NOT NULL").withColumn("stored", F.col("risk_propensity"))
+    return REP.score_changes(PLAN.score_records(spread_for_cpu(stored), _model(t), keep=("stored",)))
 
 
 def admitted_without_score(spark: SparkSession, base_dir: str, cap: int = DEFAULT_CAP) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clientscore.config import FEATURES
@@ -50,22 +50,19 @@ def category_pair_summary(scores: DataFrame) -> DataFrame:
     )
 
 
-def daily_score_summary(rescored: DataFrame, needs: DataFrame) -> DataFrame:
-    """Mean score and product count per UTC day of record creation."""
-    dated = rescored.join(needs.select("id", "created_at"), "id")
-    return dated.groupBy(day_of(F.col("created_at")).alias("day")).agg(
+def daily_score_summary(rescored: DataFrame) -> DataFrame:
+    """Mean score and product count per UTC day of record creation, from scored rows with their created_at."""
+    return rescored.groupBy(day_of(F.col("created_at")).alias("day")).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(F.col("risk_propensity").cast("double")).alias("mean_risk"),
         F.avg(F.col("n_products").cast("double")).alias("mean_products"),
     )
 
 
-def score_changes(rescored: DataFrame, needs: DataFrame) -> DataFrame:
-    """Fresh against stored score for records that have a stored one."""
-    stored = needs.where(F.col("risk_propensity").isNotNull()).select("id", F.col("risk_propensity").alias("stored"))
-    return rescored.select("id", F.col("risk_propensity").alias("fresh")).join(stored, "id").select(
-        "id", "stored", "fresh", (F.col("fresh").cast("double") - F.col("stored").cast("double")).alias("delta")
-    )
+def score_changes(rescored: DataFrame) -> DataFrame:
+    """Fresh against stored score, from scored rows that also have the stored one."""
+    delta = F.col("risk_propensity").cast("double") - F.col("stored").cast("double")
+    return rescored.select("id", "stored", F.col("risk_propensity").alias("fresh"), delta.alias("delta"))
 
 
 def feature_moments(features: DataFrame) -> DataFrame:
@@ -104,32 +101,40 @@ def nearest_rank_quantiles(
     or below it), without gathering a whole group in one task.
 
     Pass 1 counts each group and brackets every quantile between two sketch estimates whose
-    ranks surely straddle the target rank. Pass 2 counts the values below the lower bracket and
-    keeps only the values inside the bracket (about 4n / accuracy per quantile), from which the
-    exact value is picked. Output: group, n, and one column q0, q1, ... per probability.
+    ranks surely straddle the target rank. Pass 2 counts how often each value occurs, so a value that
+    fills a group takes one row. It adds up the counts below the lower bracket and keeps only the values
+    inside the bracket, from which the exact one is picked. Output: group, n, and one column q0, q1, ...
+    per probability.
     """
     eps = 2.0 / accuracy
     probs = [float(p) for p in probabilities]
     lows = [max(0.0, p - eps) for p in probs]
     highs = [min(1.0, p + eps) for p in probs]
-    v = F.col(value).cast("double")
-    stats = df.where(v.isNotNull()).groupBy(group).agg(
-        F.count(v).alias("_n"),
-        F.percentile_approx(v, lows, accuracy).alias("_lo"),
-        F.percentile_approx(v, highs, accuracy).alias("_hi"),
+    values = df.select(group, F.col(value).cast("double").alias("_v")).where("_v IS NOT NULL")
+    stats = values.groupBy(group).agg(
+        F.count("_v").alias("_n"),
+        F.percentile_approx("_v", lows, accuracy).alias("_lo"),
+        F.percentile_approx("_v", highs, accuracy).alias("_hi"),
     )
-    joined = df.where(v.isNotNull()).join(stats, group)
-    aggs = [F.first("_n").alias("n")]
-    for i, p in enumerate(probs):
+    joined = values.groupBy(group, "_v").agg(F.count("*").alias("_times")).join(stats, group)
+    v, aggs = F.col("_v"), [F.first("_n").alias("n")]
+    for i in range(len(probs)):
         lo, hi = F.col("_lo")[i], F.col("_hi")[i]
         aggs += [
-            F.count_if(v < lo).alias(f"_below{i}"),
-            F.collect_list(F.when((v >= lo) & (v <= hi), v)).alias(f"_cand{i}"),
+            F.coalesce(F.sum(F.when(v < lo, F.col("_times"))), F.lit(0)).alias(f"_below{i}"),
+            F.collect_list(F.when((v >= lo) & (v <= hi), F.struct("_v", "_times"))).alias(f"_cand{i}"),
         ]
     picked = joined.groupBy(group).agg(*aggs)
-    cols = [group, "n"]
-    for i, p in enumerate(probs):
-        k = F.ceil(F.lit(p) * F.col("n")).cast("int")
-        pos = F.greatest(k, F.lit(1)) - F.col(f"_below{i}")
-        cols.append(F.element_at(F.array_sort(F.col(f"_cand{i}")), pos.cast("int")).alias(f"q{i}"))
-    return picked.select(*cols)
+    return picked.select(group, "n", *[_at_rank(f"_cand{i}", f"_below{i}", F.greatest(F.ceil(F.lit(p) * F.col("n")), F.lit(1))).alias(f"q{i}") for i, p in enumerate(probs)])
+
+
+def _at_rank(counted: str, below: str, rank: Column) -> Column:
+    """The value of that rank among `counted` (value, times), where `below` values are smaller than all of these."""
+    start = F.struct(F.col(below).cast("bigint").alias("seen"), F.lit(None).cast("double").alias("value"))
+
+    def step(so_far: Column, entry: Column) -> Column:
+        seen = so_far["seen"] + entry["_times"]
+        value = F.when(so_far["value"].isNull() & (seen >= rank), entry["_v"]).otherwise(so_far["value"])
+        return F.struct(seen.alias("seen"), value.alias("value"))
+
+    return F.aggregate(F.array_sort(counted), start, step, lambda last: last["value"])

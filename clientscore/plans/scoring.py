@@ -58,10 +58,10 @@ def score_records(needs: DataFrame, model: RiskModel, keep: tuple[str, ...] = ()
     return S.score_risk(feats, model.means, model.scales, model.network, keep=keep, method=model.method)
 
 
-def score_and_count(needs: DataFrame, model: RiskModel, products: DataFrame) -> DataFrame:
-    """id, client_id, risk_propensity, financial_status and n_products of every valid record."""
-    scored = score_records(needs, model, keep=("client_id",))
-    return REC.with_product_counts(scored, products).select(*RESULT_COLUMNS)
+def score_and_count(needs: DataFrame, model: RiskModel, products: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """id, client_id, risk_propensity, financial_status and n_products of every valid record (+ keep)."""
+    scored = score_records(needs, model, keep=("client_id", *keep))
+    return REC.with_product_counts(scored, products).select(*RESULT_COLUMNS, *keep)
 
 
 def admitted_requests(
