@@ -1,8 +1,8 @@
 """What was known at a given time: rows joined with the events before or after them.
 
 A join on `id` and time would pair all rows of an id with all its events. Instead both are put in order
-of time, in blocks of a day, and each row takes the best event so far of its block or of an earlier one.
-So an id with very many rows is dealt out over its days, and no pairs are made.
+of time, in blocks of an hour, and each row takes the best event so far of its block or of an earlier one.
+So an id with very many rows is dealt out over its hours, and no pairs are made.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from clientscore.operators.records import features_with_reason
 from clientscore.sources.tables import NEEDS_COLUMNS
 
 #: Microseconds in a block.
-BLOCK = 24 * 3600 * 1_000_000
+BLOCK = 3600 * 1_000_000
 
 
 def with_best_event(rows: DataFrame, at: str, events: DataFrame, event_at: str, value: Column, out: str, after: bool = False) -> DataFrame:
