@@ -46,11 +46,13 @@ class KeyedCatalogue:
         cat = usable_products(products)
         values = cat.agg(
             F.count(F.lit(1)).alias("n"),
+            F.count_distinct("product_id").alias("n_ids"),
             F.sort_array(F.collect_set("income")).alias("i"),
             F.sort_array(F.collect_set("accumulation")).alias("a"),
         ).first()
         self.incomes = [int(v) for v in values["i"]]
         self.accumulations = [int(v) for v in values["a"]]
+        self.has_repeats = values["n_ids"] < values["n"]
         # A product sits under at most |accumulations| + 1 keys through its income and
         # |incomes| + 1 through its accumulation: only a table of bounded size is broadcast.
         size = values["n"] * (len(self.incomes) + len(self.accumulations) + 2)
@@ -68,6 +70,12 @@ class KeyedCatalogue:
         )
         self.rows = by_income.unionByName(by_accumulation).select("k_inc", "k_acc", "product_id", "risk")
 
+    def rows_once(self) -> DataFrame:
+        """`rows` with each product once for a key, at its lowest risk if the catalogue lists it several times."""
+        if not self.has_repeats:
+            return self.rows
+        return self.rows.groupBy("k_inc", "k_acc", "product_id").agg(F.min("risk").alias("risk"))
+
     def request_keys(self, df: DataFrame) -> DataFrame:
         """`df` plus the request's key (k_inc, k_acc); NULL categories read as 0."""
         inc = F.coalesce(F.col("income_investment"), F.lit(0)).cast("int")
@@ -107,9 +115,13 @@ def as_keyed(products: "DataFrame | KeyedCatalogue") -> KeyedCatalogue:
     return products if isinstance(products, KeyedCatalogue) else KeyedCatalogue(products)
 
 
-def recommend_products(requests: DataFrame, products: "DataFrame | KeyedCatalogue") -> DataFrame:
-    """One row per matching (id, product_id) for requests with id, both categories and a score."""
+def recommend_products(requests: DataFrame, products: "DataFrame | KeyedCatalogue", each_once: bool = False) -> DataFrame:
+    """One row per matching (id, product_id) for requests with id, both categories and a score.
+
+    With `each_once` that holds even if the catalogue lists a product several times.
+    """
     kc = as_keyed(products)
+    rows = kc.rows_once() if each_once else kc.rows
     req = kc.request_keys(
         requests.select(
             "id", "income_investment", "accumulation_investment", F.col("risk_propensity").cast("float").alias("_score")
@@ -121,12 +133,12 @@ def recommend_products(requests: DataFrame, products: "DataFrame | KeyedCatalogu
     parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     if kc.is_small:
         req = req.repartition(parts, "id")
-        keyed = F.broadcast(kc.rows)
+        keyed = F.broadcast(rows)
         cond = _key_match(req, keyed) & (keyed["risk"] <= req["_score"])
     else:
         # There are few category pairs, so each is dealt out over as many salts as there are partitions.
         req = req.withColumn("_salt", F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int"))
-        keyed = kc.rows.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+        keyed = rows.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
         cond = _key_match(req, keyed) & (req["_salt"] == keyed["salt"]) & (keyed["risk"] <= req["_score"])
     return req.join(keyed, cond, "inner").select("id", "product_id")
 

@@ -135,7 +135,7 @@ def run_scoring_job(
     if write_back is not None:
         write_back(result)
     if with_pairs:
-        write_table(REC.recommend_products(with_categories, catalogue), place("pairs"))
+        write_table(REC.recommend_products(with_categories, catalogue, each_once=True), place("pairs"))
     n_scored, n_pairs = result.agg(F.count("*"), F.coalesce(F.sum("n_products"), F.lit(0))).first()
     ended = dt.datetime.now()
     seconds = max((ended - attempt.started_at).total_seconds(), 1e-6)

@@ -36,6 +36,10 @@ from clientscore.streaming import state as STATE
 from clientscore.streaming.state import batch_dir
 
 
+#: Rows of the table that marks the ids scored more than once; each row has 64 marks.
+MARK_ROWS = 500_000
+
+
 def file_stream(spark: SparkSession, path: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream over the Parquet files at `path` with the declared schema of `table`."""
     reader = spark.readStream.schema(SCHEMAS[table])
@@ -192,7 +196,21 @@ def read_scored(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 
 def read_pairs(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return _read_batches(spark, paths, "pairs", "id BIGINT, product_id BIGINT").dropDuplicates(["id", "product_id"])
+    """The pairs of all micro-batches, each once.
+
+    Only a record that was scored more than once can have a pair twice, so all other pairs are returned as
+    they were written, without a shuffle. Each id scored again sets a mark at a place given by its hash.
+    The marks are broadcast and their number is fixed; ids that share a mark are compared too, which does no harm.
+    """
+    pairs = _read_batches(spark, paths, "pairs", "id BIGINT, product_id BIGINT")
+    scored = _read_batches(spark, paths, "scored", "id BIGINT")
+    place = F.xxhash64("id")
+    row, bit = F.pmod(F.shiftrightunsigned(place, 6), F.lit(MARK_ROWS)), place.bitwiseAND(F.lit(63)).cast("int")
+    again = scored.groupBy("id").agg(F.count("*").alias("n")).where("n > 1").select(row.alias("row"), bit.alias("bit"))
+    marks = F.broadcast(again.groupBy("row").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("marks")))
+    marked = (row == marks["row"]) & (F.getbit(marks["marks"], bit) == 1)
+    repeated = pairs.join(marks, marked, "left_semi").dropDuplicates(["id", "product_id"])
+    return pairs.join(marks, marked, "left_anti").unionByName(repeated)
 
 
 def read_records(spark: SparkSession, tables: Callable[[], Tables], paths: StreamPaths) -> DataFrame:

@@ -22,6 +22,14 @@ def test_matching_cases(spark):
     assert counts == {1: 3, 2: 3, 3: 2, 4: 0, 5: 2, 6: 3, 7: 0}
 
 
+def test_a_product_listed_twice_gives_one_pair(spark):
+    products = spark.createDataFrame(PRODUCTS + [(1, "a", 1, 0, 0.75), (2, "b", 0, 1, 0.125)], PSCHEMA)
+    reqs = spark.createDataFrame([(1, 1, 0, 0.25), (2, 0, 1, 0.25), (3, 1, 0, 0.9)], RSCHEMA)
+    for catalogue in (REC.KeyedCatalogue(products), REC.KeyedCatalogue(products, broadcast_rows=1)):
+        pairs = REC.recommend_products(reqs, catalogue, each_once=True)
+        assert sorted(map(tuple, pairs.collect())) == [(1, 1), (1, 3), (1, 5), (2, 2), (2, 3), (3, 1), (3, 3), (3, 4), (3, 5)]
+
+
 def test_demand_counts_the_pairs(spark):
     products = spark.createDataFrame(PRODUCTS + [(8, "h", 1, 1, 0.25)], PSCHEMA)
     reqs = spark.createDataFrame([(i, [0, 1, 5, None][i % 4], i // 4 % 3, i / 48) for i in range(48)], RSCHEMA)

@@ -6,8 +6,10 @@ import os
 
 from clientscore.operators import messages as M
 from clientscore.operators import writeback as WB
+from clientscore.runtime import write_table
 from clientscore.sources.tables import SCHEMAS, Tables
 from clientscore.streaming import jobs as SJ
+from clientscore.streaming.state import batch_dir
 
 T = dt.datetime(2026, 3, 1, 10, 0, 0)
 
@@ -73,3 +75,30 @@ def test_write_back_stream_equals_batch(spark, scratch_dir):
     assert got == exact
     by_id = {r[0]: r for r in got}
     assert abs(by_id[1][5] - 0.4) < 1e-6 and by_id[2][10] is None and by_id[3][5] is None
+
+
+def _write_pairs(spark, paths, batch_id, products_of):
+    pairs = [(i, p) for i, products in products_of.items() for p in products]
+    write_table(spark.createDataFrame([(i,) for i in products_of], "id BIGINT"), batch_dir(paths.output, "scored", batch_id))
+    write_table(spark.createDataFrame(pairs, "id BIGINT, product_id BIGINT"), batch_dir(paths.output, "pairs", batch_id))
+
+
+def test_pairs_of_records_scored_once_are_not_shuffled(spark, scratch_dir):
+    paths = SJ.StreamPaths.under(scratch_dir)
+    _write_pairs(spark, paths, 0, {1: [10, 11], 2: [10]})
+    _write_pairs(spark, paths, 1, {3: [10, 12], 4: []})
+    pairs = SJ.read_pairs(spark, paths)
+    assert sorted(map(tuple, pairs.collect())) == [(1, 10), (1, 11), (2, 10), (3, 10), (3, 12)]
+    final_plan = pairs._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "Final Plan" in final_plan and "Exchange" not in final_plan
+
+
+def test_pairs_of_records_scored_again_come_once(spark, scratch_dir, monkeypatch):
+    paths = SJ.StreamPaths.under(scratch_dir)
+    _write_pairs(spark, paths, 0, {i: [10, 11] for i in range(200)})
+    _write_pairs(spark, paths, 1, {i: [11, 12] for i in range(0, 400, 5)})  # a changed record has other products
+    _write_pairs(spark, paths, 2, {0: [10], 5: []})
+    exact = {(i, p) for i in range(200) for p in (10, 11)} | {(i, p) for i in range(0, 400, 5) for p in (11, 12)}
+    for rows in (SJ.MARK_ROWS, 1):  # with one row of marks nearly all ids share one
+        monkeypatch.setattr(SJ, "MARK_ROWS", rows)
+        assert sorted(map(tuple, SJ.read_pairs(spark, paths).collect())) == sorted(exact)
